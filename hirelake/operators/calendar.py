@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,7 @@ class Calendar:
     spark: SparkSession
     start: str | _dt.date
     end: str | _dt.date
+    path: str | None = None
 
     @property
     def rows(self) -> int:
@@ -58,4 +59,12 @@ class Calendar:
 
     @property
     def table(self) -> DataFrame:
+        """The calendar rows: read from ``path`` once stored, else generated."""
+        if self.path is not None:
+            return self.spark.read.parquet(self.path)
         return date_dimension(self.spark, self.start, self.end)
+
+    def stored(self, path: str) -> "Calendar":
+        """Write the calendar table to ``path`` and return the calendar reading it."""
+        date_dimension(self.spark, self.start, self.end).write.parquet(path)
+        return replace(self, path=path)

@@ -21,19 +21,28 @@ from hirelake.operators.numbering import number_rows
 QUARTERS = ("Q1", "Q2", "Q3", "Q4")
 
 
+# What a report does with a non-NULL datetime that does not start with a valid date:
+# "fail" stops the job, "skip" leaves the row out like a date outside the calendar.
+INVALID_DATE_POLICIES = ("fail", "skip")
+
+
 def counted_hires(hires: DataFrame, departments: DataFrame, jobs: DataFrame | None,
                   calendar: Calendar | None, calendar_columns: tuple[str, ...] = ("Year",),
-                  ) -> DataFrame:
+                  invalid_dates: str = "fail") -> DataFrame:
     """Hire rows a report counts: known department, known job (when ``jobs`` is given)
     and a hire date inside the calendar. Repeated rows all count. A non-NULL datetime
-    that does not start with a valid date fails the job."""
+    that does not start with a valid date fails the job, or with
+    ``invalid_dates="skip"`` is left out."""
+    if invalid_dates not in INVALID_DATE_POLICIES:
+        raise ValueError(f"invalid_dates must be one of {INVALID_DATE_POLICIES}")
     rows = keep_known(hires, "department_id", departments)
     if jobs is not None:
         rows = keep_known(rows, "job_id", jobs)
     if calendar is None:
         return rows
     days = calendar.table.select("FullDate", *[c for c in calendar_columns if c != "FullDate"])
-    return (rows.withColumn("FullDate", checked_hire_date(F.col("datetime")))
+    parse = checked_hire_date if invalid_dates == "fail" else hire_date
+    return (rows.withColumn("FullDate", parse(F.col("datetime")))
             .join(broadcast_checked(days, calendar.rows), "FullDate"))
 
 
@@ -45,9 +54,9 @@ def _shown_name(column: str) -> Column:
 # -- quarterly report -------------------------------------------------------------
 
 def quarterly_counts(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
-                     calendar: Calendar) -> DataFrame:
+                     calendar: Calendar, invalid_dates: str = "fail") -> DataFrame:
     """Hires per department name group, job name group and year, as Q1..Q4 counts."""
-    rows = counted_hires(hires, departments, jobs, calendar, ("Year", "Quarter"))
+    rows = counted_hires(hires, departments, jobs, calendar, ("Year", "Quarter"), invalid_dates)
     by_ids = rows.groupBy("department_id", "job_id", "Year").agg(
         *[F.count_if(F.col("Quarter") == q).alias(f"Q{q}") for q in (1, 2, 3, 4)])
     named = attach_names(attach_names(by_ids, "department_id", departments, "department"),
@@ -72,9 +81,9 @@ def report_order() -> list[Column]:
 
 
 def hires_by_quarter(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
-                     calendar: Calendar) -> DataFrame:
+                     calendar: Calendar, invalid_dates: str = "fail") -> DataFrame:
     """Hires per department, job and year split into quarters, numbered by IDX."""
-    counts = quarterly_counts(hires, departments, jobs, calendar)
+    counts = quarterly_counts(hires, departments, jobs, calendar, invalid_dates)
     return number_rows(counts, report_order(), "IDX").select(
         "department", "job", "Year", *QUARTERS, "IDX")
 

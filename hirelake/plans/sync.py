@@ -96,28 +96,37 @@ class SyncPlan:
     errors: DataFrame
 
 
-def plan_sync(departments: DataFrame, jobs: DataFrame, hires: DataFrame, loads: StagedLoads,
-              ingested_at: _dt.datetime, check: bool = True) -> SyncPlan:
-    """Final tables and error-log rows after applying ``loads`` in batch order."""
+def first_failing_load(departments: DataFrame, jobs: DataFrame, loads: StagedLoads):
+    """The earliest load that breaks a key rule, as ``(batch_id, reason)``, or None.
+
+    A new dimension id with two different rows in one load, and a valid hire naming a
+    department or job unknown at its load, both stop a load. All checks run as one job
+    whose result is a distributed top-1."""
     valid = {spec.name: valid_rows(df, spec) for spec, df in
              ((DEPARTMENTS, loads.departments), (JOBS, loads.jobs), (HIRES, loads.hires))}
-    current = {"departments": departments, "jobs": jobs}
-    if check:
-        for spec in (JOBS, DEPARTMENTS):
-            conflict = new_key_conflicts(current[spec.name], valid[spec.name], spec).first()
-            if conflict is not None:
-                raise LoadRejected(
-                    f"{spec.error_name}: new id {conflict[spec.key]} has {conflict.variants} "
-                    f"different rows in load {conflict.batch_id}")
-        orphan = staged_orphans(valid["hired_employees"], departments, valid["departments"],
-                                jobs, valid["jobs"]).first()
-        if orphan is not None:
-            raise LoadRejected(
-                f"hire {orphan.id} of load {orphan.batch_id} names unknown department "
-                f"{orphan.department_id} or job {orphan.job_id}")
+    problems = None
+    for spec, current in ((JOBS, jobs), (DEPARTMENTS, departments)):
+        found = new_key_conflicts(current, valid[spec.name], spec).select(
+            "batch_id", F.concat(F.lit(f"{spec.error_name}: new id "), F.col(spec.key).cast("string"),
+                                 F.lit(" has "), F.col("variants").cast("string"),
+                                 F.lit(" different rows")).alias("reason"))
+        problems = found if problems is None else problems.unionByName(found)
+    orphans = staged_orphans(valid["hired_employees"], departments, valid["departments"],
+                             jobs, valid["jobs"]).select(
+        "batch_id", F.concat(F.lit("HiredEmployees: hire "), F.col("id").cast("string"),
+                             F.lit(" names unknown department "), F.coalesce(F.col("department_id").cast("string"), F.lit("")),
+                             F.lit(" or job "), F.coalesce(F.col("job_id").cast("string"), F.lit(""))).alias("reason"))
+    first = problems.unionByName(orphans).orderBy("batch_id", "reason").first()
+    return None if first is None else (first.batch_id, first.reason)
+
+
+def plan_sync(departments: DataFrame, jobs: DataFrame, hires: DataFrame, loads: StagedLoads,
+              ingested_at: _dt.datetime) -> SyncPlan:
+    """Final tables and error-log rows after applying ``loads`` in batch order."""
     new_tables = {}
-    for spec, table in ((JOBS, jobs), (DEPARTMENTS, departments), (HIRES, hires)):
-        latest = collapse_per_key(valid[spec.name], spec, ("batch_id",))
+    for spec, table, staged in ((JOBS, jobs, loads.jobs), (DEPARTMENTS, departments, loads.departments),
+                                (HIRES, hires, loads.hires)):
+        latest = collapse_per_key(valid_rows(staged, spec), spec, ("batch_id",))
         new_tables[spec.name] = upsert(table, latest, spec)
     errors = None
     for spec, df in ((JOBS, loads.jobs), (DEPARTMENTS, loads.departments), (HIRES, loads.hires)):
@@ -126,27 +135,53 @@ def plan_sync(departments: DataFrame, jobs: DataFrame, hires: DataFrame, loads:
     return SyncPlan(new_tables["departments"], new_tables["jobs"], new_tables["hired_employees"], errors)
 
 
-def sync_loads(warehouse: Warehouse, loads: StagedLoads, ingested_at: _dt.datetime,
-               resume: bool = False) -> int:
-    """Apply ``loads`` to the warehouse and publish the result; returns the last load.
+def publish(warehouse: Warehouse, plan: SyncPlan, last_batch: int, on_publish=None) -> None:
+    """Append error rows, publish dimensions, then hires, each only once complete.
+
+    ``on_publish(step)`` is called after each step ("errors", "dimensions", "hires"),
+    for progress reporting."""
+    warehouse.append_errors(plan.errors)
+    if on_publish:
+        on_publish("errors")
+    dims = {"jobs": warehouse.write_version("jobs", plan.jobs),
+            "departments": warehouse.write_version("departments", plan.departments)}
+    warehouse.commit(dims, last_batch)
+    if on_publish:
+        on_publish("dimensions")
+    warehouse.commit({"hired_employees": warehouse.write_version("hired_employees", plan.hires)}, last_batch)
+    if on_publish:
+        on_publish("hires")
 
-    With ``resume`` loads already published are skipped, so a run stopped at any point
-    can simply be started again."""
+
+def sync_loads(warehouse: Warehouse, loads: StagedLoads, ingested_at: _dt.datetime,
+               resume: bool = False, refused: tuple[int, str] | None = None,
+               on_publish=None) -> int:
+    """Apply ``loads`` in batch order and publish the result; returns the last load applied.
+
+    Loads before the first failing one are applied and published; the failing load and
+    everything after it change nothing, and ``LoadRejected`` is raised. ``refused`` names
+    a load the caller already rejected (for example for too many malformed lines). With
+    ``resume`` loads already published are skipped, so a stopped run can simply be
+    started again."""
     if resume:
-        done = warehouse.published_batch()
-        loads = loads.only(F.col("batch_id") > done)
+        loads = loads.only(F.col("batch_id") > warehouse.published_batch())
     batch_ids = loads.batch_ids()
     if not batch_ids:
+        if refused:
+            raise LoadRejected(f"load {refused[0]}: {refused[1]}")
         return warehouse.published_batch()
-    last = batch_ids[-1]
-    plan = plan_sync(warehouse.read("departments"), warehouse.read("jobs"),
-                     warehouse.read("hired_employees"), loads, ingested_at)
-    warehouse.append_errors(plan.errors)
-    dims = {"jobs": warehouse.write_version("jobs", plan.jobs),
-            "departments": warehouse.write_version("departments", plan.departments)}
-    warehouse.commit(dims, last)
-    warehouse.commit({"hired_employees": warehouse.write_version("hired_employees", plan.hires)}, last)
-    return last
+    departments, jobs = warehouse.read("departments"), warehouse.read("jobs")
+    failing = first_failing_load(departments, jobs, loads)
+    if refused and (failing is None or refused[0] <= failing[0]):
+        failing = refused
+    applied = [b for b in batch_ids if failing is None or b < failing[0]]
+    if applied:
+        good = loads if failing is None else loads.only(F.col("batch_id") < failing[0])
+        plan = plan_sync(departments, jobs, warehouse.read("hired_employees"), good, ingested_at)
+        publish(warehouse, plan, applied[-1], on_publish)
+    if failing is not None:
+        raise LoadRejected(f"load {failing[0]}: {failing[1]}")
+    return applied[-1]
 
 
 def sync_loads_in_order(warehouse: Warehouse, loads: StagedLoads, ingested_at: _dt.datetime,
