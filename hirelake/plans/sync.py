@@ -135,12 +135,13 @@ def plan_sync(departments: DataFrame, jobs: DataFrame, hires: DataFrame, loads:
     return SyncPlan(new_tables["departments"], new_tables["jobs"], new_tables["hired_employees"], errors)
 
 
-def publish(warehouse: Warehouse, plan: SyncPlan, last_batch: int, on_publish=None) -> None:
+def publish(warehouse: Warehouse, plan: SyncPlan, last_batch: int, on_publish=None,
+            run_id: str | None = None) -> None:
     """Append error rows, publish dimensions, then hires, each only once complete.
 
     ``on_publish(step)`` is called after each step ("errors", "dimensions", "hires"),
     for progress reporting."""
-    warehouse.append_errors(plan.errors)
+    warehouse.append_errors(plan.errors, run_id)
     if on_publish:
         on_publish("errors")
     dims = {"jobs": warehouse.write_version("jobs", plan.jobs),
@@ -155,14 +156,14 @@ def publish(warehouse: Warehouse, plan: SyncPlan, last_batch: int, on_publish=No
 
 def sync_loads(warehouse: Warehouse, loads: StagedLoads, ingested_at: _dt.datetime,
                resume: bool = False, refused: tuple[int, str] | None = None,
-               on_publish=None) -> int:
+               on_publish=None, run_id: str | None = None) -> int:
     """Apply ``loads`` in batch order and publish the result; returns the last load applied.
 
     Loads before the first failing one are applied and published; the failing load and
     everything after it change nothing, and ``LoadRejected`` is raised. ``refused`` names
     a load the caller already rejected (for example for too many malformed lines). With
     ``resume`` loads already published are skipped, so a stopped run can simply be
-    started again."""
+    started again. ``run_id`` keys the error-log rows (see ``Warehouse.append_errors``)."""
     if resume:
         loads = loads.only(F.col("batch_id") > warehouse.published_batch())
     batch_ids = loads.batch_ids()
@@ -178,7 +179,7 @@ def sync_loads(warehouse: Warehouse, loads: StagedLoads, ingested_at: _dt.dateti
     if applied:
         good = loads if failing is None else loads.only(F.col("batch_id") < failing[0])
         plan = plan_sync(departments, jobs, warehouse.read("hired_employees"), good, ingested_at)
-        publish(warehouse, plan, applied[-1], on_publish)
+        publish(warehouse, plan, applied[-1], on_publish, run_id)
     if failing is not None:
         raise LoadRejected(f"load {failing[0]}: {failing[1]}")
     return applied[-1]

@@ -10,7 +10,7 @@ Layout under the warehouse root::
 
     tables/<table>/<version>/part-*.parquet   complete table versions
     commits/part-*.json                        append-only commit log
-    load_errors/part-*.parquet                 append-only error log
+    load_errors/run_id=<run>/batch_id=<load>/  error log, one folder per run and load
 
 Each commit record carries the number of the last staged load it contains, so a load
 that is run again resumes after the last published load.
@@ -106,16 +106,27 @@ class Warehouse:
     def error_log_path(self) -> str:
         return f"{self.root}/load_errors"
 
-    def append_errors(self, errors: DataFrame) -> None:
-        errors.select(*[f.name for f in LOAD_ERRORS_SCHEMA.fields]).write.mode("append").parquet(self.error_log_path)
+    def append_errors(self, errors: DataFrame, run_id: str | None = None) -> None:
+        """Add error-log rows under ``run_id=<run>/batch_id=<load>/``.
+
+        Without ``run_id`` every call is a new run, so loading a batch twice logs its
+        rejects twice. A stable ``run_id`` (a stream's) replaces that run's rows of the
+        same loads instead, so a replayed step logs every rejected row once."""
+        run = run_id or uuid.uuid4().hex
+        (errors.select(*[f.name for f in LOAD_ERRORS_SCHEMA.fields])
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(f"{self.error_log_path}/run_id={run}"))
 
     def errors(self) -> DataFrame:
+        """All error-log rows: ``batch_id, TABLE_NAME, RECORD, INGESTION_DATETIME``."""
+        columns = [f.name for f in LOAD_ERRORS_SCHEMA.fields]
         try:
-            return self.spark.read.schema(LOAD_ERRORS_SCHEMA).parquet(self.error_log_path)
+            logged = self.spark.read.option("basePath", self.error_log_path).parquet(self.error_log_path)
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
             return self.spark.createDataFrame([], LOAD_ERRORS_SCHEMA)
+        return logged.select(*[F.col(f.name).cast(f.dataType) for f in LOAD_ERRORS_SCHEMA.fields]).select(*columns)
 
 
 def seeded_warehouse(spark: SparkSession, root: str, departments: str, jobs: str,
