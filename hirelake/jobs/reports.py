@@ -132,3 +132,199 @@ def calendar_spans_hires(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hire_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.hire_dates(SourceTables(spark, source_dir).hires)
+
+
+# -- reference SQL (DuckDB) over the source tables, used by the tests ------------------
+
+# Hire rows with a known department and their date as written, inside the calendar.
+_COUNTED_SQL = """
+WITH dated AS (
+    SELECT e.*,
+           CASE WHEN regexp_matches(e.datetime, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(substr(e.datetime, 1, 10), '%Y-%m-%d') AS DATE) END AS d
+    FROM hired_employees e
+    WHERE e.department_id IN (SELECT id FROM hr_departments)
+),
+counted AS (SELECT * FROM dated WHERE d BETWEEN DATE '2000-01-01' AND DATE '2050-12-31')
+"""
+
+HIRES_PER_DEPARTMENT_YEAR_SQL = _COUNTED_SQL + """
+SELECT CAST(year(c.d) AS INTEGER) AS YEAR, c.department_id, p.department AS DEPARTMENT,
+       CAST(count(*) AS BIGINT) AS hires
+FROM counted c JOIN hr_departments p ON p.id = c.department_id
+GROUP BY 1, 2, 3
+"""
+
+DEPARTMENTS_ABOVE_MEAN_SQL = _COUNTED_SQL + """
+, per AS (
+    SELECT CAST(year(c.d) AS INTEGER) AS YEAR, c.department_id, p.department AS DEPARTMENT,
+           CAST(count(*) AS BIGINT) AS hires
+    FROM counted c JOIN hr_departments p ON p.id = c.department_id
+    GROUP BY 1, 2, 3
+), stats AS (
+    SELECT *, sum(hires) OVER (PARTITION BY YEAR) AS total, count(*) OVER (PARTITION BY YEAR) AS n FROM per
+)
+SELECT YEAR, department_id, DEPARTMENT, hires AS DEPARTMENT_HIRES_YEAR,
+       CAST(row_number() OVER (PARTITION BY YEAR ORDER BY hires DESC, department_id) AS BIGINT) AS IDX
+FROM stats WHERE hires * n > total
+"""
+
+DEPARTMENTS_VS_MEAN_SQL = _COUNTED_SQL + """
+, per AS (
+    SELECT c.department_id, p.department, CAST(count(*) AS BIGINT) AS hires
+    FROM counted c JOIN hr_departments p ON p.id = c.department_id
+    WHERE year(c.d) = 2021
+    GROUP BY 1, 2
+), stats AS (SELECT *, sum(hires) OVER () AS total, count(*) OVER () AS n FROM per)
+SELECT department_id, department, hires, CAST(total AS DOUBLE) / n AS mean_hires,
+       CASE WHEN hires * n > total THEN 'Yes' ELSE 'No' END AS exceeds_mean
+FROM stats
+"""
+
+HIRES_BY_MONTH_SQL = _COUNTED_SQL + """
+SELECT department_id, CAST(year(d) AS INTEGER) AS Year, CAST(month(d) AS TINYINT) AS Month,
+       strftime(d, '%B') AS MonthName, strftime(d, '%m%Y') AS MMYYYY, CAST(count(*) AS BIGINT) AS hires
+FROM counted GROUP BY 1, 2, 3, 4, 5
+"""
+
+HIRES_BY_WEEKDAY_SQL = _COUNTED_SQL + """
+, per AS (
+    SELECT CAST(dayofweek(d) + 1 AS TINYINT) AS Weekday, strftime(d, '%A') AS WeekdayName,
+           dayofweek(d) IN (0, 6) AS IsWeekend, CAST(count(*) AS BIGINT) AS hires
+    FROM counted GROUP BY 1, 2, 3
+)
+SELECT *, CAST(hires AS DOUBLE) / sum(hires) OVER () AS share FROM per
+"""
+
+HIRES_BY_WEEK_SQL = _COUNTED_SQL + """
+SELECT CAST(year(d) AS INTEGER) AS Year,
+       CAST((dayofyear(d) + dayofweek(date_trunc('year', d)) - 1) // 7 + 1 AS TINYINT) AS WeekOfYear,
+       CAST(count(*) AS BIGINT) AS hires
+FROM counted GROUP BY 1, 2
+"""
+
+BUSIEST_HIRE_DAYS_SQL = _COUNTED_SQL + """
+, per AS (SELECT d AS FullDate, strftime(d, '%A') AS WeekdayName, CAST(count(*) AS BIGINT) AS hires
+          FROM counted GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY hires DESC, FullDate) AS INTEGER) AS rank, FullDate, WeekdayName, hires
+FROM per QUALIFY rank <= 10
+"""
+
+FIRST_LAST_HIRE_SQL = """
+WITH dated AS (
+    SELECT e.*,
+           CASE WHEN regexp_matches(e.datetime, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(substr(e.datetime, 1, 10), '%Y-%m-%d') AS DATE) END AS d
+    FROM hired_employees e
+    WHERE e.department_id IN (SELECT id FROM hr_departments) AND e.datetime IS NOT NULL
+)
+SELECT department_id, min(d) AS first_hire, max(d) AS last_hire, CAST(count(DISTINCT id) AS BIGINT) AS employees
+FROM dated GROUP BY 1
+"""
+
+HIRES_PER_JOB_TITLE_SQL = """
+WITH rows AS (
+    SELECT e.job_id, j.job FROM hired_employees e JOIN hr_jobs j ON j.id = e.job_id
+)
+SELECT min(job) AS job, CAST(count(DISTINCT job_id) AS BIGINT) AS job_ids, CAST(count(*) AS BIGINT) AS hires
+FROM rows GROUP BY lower(rtrim(job))
+"""
+
+TOP_JOBS_PER_DEPARTMENT_SQL = """
+WITH rows AS (
+    SELECT e.department_id, j.job FROM hired_employees e
+    JOIN hr_jobs j ON j.id = e.job_id
+    WHERE e.department_id IN (SELECT id FROM hr_departments)
+), groups AS (
+    SELECT department_id, min(job) AS job, CAST(count(*) AS BIGINT) AS hires
+    FROM rows GROUP BY department_id, lower(rtrim(job))
+), ranked AS (
+    SELECT department_id,
+           CAST(row_number() OVER (PARTITION BY department_id ORDER BY hires DESC, job NULLS LAST) AS INTEGER) AS rank,
+           job, hires
+    FROM groups
+)
+SELECT * FROM ranked WHERE rank <= 3
+"""
+
+HIRES_ROLLUP_SQL = _COUNTED_SQL + """
+, named AS (
+    SELECT p.department, j.job, CAST(year(c.d) AS INTEGER) AS Year
+    FROM counted c JOIN hr_departments p ON p.id = c.department_id JOIN hr_jobs j ON j.id = c.job_id
+), rolled AS (
+    SELECT grouping(lower(rtrim(department)), lower(rtrim(job)), Year) AS g,
+           min(department) AS department, min(job) AS job, Year, CAST(count(*) AS BIGINT) AS hires
+    FROM named GROUP BY ROLLUP (lower(rtrim(department)), lower(rtrim(job)), Year)
+)
+SELECT CAST(CASE g WHEN 0 THEN 3 WHEN 1 THEN 2 WHEN 3 THEN 1 ELSE 0 END AS INTEGER) AS level,
+       CASE WHEN g < 7 THEN department END AS department,
+       CASE WHEN g < 3 THEN job END AS job,
+       CASE WHEN g = 0 THEN Year END AS Year,
+       hires
+FROM rolled
+"""
+
+DEPARTMENT_JOB_SHARE_SQL = _COUNTED_SQL + """
+, groups AS (
+    SELECT c.department_id, min(j.job) AS job, CAST(year(c.d) AS INTEGER) AS Year, CAST(count(*) AS BIGINT) AS hires
+    FROM counted c JOIN hr_jobs j ON j.id = c.job_id
+    GROUP BY c.department_id, lower(rtrim(j.job)), year(c.d)
+)
+SELECT *, CAST(hires AS DOUBLE) / sum(hires) OVER (PARTITION BY department_id, Year) AS share FROM groups
+"""
+
+QUARTERLY_COUNTS_SQL = _COUNTED_SQL + """
+SELECT min(p.department) AS department, min(j.job) AS job, CAST(year(c.d) AS INTEGER) AS Year,
+       CAST(count(*) FILTER (WHERE quarter(c.d) = 1) AS BIGINT) AS Q1,
+       CAST(count(*) FILTER (WHERE quarter(c.d) = 2) AS BIGINT) AS Q2,
+       CAST(count(*) FILTER (WHERE quarter(c.d) = 3) AS BIGINT) AS Q3,
+       CAST(count(*) FILTER (WHERE quarter(c.d) = 4) AS BIGINT) AS Q4
+FROM counted c JOIN hr_departments p ON p.id = c.department_id JOIN hr_jobs j ON j.id = c.job_id
+GROUP BY lower(rtrim(p.department)), lower(rtrim(j.job)), year(c.d)
+"""
+
+DEPARTMENT_QUARTER_TOTALS_SQL = """
+WITH q AS (""" + QUARTERLY_COUNTS_SQL + """), one AS (
+    SELECT min(department) AS department, sum(Q1) AS Q1, sum(Q2) AS Q2, sum(Q3) AS Q3, sum(Q4) AS Q4
+    FROM q WHERE Year = 2021 GROUP BY lower(rtrim(department))
+)
+SELECT department, 2021 AS Year, QuarterName, CAST(hires AS BIGINT) AS hires
+FROM one UNPIVOT (hires FOR QuarterName IN (Q1, Q2, Q3, Q4))
+"""
+
+HIRES_OUTSIDE_REPORTS_SQL = """
+WITH r AS (
+    SELECT CASE
+        WHEN department_id IS NULL OR department_id NOT IN (SELECT id FROM hr_departments) THEN 'no_department'
+        WHEN job_id IS NULL OR job_id NOT IN (SELECT id FROM hr_jobs) THEN 'no_job'
+        WHEN datetime IS NULL THEN 'no_datetime'
+        WHEN NOT regexp_matches(datetime, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             OR try_strptime(substr(datetime, 1, 10), '%Y-%m-%d') IS NULL THEN 'invalid_date'
+        WHEN CAST(try_strptime(substr(datetime, 1, 10), '%Y-%m-%d') AS DATE)
+             NOT BETWEEN DATE '2000-01-01' AND DATE '2050-12-31' THEN 'outside_calendar'
+        ELSE 'counted' END AS reason
+    FROM hired_employees
+)
+SELECT reason, CAST(count(*) AS BIGINT) AS rows FROM r GROUP BY 1
+"""
+
+CALENDAR_SPANS_HIRES_SQL = """
+WITH d AS (
+    SELECT CASE WHEN regexp_matches(datetime, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(substr(datetime, 1, 10), '%Y-%m-%d') AS DATE) END AS d
+    FROM hired_employees
+)
+SELECT min(d) AS min_date, max(d) AS max_date,
+       CAST(count(*) FILTER (WHERE d < DATE '2000-01-01' OR d > DATE '2050-12-31') AS BIGINT) AS dropped
+FROM d WHERE d IS NOT NULL
+"""
+
+HIRE_DATES_SQL = """
+SELECT id, datetime,
+       CASE WHEN regexp_matches(datetime, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(substr(datetime, 1, 10), '%Y-%m-%d') AS DATE) END AS hire_date,
+       CASE WHEN datetime IS NOT NULL THEN
+            regexp_matches(datetime, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            AND try_strptime(substr(datetime, 1, 10), '%Y-%m-%d') IS NOT NULL END AS valid
+FROM hired_employees
+"""
