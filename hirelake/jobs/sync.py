@@ -94,3 +94,82 @@ def reload_same_batch(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum("a").cast("bigint").alias("rows_after_first"),
         F.sum("b").cast("bigint").alias("rows_after_second"),
         F.sum("c").cast("bigint").alias("errors_logged"))
+
+
+# -- reference SQL (DuckDB) over the source tables, used by the tests ------------------
+
+# Applying loads 1..n in order leaves, per id, the collapsed row of its latest load.
+SYNC_STAGED_BATCHES_SQL = """
+WITH valid AS (
+    SELECT * FROM staged_hires
+    WHERE id IS NOT NULL AND id <> 0 AND department_id IS NOT NULL AND department_id <> 0
+      AND job_id IS NOT NULL AND job_id <> 0 AND datetime IS NOT NULL AND trim(datetime, ' ') <> ''
+), ranked AS (
+    SELECT id, name, datetime, department_id, job_id,
+           row_number() OVER (PARTITION BY id ORDER BY batch_id DESC, name DESC NULLS LAST,
+                              datetime DESC NULLS LAST, department_id DESC NULLS LAST, job_id DESC NULLS LAST) AS rn
+    FROM valid
+), latest AS (SELECT id, name, datetime, department_id, job_id FROM ranked WHERE rn = 1)
+SELECT * FROM hired_employees WHERE id NOT IN (SELECT id FROM latest)
+UNION ALL
+SELECT * FROM latest
+"""
+
+SYNC_STAGED_DEPARTMENTS_SQL = """
+WITH ranked AS (
+    SELECT id, department,
+           row_number() OVER (PARTITION BY id ORDER BY batch_id DESC, department DESC NULLS LAST) AS rn
+    FROM staged_departments WHERE id IS NOT NULL AND id <> 0
+), latest AS (SELECT id, department FROM ranked WHERE rn = 1)
+SELECT * FROM hr_departments WHERE id NOT IN (SELECT id FROM latest)
+UNION ALL
+SELECT * FROM latest
+"""
+
+SYNC_STAGED_JOBS_SQL = """
+WITH ranked AS (
+    SELECT id, job,
+           row_number() OVER (PARTITION BY id ORDER BY batch_id DESC, job DESC NULLS LAST) AS rn
+    FROM staged_jobs WHERE id IS NOT NULL AND id <> 0
+), latest AS (SELECT id, job FROM ranked WHERE rn = 1)
+SELECT * FROM hr_jobs WHERE id NOT IN (SELECT id FROM latest)
+UNION ALL
+SELECT * FROM latest
+"""
+
+# The error log without its run time, which differs per run.
+SYNC_ERROR_LOG_SQL = """
+SELECT batch_id, 'Jobs' AS TABLE_NAME,
+       concat(coalesce(CAST(id AS VARCHAR), '0'), ',', coalesce(job, ''), ',') AS RECORD
+FROM staged_jobs WHERE id IS NULL OR id = 0
+UNION ALL
+SELECT batch_id, 'Departments',
+       concat(coalesce(CAST(id AS VARCHAR), '0'), ',', coalesce(department, ''), ',')
+FROM staged_departments WHERE id IS NULL OR id = 0
+UNION ALL
+SELECT batch_id, 'HiredEmployees',
+       concat_ws(',', coalesce(CAST(id AS VARCHAR), '0'), coalesce(name, ''), coalesce(datetime, ''),
+                 coalesce(CAST(department_id AS VARCHAR), '0'), coalesce(CAST(job_id AS VARCHAR), '0'))
+FROM staged_hires
+WHERE id IS NULL OR id = 0 OR department_id IS NULL OR department_id = 0 OR job_id IS NULL OR job_id = 0
+   OR datetime IS NULL OR trim(datetime, ' ') = ''
+"""
+
+BATCH_OUTCOMES_SQL = """
+WITH flagged AS (
+    SELECT *, id IS NOT NULL AND id <> 0 AND department_id IS NOT NULL AND department_id <> 0
+              AND job_id IS NOT NULL AND job_id <> 0 AND datetime IS NOT NULL AND trim(datetime, ' ') <> '' AS ok
+    FROM staged_hires
+), ids AS (SELECT DISTINCT batch_id, id FROM flagged WHERE ok),
+first AS (SELECT id, min(batch_id) AS f FROM ids GROUP BY id),
+cls AS (
+    SELECT i.batch_id, i.batch_id = f.f AND i.id NOT IN (SELECT id FROM hired_employees) AS ins
+    FROM ids i JOIN first f USING (id)
+), per_ids AS (SELECT batch_id, count(*) AS n, count(*) FILTER (WHERE ins) AS ins FROM cls GROUP BY 1),
+per AS (SELECT batch_id, count(*) AS staged_rows, count(*) FILTER (WHERE NOT ok) AS rejected,
+               count(*) FILTER (WHERE ok) AS valid_rows FROM flagged GROUP BY 1)
+SELECT p.batch_id, CAST(p.staged_rows AS BIGINT) AS staged_rows, CAST(p.rejected AS BIGINT) AS rejected,
+       CAST(p.valid_rows - coalesce(i.n, 0) AS BIGINT) AS collapsed, CAST(coalesce(i.ins, 0) AS BIGINT) AS inserted,
+       CAST(coalesce(i.n, 0) - coalesce(i.ins, 0) AS BIGINT) AS updated
+FROM per p LEFT JOIN per_ids i USING (batch_id)
+"""
