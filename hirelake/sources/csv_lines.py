@@ -26,6 +26,11 @@ from hirelake.model import DEPARTMENTS, HIRES, JOBS, TableSpec
 _CORRUPT = "_corrupt_record"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
+# Spark's CSV parser treats a carriage return as a line end and drops it. Carriage
+# returns left after the one trailing CR is removed are part of the data, so they pass
+# through the parser as this private-use character and are restored afterwards.
+CR_STAND_IN = "\ue000"
+
 LANDING_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
     T.StructField("batch_id", T.IntegerType()),
@@ -51,7 +56,8 @@ def _text_schema(spec: TableSpec) -> str:
 
 def parse_lines(lines: DataFrame, spec: TableSpec, line_col: str = "line") -> DataFrame:
     """Adds the table's typed columns and ``malformed`` to every line of ``lines``."""
-    fields = F.from_csv(drop_trailing_cr(F.col(line_col)), _text_schema(spec),
+    shielded = F.translate(drop_trailing_cr(F.col(line_col)), "\r", CR_STAND_IN)
+    fields = F.from_csv(shielded, _text_schema(spec),
                         {"mode": "PERMISSIVE", "escape": '"', "columnNameOfCorruptRecord": _CORRUPT})
     parsed = lines.withColumn("_f", fields)
     bad = (drop_trailing_cr(F.col(line_col)) == "") | F.col(f"_f.{_CORRUPT}").isNotNull()
@@ -63,7 +69,7 @@ def parse_lines(lines: DataFrame, spec: TableSpec, line_col: str = "line") -> Da
             typed.append(F.expr(f"try_cast(`_f`.`{c}` as bigint)").cast(spec.dtype(c)).alias(c))
         else:
             bad = bad | (raw.isNotNull() & (F.length(raw) > spec.text_limit))
-            typed.append(raw.alias(c))
+            typed.append(F.translate(raw, CR_STAND_IN, "\r").alias(c))
     if spec is HIRES:
         bad = bad | F.col(f"_f.`{spec.key}`").isNull()
     return parsed.select(*[F.col(c) for c in lines.columns], *typed, bad.alias("malformed"))
