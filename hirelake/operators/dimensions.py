@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 # Largest row count a dimension may have to be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Outcomes of size checks, by the checked plan and the files it reads. Table versions
+# are written once and never changed in place, so a plan over the same files has the
+# same size; a changed input lists different files and is checked again.
+_checked: dict[tuple, bool] = {}
+
 
 def broadcast_checked(df: DataFrame, rows: int | None = None,
                       limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -22,8 +27,11 @@ def broadcast_checked(df: DataFrame, rows: int | None = None,
     the rows are counted, which for a dimension is a small job.
     """
     if rows is None:
-        # Counting stops after limit + 1 rows, so a large table is never fully scanned.
-        small = df.limit(limit + 1).count() <= limit
+        key = (df.semanticHash(), tuple(sorted(df.inputFiles())), limit)
+        if key not in _checked:
+            # Counting stops after limit + 1 rows, so a large table is never fully scanned.
+            _checked[key] = df.limit(limit + 1).count() <= limit
+        small = _checked[key]
     else:
         small = rows <= limit
     return F.broadcast(df) if small else df

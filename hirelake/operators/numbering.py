@@ -17,7 +17,10 @@ _OFFSET = "_hl_offset"
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "IDX") -> DataFrame:
     """Adds ``name``: 1, 2, ... in ``order`` over all rows (ties broken arbitrarily)."""
-    ordered = df.orderBy(*order).withColumn(_PART, F.spark_partition_id())
+    # Materialise the input once, so the range partitioner's sampling pass and the sort
+    # do not each recompute the plan that produced it.
+    rows = df.checkpoint(eager=True)
+    ordered = rows.orderBy(*order).withColumn(_PART, F.spark_partition_id())
     # The range partitioning comes from sampling; materialising it fixes each row's
     # partition so that the counts below and the numbering agree.
     ordered = ordered.checkpoint(eager=True)

@@ -66,9 +66,10 @@ class Warehouse:
         seq = max((row.seq for row in self._commits()), default=0) + 1
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         rows = [(seq, name, path, int(batch_id), now) for name, path in paths.items()]
-        (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").json(self._commit_dir))
-        self._log = None
+        records = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
+        records.coalesce(1).write.mode("append").json(self._commit_dir)
+        # One writer per warehouse: extend the known log instead of reading it again.
+        self._log = self._commits() + records.collect()
 
     def current_path(self, table: str) -> str | None:
         latest = None
