@@ -1,6 +1,6 @@
 """Report jobs over the final tables of a source folder.
 
-Reports use the calendar 2000-01-01 to 2050-12-31. The two reference reports are also
+Reports use the calendar 2000-01-01 to 2050-12-31. The two headline reports are also
 registered as temporary views, so they can be queried with SQL.
 """
 
