@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.plans import profiling
-from hirelake.sources.tables import SourceTables
+from hirelake.sources.tables import SCHEMAS, SourceTables
 
 
 def datetime_format_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -96,3 +96,22 @@ SELECT id, CASE WHEN backup_rows = 0 THEN 'added' WHEN current_rows = 0 THEN 're
        CAST(current_rows AS BIGINT) AS current_rows, CAST(backup_rows AS BIGINT) AS backup_rows
 FROM counts WHERE id IN (SELECT id FROM diff)
 """
+
+
+def _column_profile_sql(table: str, schema) -> str:
+    parts = []
+    for field in schema.fields:
+        c = f'"{field.name}"'
+        text = field.dataType.typeName() == "string"
+        integer = field.dataType.typeName() in ("integer", "long", "short", "byte")
+        blanks = f"count(*) FILTER (WHERE trim({c}, ' ') = '')" if text else "0"
+        zeros = f"count(*) FILTER (WHERE {c} = 0)" if integer else "0"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+            f"CAST(count(*) - count({c}) AS BIGINT) AS nulls, CAST({blanks} AS BIGINT) AS blanks, "
+            f"CAST({zeros} AS BIGINT) AS zeros, CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_values FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
+    _column_profile_sql(table, SCHEMAS[table]) for table in ("hired_employees", "staged_hires", "hire_snapshot"))

@@ -137,7 +137,7 @@ def hire_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- reference SQL (DuckDB) over the source tables, used by the tests ------------------
 
 # Hire rows with a known department and their date as written, inside the calendar.
-_COUNTED_SQL = """
+COUNTED_HIRES_SQL = """
 WITH dated AS (
     SELECT e.*,
            CASE WHEN regexp_matches(e.datetime, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -148,14 +148,14 @@ WITH dated AS (
 counted AS (SELECT * FROM dated WHERE d BETWEEN DATE '2000-01-01' AND DATE '2050-12-31')
 """
 
-HIRES_PER_DEPARTMENT_YEAR_SQL = _COUNTED_SQL + """
+HIRES_PER_DEPARTMENT_YEAR_SQL = COUNTED_HIRES_SQL + """
 SELECT CAST(year(c.d) AS INTEGER) AS YEAR, c.department_id, p.department AS DEPARTMENT,
        CAST(count(*) AS BIGINT) AS hires
 FROM counted c JOIN hr_departments p ON p.id = c.department_id
 GROUP BY 1, 2, 3
 """
 
-DEPARTMENTS_ABOVE_MEAN_SQL = _COUNTED_SQL + """
+DEPARTMENTS_ABOVE_MEAN_SQL = COUNTED_HIRES_SQL + """
 , per AS (
     SELECT CAST(year(c.d) AS INTEGER) AS YEAR, c.department_id, p.department AS DEPARTMENT,
            CAST(count(*) AS BIGINT) AS hires
@@ -169,7 +169,7 @@ SELECT YEAR, department_id, DEPARTMENT, hires AS DEPARTMENT_HIRES_YEAR,
 FROM stats WHERE hires * n > total
 """
 
-DEPARTMENTS_VS_MEAN_SQL = _COUNTED_SQL + """
+DEPARTMENTS_VS_MEAN_SQL = COUNTED_HIRES_SQL + """
 , per AS (
     SELECT c.department_id, p.department, CAST(count(*) AS BIGINT) AS hires
     FROM counted c JOIN hr_departments p ON p.id = c.department_id
@@ -181,13 +181,13 @@ SELECT department_id, department, hires, CAST(total AS DOUBLE) / n AS mean_hires
 FROM stats
 """
 
-HIRES_BY_MONTH_SQL = _COUNTED_SQL + """
+HIRES_BY_MONTH_SQL = COUNTED_HIRES_SQL + """
 SELECT department_id, CAST(year(d) AS INTEGER) AS Year, CAST(month(d) AS TINYINT) AS Month,
        strftime(d, '%B') AS MonthName, strftime(d, '%m%Y') AS MMYYYY, CAST(count(*) AS BIGINT) AS hires
 FROM counted GROUP BY 1, 2, 3, 4, 5
 """
 
-HIRES_BY_WEEKDAY_SQL = _COUNTED_SQL + """
+HIRES_BY_WEEKDAY_SQL = COUNTED_HIRES_SQL + """
 , per AS (
     SELECT CAST(dayofweek(d) + 1 AS TINYINT) AS Weekday, strftime(d, '%A') AS WeekdayName,
            dayofweek(d) IN (0, 6) AS IsWeekend, CAST(count(*) AS BIGINT) AS hires
@@ -196,14 +196,14 @@ HIRES_BY_WEEKDAY_SQL = _COUNTED_SQL + """
 SELECT *, CAST(hires AS DOUBLE) / sum(hires) OVER () AS share FROM per
 """
 
-HIRES_BY_WEEK_SQL = _COUNTED_SQL + """
+HIRES_BY_WEEK_SQL = COUNTED_HIRES_SQL + """
 SELECT CAST(year(d) AS INTEGER) AS Year,
        CAST((dayofyear(d) + dayofweek(date_trunc('year', d)) - 1) // 7 + 1 AS TINYINT) AS WeekOfYear,
        CAST(count(*) AS BIGINT) AS hires
 FROM counted GROUP BY 1, 2
 """
 
-BUSIEST_HIRE_DAYS_SQL = _COUNTED_SQL + """
+BUSIEST_HIRE_DAYS_SQL = COUNTED_HIRES_SQL + """
 , per AS (SELECT d AS FullDate, strftime(d, '%A') AS WeekdayName, CAST(count(*) AS BIGINT) AS hires
           FROM counted GROUP BY 1, 2)
 SELECT CAST(row_number() OVER (ORDER BY hires DESC, FullDate) AS INTEGER) AS rank, FullDate, WeekdayName, hires
@@ -247,7 +247,7 @@ WITH rows AS (
 SELECT * FROM ranked WHERE rank <= 3
 """
 
-HIRES_ROLLUP_SQL = _COUNTED_SQL + """
+HIRES_ROLLUP_SQL = COUNTED_HIRES_SQL + """
 , named AS (
     SELECT p.department, j.job, CAST(year(c.d) AS INTEGER) AS Year
     FROM counted c JOIN hr_departments p ON p.id = c.department_id JOIN hr_jobs j ON j.id = c.job_id
@@ -264,7 +264,7 @@ SELECT CAST(CASE g WHEN 0 THEN 3 WHEN 1 THEN 2 WHEN 3 THEN 1 ELSE 0 END AS INTEG
 FROM rolled
 """
 
-DEPARTMENT_JOB_SHARE_SQL = _COUNTED_SQL + """
+DEPARTMENT_JOB_SHARE_SQL = COUNTED_HIRES_SQL + """
 , groups AS (
     SELECT c.department_id, min(j.job) AS job, CAST(year(c.d) AS INTEGER) AS Year, CAST(count(*) AS BIGINT) AS hires
     FROM counted c JOIN hr_jobs j ON j.id = c.job_id
@@ -273,7 +273,7 @@ DEPARTMENT_JOB_SHARE_SQL = _COUNTED_SQL + """
 SELECT *, CAST(hires AS DOUBLE) / sum(hires) OVER (PARTITION BY department_id, Year) AS share FROM groups
 """
 
-QUARTERLY_COUNTS_SQL = _COUNTED_SQL + """
+QUARTERLY_COUNTS_SQL = COUNTED_HIRES_SQL + """
 SELECT min(p.department) AS department, min(j.job) AS job, CAST(year(c.d) AS INTEGER) AS Year,
        CAST(count(*) FILTER (WHERE quarter(c.d) = 1) AS BIGINT) AS Q1,
        CAST(count(*) FILTER (WHERE quarter(c.d) = 2) AS BIGINT) AS Q2,

@@ -20,18 +20,24 @@ def duckdb_rows(source_dir: str, sql: str) -> list[tuple]:
 
 def _norm(value):
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 9)
+        return None if math.isnan(value) else round(value, 6)
     return value
 
 
-def as_multiset(rows) -> list[tuple]:
-    normed = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(normed, key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0) for v in r))
+def _sort_key(row) -> str:
+    return repr(tuple(_norm(v) for v in row))
 
 
-def assert_same_rows(spark_df, expected: list[tuple]) -> None:
-    got = as_multiset(tuple(r) for r in spark_df.collect())
-    want = as_multiset(expected)
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def assert_same_rows(spark_df, expected) -> None:
+    """Same rows as multisets; floats compare within 1e-9."""
+    got = sorted((tuple(r) for r in spark_df.collect()), key=_sort_key)
+    want = sorted((tuple(r) for r in expected), key=_sort_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"row {g} != expected {w}"
+        assert len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w)), f"row {g} != expected {w}"
