@@ -116,3 +116,43 @@ def test_result_does_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert rows(first.read("hired_employees")) == rows(second.read("hired_employees"))
+
+
+class Stop(Exception):
+    pass
+
+
+@pytest.mark.parametrize("step", ["errors", "dimensions", "hires"])
+def test_interrupted_after_any_step_reruns_to_the_same_tables(spark, data_root, step):
+    source = os.path.join(data_root, "sf0.001")
+    t = SourceTables(spark, source)
+    clean = fresh(spark, source)
+    sync_loads(clean, loads_of(t), RUN)
+
+    def stop(done: str) -> None:
+        if done == step:
+            raise Stop(done)
+
+    stopped = fresh(spark, source)
+    with pytest.raises(Stop):
+        sync_loads(stopped, loads_of(t), RUN, on_publish=stop)
+    restarted = Warehouse(spark, stopped.root)
+    sync_loads(restarted, loads_of(t), RUN, resume=True)
+    for table in ("departments", "jobs", "hired_employees"):
+        assert rows(restarted.read(table)) == rows(clean.read(table))
+    logged = restarted.errors().count()
+    once = clean.errors().count()
+    assert logged == (once if step == "hires" else 2 * once)
+
+
+def test_a_failed_write_publishes_nothing(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    t = SourceTables(spark, source)
+    warehouse = fresh(spark, source)
+    before = warehouse.current_path("hired_employees")
+    broken = StagedLoads(t.staged_departments, t.staged_jobs,
+                         t.staged_hires.withColumn("name", F.when(F.col("id") % 7 == 3, F.raise_error(F.lit("lost")))
+                                                   .otherwise(F.col("name"))))
+    with pytest.raises(Exception):
+        sync_loads(warehouse, broken, RUN)
+    assert Warehouse(spark, warehouse.root).current_path("hired_employees") == before
