@@ -17,11 +17,12 @@ DATE_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def hire_date(text: Column) -> Column:
-    """Date of the leading yyyy-MM-dd of ``text``; NULL when absent or not a real date."""
-    return F.when(
-        text.rlike(DATE_PREFIX_PATTERN),
-        F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"),
-    )
+    """Date of the leading yyyy-MM-dd of ``text``; NULL when absent or not a real date.
+
+    Strict parsing of the first ten characters accepts exactly the texts that match
+    ``DATE_PREFIX_PATTERN`` and name a real day (ASCII digits only, no sign, two-digit
+    month and day), so no separate pattern test runs per row."""
+    return F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
 
 
 def hire_date_valid(text: Column) -> Column:

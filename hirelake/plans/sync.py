@@ -21,6 +21,7 @@ interruption repeats error rows only for loads whose hires were not yet publishe
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -141,11 +142,16 @@ def publish(warehouse: Warehouse, plan: SyncPlan, last_batch: int, on_publish=No
 
     ``on_publish(step)`` is called after each step ("errors", "dimensions", "hires"),
     for progress reporting."""
-    warehouse.append_errors(plan.errors, run_id)
+    # The error rows and both dimension versions are independent writes; they run as
+    # concurrent Spark jobs, and nothing is published until all of them are complete.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        errors = pool.submit(warehouse.append_errors, plan.errors, run_id)
+        jobs = pool.submit(warehouse.write_version, "jobs", plan.jobs)
+        departments = pool.submit(warehouse.write_version, "departments", plan.departments)
+        errors.result()
+        dims = {"jobs": jobs.result(), "departments": departments.result()}
     if on_publish:
         on_publish("errors")
-    dims = {"jobs": warehouse.write_version("jobs", plan.jobs),
-            "departments": warehouse.write_version("departments", plan.departments)}
     warehouse.commit(dims, last_batch)
     if on_publish:
         on_publish("dimensions")

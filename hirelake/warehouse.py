@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,10 +66,9 @@ class Warehouse:
         seq = max((row.seq for row in self._commits()), default=0) + 1
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         rows = [(seq, name, path, int(batch_id), now) for name, path in paths.items()]
-        records = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
-        records.coalesce(1).write.mode("append").json(self._commit_dir)
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._commit_dir)
         # One writer per warehouse: extend the known log instead of reading it again.
-        self._log = self._commits() + records.collect()
+        self._log = self._commits() + [Row(**dict(zip(COMMIT_SCHEMA.names, row))) for row in rows]
 
     def current_path(self, table: str) -> str | None:
         latest = None
