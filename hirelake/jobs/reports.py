@@ -7,8 +7,10 @@ registered as temporary views, so they can be queried with SQL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hirelake.operators.calendar import Calendar
+from hirelake.functions.dates import hire_date
+from hirelake.operators.calendar import Calendar, date_dimension
 from hirelake.plans import reports
 from hirelake.sources.tables import SourceTables
 
@@ -328,3 +330,14 @@ SELECT id, datetime,
             AND try_strptime(substr(datetime, 1, 10), '%Y-%m-%d') IS NOT NULL END AS valid
 FROM hired_employees
 """
+
+
+def hire_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20-column date dimension spanning the first to the last valid hire date.
+
+    Only the two end dates reach the driver; the days are generated by ``spark.range``."""
+    dates = SourceTables(spark, source_dir).hires.select(hire_date(F.col("datetime")).alias("d"))
+    first, last = dates.agg(F.min("d"), F.max("d")).first()
+    if first is None:
+        return date_dimension(spark, "2000-01-01", "2000-01-01").limit(0)
+    return date_dimension(spark, first, last)

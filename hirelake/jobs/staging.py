@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hirelake.jobs.sync import SYNC_STAGED_DEPARTMENTS_SQL, SYNC_STAGED_JOBS_SQL, synced_warehouse
 from hirelake.model import DEPARTMENTS, HIRES, JOBS
-from hirelake.operators.quality import valid_rows
+from hirelake.operators.quality import key_violations, valid_rows
 from hirelake.plans import staging, sync
 from hirelake.plans.sync import StagedLoads
 from hirelake.session import new_run_folder
@@ -200,3 +202,32 @@ SELECT * FROM hired_employees WHERE id NOT IN (SELECT id FROM load_one)
 UNION ALL
 SELECT * FROM load_one
 """
+
+
+def dimension_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Department and job ids that are NULL or held by more than one row, in the stored
+    dimensions and after the staged loads are applied."""
+    t = SourceTables(spark, source_dir)
+    synced = synced_warehouse(spark, source_dir, "key-check")
+    result = None
+    for stage, departments, jobs in (("stored", t.departments, t.jobs),
+                                     ("synced", synced.read("departments"), synced.read("jobs"))):
+        for table, df in (("departments", departments), ("jobs", jobs)):
+            found = key_violations(df, "id").select(
+                F.lit(stage).alias("stage"), F.lit(table).alias("table_name"), "id", F.col("rows").cast("bigint"))
+            result = found if result is None else result.unionByName(found)
+    return result
+
+DIMENSION_KEY_VIOLATIONS_SQL = """
+WITH synced_departments AS (""" + SYNC_STAGED_DEPARTMENTS_SQL + """),
+synced_jobs AS (""" + SYNC_STAGED_JOBS_SQL + """)
+SELECT 'stored' AS stage, 'departments' AS table_name, id, CAST(count(*) AS BIGINT) AS rows
+FROM hr_departments GROUP BY id HAVING id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'stored', 'jobs', id, CAST(count(*) AS BIGINT) FROM hr_jobs GROUP BY id HAVING id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'synced', 'departments', id, CAST(count(*) AS BIGINT) FROM synced_departments
+GROUP BY id HAVING id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'synced', 'jobs', id, CAST(count(*) AS BIGINT) FROM synced_jobs GROUP BY id HAVING id IS NULL OR count(*) > 1
+"""

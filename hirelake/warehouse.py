@@ -135,7 +135,3 @@ def seeded_warehouse(spark: SparkSession, root: str, departments: str, jobs: str
     warehouse = Warehouse(spark, root)
     warehouse.seed({"departments": departments, "jobs": jobs, "hired_employees": hires})
     return warehouse
-
-
-def errors_for_table(errors: DataFrame, table_name: str) -> DataFrame:
-    return errors.filter(F.col("TABLE_NAME") == table_name)

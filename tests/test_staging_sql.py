@@ -20,6 +20,7 @@ CASES = [
     (staging.new_hire_ids, staging.NEW_HIRE_IDS_SQL),
     (staging.matched_hire_updates, staging.MATCHED_HIRE_UPDATES_SQL),
     (staging.upsert_hires_batch, staging.UPSERT_HIRES_BATCH_SQL),
+    (staging.dimension_key_violations, staging.DIMENSION_KEY_VIOLATIONS_SQL),
     (sync.sync_staged_batches, sync.SYNC_STAGED_BATCHES_SQL),
     (sync.sync_staged_departments, sync.SYNC_STAGED_DEPARTMENTS_SQL),
     (sync.sync_staged_jobs, sync.SYNC_STAGED_JOBS_SQL),
