@@ -8,6 +8,7 @@ Only one count per partition reaches the driver's planning; the rows stay spread
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,15 +16,29 @@ _PART = "_hl_part"
 _OFFSET = "_hl_offset"
 
 
+def materialised(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder, its lineage cut.
+
+    An eager checkpoint runs the plan once to count and once more to write the files;
+    persisting first lets the second pass read the first one's output."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
+
+
 def number_rows(df: DataFrame, order: list[Column], name: str = "IDX") -> DataFrame:
     """Adds ``name``: 1, 2, ... in ``order`` over all rows (ties broken arbitrarily)."""
-    # Materialise the input once, so the range partitioner's sampling pass and the sort
-    # do not each recompute the plan that produced it.
-    rows = df.checkpoint(eager=True)
-    ordered = rows.orderBy(*order).withColumn(_PART, F.spark_partition_id())
-    # The range partitioning comes from sampling; materialising it fixes each row's
-    # partition so that the counts below and the numbering agree.
-    ordered = ordered.checkpoint(eager=True)
+    # Keep the input so the range partitioner's sampling pass and the sort do not each
+    # recompute the plan that produced it.
+    rows = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # The range partitioning comes from sampling; checkpointing the sorted rows fixes
+        # each row's partition so that the counts below and the numbering agree.
+        ordered = materialised(rows.orderBy(*order).withColumn(_PART, F.spark_partition_id()))
+    finally:
+        rows.unpersist()
     sizes = ordered.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         _PART,

@@ -136,30 +136,34 @@ def plan_sync(departments: DataFrame, jobs: DataFrame, hires: DataFrame, loads:
     return SyncPlan(new_tables["departments"], new_tables["jobs"], new_tables["hired_employees"], errors)
 
 
-def publish(warehouse: Warehouse, plan: SyncPlan, last_batch: int, on_publish=None,
-            run_id: str | None = None) -> None:
-    """Append error rows, publish dimensions, then hires, each only once complete.
+def publish_versions(warehouse: Warehouse, errors: DataFrame, paths: dict[str, str], last_batch: int,
+                     on_publish=None, run_id: str | None = None) -> None:
+    """Append error rows, then publish the written dimension versions, then hires.
 
     ``on_publish(step)`` is called after each step ("errors", "dimensions", "hires"),
     for progress reporting."""
-    # The error rows and both dimension versions are independent writes; they run as
-    # concurrent Spark jobs, and nothing is published until all of them are complete.
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        errors = pool.submit(warehouse.append_errors, plan.errors, run_id)
-        jobs = pool.submit(warehouse.write_version, "jobs", plan.jobs)
-        departments = pool.submit(warehouse.write_version, "departments", plan.departments)
-        errors.result()
-        dims = {"jobs": jobs.result(), "departments": departments.result()}
+    warehouse.append_errors(errors, run_id)
     if on_publish:
         on_publish("errors")
-    warehouse.commit(dims, last_batch)
+    warehouse.commit({"jobs": paths["jobs"], "departments": paths["departments"]}, last_batch)
     if on_publish:
         on_publish("dimensions")
-    warehouse.commit({"hired_employees": warehouse.write_version("hired_employees", plan.hires)}, last_batch)
+    warehouse.commit({"hired_employees": paths["hired_employees"]}, last_batch)
     if on_publish:
         on_publish("hires")
 
 
+def publish(warehouse: Warehouse, plan: SyncPlan, last_batch: int, on_publish=None,
+            run_id: str | None = None) -> None:
+    """Write every new table version (independent writes run concurrently), then publish."""
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        versions = {name: pool.submit(warehouse.write_version, name, df)
+                    for name, df in (("jobs", plan.jobs), ("departments", plan.departments),
+                                     ("hired_employees", plan.hires))}
+        paths = {name: future.result() for name, future in versions.items()}
+    publish_versions(warehouse, plan.errors, paths, last_batch, on_publish, run_id)
+
+
 def sync_loads(warehouse: Warehouse, loads: StagedLoads, ingested_at: _dt.datetime,
                resume: bool = False, refused: tuple[int, str] | None = None,
                on_publish=None, run_id: str | None = None) -> int:
@@ -178,17 +182,31 @@ def sync_loads(warehouse: Warehouse, loads: StagedLoads, ingested_at: _dt.dateti
             raise LoadRejected(f"load {refused[0]}: {refused[1]}")
         return warehouse.published_batch()
     departments, jobs = warehouse.read("departments"), warehouse.read("jobs")
-    failing = first_failing_load(departments, jobs, loads)
-    if refused and (failing is None or refused[0] <= failing[0]):
-        failing = refused
-    applied = [b for b in batch_ids if failing is None or b < failing[0]]
+    hires = warehouse.read("hired_employees")
+    if refused is None:
+        # Common case: check the key rules while the new table versions are written.
+        # Versions stay unpublished until the check has passed.
+        plan = plan_sync(departments, jobs, hires, loads, ingested_at)
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            check = pool.submit(first_failing_load, departments, jobs, loads)
+            versions = {name: pool.submit(warehouse.write_version, name, df)
+                        for name, df in (("jobs", plan.jobs), ("departments", plan.departments),
+                                         ("hired_employees", plan.hires))}
+            failing = check.result()
+            paths = {name: future.result() for name, future in versions.items()}
+        if failing is None:
+            publish_versions(warehouse, plan.errors, paths, batch_ids[-1], on_publish, run_id)
+            return batch_ids[-1]
+    else:
+        failing = first_failing_load(departments, jobs, loads)
+        if failing is None or refused[0] <= failing[0]:
+            failing = refused
+    applied = [b for b in batch_ids if b < failing[0]]
     if applied:
-        good = loads if failing is None else loads.only(F.col("batch_id") < failing[0])
-        plan = plan_sync(departments, jobs, warehouse.read("hired_employees"), good, ingested_at)
+        good = loads.only(F.col("batch_id") < failing[0])
+        plan = plan_sync(departments, jobs, hires, good, ingested_at)
         publish(warehouse, plan, applied[-1], on_publish, run_id)
-    if failing is not None:
-        raise LoadRejected(f"load {failing[0]}: {failing[1]}")
-    return applied[-1]
+    raise LoadRejected(f"load {failing[0]}: {failing[1]}")
 
 
 def sync_loads_in_order(warehouse: Warehouse, loads: StagedLoads, ingested_at: _dt.datetime,
