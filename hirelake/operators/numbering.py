@@ -12,6 +12,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.session import shared_folder
+
 _PART = "_hl_part"
 _OFFSET = "_hl_offset"
 
@@ -21,6 +23,7 @@ def materialised(df: DataFrame) -> DataFrame:
 
     An eager checkpoint runs the plan once to count and once more to write the files;
     persisting first lets the second pass read the first one's output."""
+    shared_folder(df.sparkSession)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return kept.checkpoint(eager=True)
