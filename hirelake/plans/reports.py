@@ -180,6 +180,7 @@ def busiest_hire_days(hires: DataFrame, departments: DataFrame, calendar: Calend
     per_day = rows.groupBy("FullDate", "WeekdayName").agg(F.count(F.lit(1)).alias("hires"))
     order = [F.col("hires").desc(), F.col("FullDate").asc()]
     best = per_day.orderBy(*order).limit(top)
+    # Ranking the ``top`` rows left after the distributed top-k needs no partitioning.
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                        "FullDate", "WeekdayName", "hires")
 
