@@ -3,13 +3,18 @@ filtered by broadcast joins, and only the needed columns read."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 from hirelake.jobs import reports
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_report_plans(spark, data_root):
