@@ -341,3 +341,15 @@ def hire_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     if first is None:
         return date_dimension(spark, "2000-01-01", "2000-01-01").limit(0)
     return date_dimension(spark, first, last)
+
+# The quarterly report with IDX: names ordered case-insensitively by ICU's English
+# (root-derived) collation on the lower-cased, right-trimmed name, NULLs first.
+HIRES_BY_QUARTER_SQL = """
+WITH q AS (""" + QUARTERLY_COUNTS_SQL + """)
+SELECT *, CAST(row_number() OVER (
+    ORDER BY lower(rtrim(department)) COLLATE en NULLS FIRST, lower(rtrim(job)) COLLATE en NULLS FIRST, Year,
+             department NULLS FIRST, job NULLS FIRST) AS BIGINT) AS IDX
+FROM q
+"""
+
+REPORT_YEAR_FILTER_SQL = "SELECT * FROM (" + HIRES_BY_QUARTER_SQL + ") WHERE Year IN (2021, 2024)"

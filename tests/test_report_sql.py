@@ -24,6 +24,8 @@ CASES = [
     (reports.hires_outside_reports, reports.HIRES_OUTSIDE_REPORTS_SQL),
     (reports.calendar_spans_hires, reports.CALENDAR_SPANS_HIRES_SQL),
     (reports.hire_dates, reports.HIRE_DATES_SQL),
+    (reports.hires_by_quarter, reports.HIRES_BY_QUARTER_SQL),
+    (reports.report_year_filter, reports.REPORT_YEAR_FILTER_SQL),
 ]
 
 
