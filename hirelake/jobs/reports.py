@@ -353,3 +353,17 @@ FROM q
 """
 
 REPORT_YEAR_FILTER_SQL = "SELECT * FROM (" + HIRES_BY_QUARTER_SQL + ") WHERE Year IN (2021, 2024)"
+
+REPORT_RECONCILIATION_SQL = """
+WITH q AS (""" + QUARTERLY_COUNTS_SQL + """),
+qt AS (SELECT Year, sum(Q1 + Q2 + Q3 + Q4) AS quarterly_total FROM q GROUP BY 1),
+d AS (""" + HIRES_PER_DEPARTMENT_YEAR_SQL + """),
+dt AS (SELECT YEAR AS Year, sum(hires) AS department_total FROM d GROUP BY 1),
+m AS (""" + COUNTED_HIRES_SQL + """
+      SELECT CAST(year(d) AS INTEGER) AS Year, count(*) AS missing_job FROM counted
+      WHERE job_id IS NULL OR job_id NOT IN (SELECT id FROM hr_jobs) GROUP BY 1)
+SELECT CAST(coalesce(qt.Year, dt.Year) AS INTEGER) AS Year, CAST(coalesce(quarterly_total, 0) AS BIGINT) AS quarterly_total,
+       CAST(coalesce(department_total, 0) AS BIGINT) AS department_total,
+       CAST(coalesce(m.missing_job, 0) AS BIGINT) AS missing_job
+FROM qt FULL JOIN dt ON dt.Year = qt.Year LEFT JOIN m ON m.Year = coalesce(qt.Year, dt.Year)
+"""

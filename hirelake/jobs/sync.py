@@ -173,3 +173,45 @@ SELECT p.batch_id, CAST(p.staged_rows AS BIGINT) AS staged_rows, CAST(p.rejected
        CAST(coalesce(i.n, 0) - coalesce(i.ins, 0) AS BIGINT) AS updated
 FROM per p LEFT JOIN per_ids i USING (batch_id)
 """
+
+DEPARTMENT_RENAME_HISTORY_SQL = """
+WITH events AS (
+    SELECT id, 0 AS b, department FROM hr_departments
+    UNION ALL
+    SELECT id, batch_id, max(department) FROM staged_departments WHERE id IS NOT NULL AND id <> 0 GROUP BY id, batch_id
+), marked AS (
+    SELECT *, lag(department) OVER (PARTITION BY id ORDER BY b) AS prev,
+           row_number() OVER (PARTITION BY id ORDER BY b) AS rn
+    FROM events
+), starts AS (SELECT id, b, department FROM marked WHERE rn = 1 OR prev IS DISTINCT FROM department)
+SELECT id, department, CAST(b AS INTEGER) AS valid_from_batch,
+       CAST(lead(b) OVER (PARTITION BY id ORDER BY b) - 1 AS INTEGER) AS valid_to_batch
+FROM starts
+"""
+
+# Loading load 1 twice: sizes after each run equal those after one run; the error log
+# holds every rejected row of load 1 twice.
+RELOAD_SAME_BATCH_SQL = """
+WITH dv AS (SELECT DISTINCT id FROM staged_departments WHERE batch_id = 1 AND id IS NOT NULL AND id <> 0),
+jv AS (SELECT DISTINCT id FROM staged_jobs WHERE batch_id = 1 AND id IS NOT NULL AND id <> 0),
+hv AS (SELECT DISTINCT id FROM staged_hires
+       WHERE batch_id = 1 AND id IS NOT NULL AND id <> 0 AND department_id IS NOT NULL AND department_id <> 0
+         AND job_id IS NOT NULL AND job_id <> 0 AND datetime IS NOT NULL AND trim(datetime, ' ') <> ''),
+d AS (SELECT count(*) AS n FROM (SELECT id FROM hr_departments WHERE id NOT IN (SELECT id FROM dv)
+                                 UNION ALL SELECT id FROM dv)),
+j AS (SELECT count(*) AS n FROM (SELECT id FROM hr_jobs WHERE id NOT IN (SELECT id FROM jv) UNION ALL SELECT id FROM jv)),
+h AS (SELECT count(*) AS n FROM (SELECT id FROM hired_employees WHERE id NOT IN (SELECT id FROM hv)
+                                 UNION ALL SELECT id FROM hv))
+SELECT 'Departments' AS table_name, CAST(d.n AS BIGINT) AS rows_after_first, CAST(d.n AS BIGINT) AS rows_after_second,
+       CAST(2 * (SELECT count(*) FROM staged_departments WHERE batch_id = 1 AND (id IS NULL OR id = 0)) AS BIGINT)
+           AS errors_logged
+FROM d
+UNION ALL
+SELECT 'Jobs', j.n, j.n, 2 * (SELECT count(*) FROM staged_jobs WHERE batch_id = 1 AND (id IS NULL OR id = 0)) FROM j
+UNION ALL
+SELECT 'HiredEmployees', h.n, h.n,
+       2 * (SELECT count(*) FROM staged_hires WHERE batch_id = 1 AND NOT (
+            id IS NOT NULL AND id <> 0 AND department_id IS NOT NULL AND department_id <> 0
+            AND job_id IS NOT NULL AND job_id <> 0 AND datetime IS NOT NULL AND trim(datetime, ' ') <> ''))
+FROM h
+"""

@@ -26,6 +26,7 @@ CASES = [
     (reports.hire_dates, reports.HIRE_DATES_SQL),
     (reports.hires_by_quarter, reports.HIRES_BY_QUARTER_SQL),
     (reports.report_year_filter, reports.REPORT_YEAR_FILTER_SQL),
+    (reports.report_reconciliation, reports.REPORT_RECONCILIATION_SQL),
 ]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hirelake.jobs import profiling, staging, sync
+from hirelake.jobs import backup, profiling, staging, sync
 from tests.helpers import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -25,6 +25,11 @@ CASES = [
     (sync.sync_staged_departments, sync.SYNC_STAGED_DEPARTMENTS_SQL),
     (sync.sync_staged_jobs, sync.SYNC_STAGED_JOBS_SQL),
     (sync.batch_outcomes, sync.BATCH_OUTCOMES_SQL),
+    (sync.department_rename_history, sync.DEPARTMENT_RENAME_HISTORY_SQL),
+    (sync.reload_same_batch, sync.RELOAD_SAME_BATCH_SQL),
+    (backup.backup_tables, backup.BACKUP_TABLES_SQL),
+    (backup.restore_departments, backup.RESTORE_DEPARTMENTS_SQL),
+    (backup.restore_jobs, backup.RESTORE_JOBS_SQL),
     (profiling.datetime_format_profile, profiling.DATETIME_FORMAT_PROFILE_SQL),
     (profiling.name_collisions, profiling.NAME_COLLISIONS_SQL),
     (profiling.possible_duplicate_people, profiling.POSSIBLE_DUPLICATE_PEOPLE_SQL),
