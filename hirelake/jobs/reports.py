@@ -367,3 +367,27 @@ SELECT CAST(coalesce(qt.Year, dt.Year) AS INTEGER) AS Year, CAST(coalesce(quarte
        CAST(coalesce(m.missing_job, 0) AS BIGINT) AS missing_job
 FROM qt FULL JOIN dt ON dt.Year = qt.Year LEFT JOIN m ON m.Year = coalesce(qt.Year, dt.Year)
 """
+
+HIRE_CALENDAR_SQL = """
+WITH dated AS (
+    SELECT CASE WHEN regexp_matches(datetime, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(substr(datetime, 1, 10), '%Y-%m-%d') AS DATE) END AS d
+    FROM hired_employees
+), span AS (SELECT min(d) AS lo, max(d) AS hi FROM dated),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS FullDate FROM span WHERE lo IS NOT NULL)
+SELECT CAST(strftime(FullDate, '%Y%m%d') AS INTEGER) AS DateKey, FullDate, CAST(day(FullDate) AS TINYINT) AS Day,
+       strftime(FullDate, '%d') || CASE WHEN day(FullDate) IN (11, 12, 13) THEN 'th' WHEN day(FullDate) % 10 = 1 THEN 'st'
+                                        WHEN day(FullDate) % 10 = 2 THEN 'nd' WHEN day(FullDate) % 10 = 3 THEN 'rd'
+                                        ELSE 'th' END AS DaySuffix,
+       CAST(dayofweek(FullDate) + 1 AS TINYINT) AS Weekday, strftime(FullDate, '%A') AS WeekdayName,
+       dayofweek(FullDate) IN (0, 6) AS IsWeekend, CAST((day(FullDate) - 1) // 7 + 1 AS TINYINT) AS DOWInMonth,
+       CAST(dayofyear(FullDate) AS SMALLINT) AS DayOfYear,
+       CAST((day(FullDate) + dayofweek(date_trunc('month', FullDate)) - 1) // 7 + 1 AS TINYINT) AS WeekOfMonth,
+       CAST((dayofyear(FullDate) + dayofweek(date_trunc('year', FullDate)) - 1) // 7 + 1 AS TINYINT) AS WeekOfYear,
+       CAST(month(FullDate) AS TINYINT) AS Month, strftime(FullDate, '%B') AS MonthName,
+       CAST(quarter(FullDate) AS TINYINT) AS Quarter, 'Q' || quarter(FullDate) AS QuarterName,
+       CAST(year(FullDate) AS INTEGER) AS Year, strftime(FullDate, '%m%Y') AS MMYYYY,
+       CAST(date_trunc('month', FullDate) AS DATE) AS FirstDayOfMonth, CAST(last_day(FullDate) AS DATE) AS LastDayOfMonth,
+       dayofyear(make_date(year(FullDate), 12, 31)) = 366 AS IsLeapYear
+FROM days
+"""

@@ -215,3 +215,32 @@ SELECT 'HiredEmployees', h.n, h.n,
             AND job_id IS NOT NULL AND job_id <> 0 AND datetime IS NOT NULL AND trim(datetime, ' ') <> ''))
 FROM h
 """
+
+# Table sizes after each load k: the state is the stored rows plus every load up to k.
+BATCH_STATE_HISTORY_SQL = """
+WITH loads AS (
+    SELECT DISTINCT batch_id AS k FROM (
+        SELECT batch_id FROM staged_departments UNION SELECT batch_id FROM staged_jobs
+        UNION SELECT batch_id FROM staged_hires UNION SELECT 0)
+), valid AS (
+    SELECT batch_id, id FROM staged_hires
+    WHERE id IS NOT NULL AND id <> 0 AND department_id IS NOT NULL AND department_id <> 0
+      AND job_id IS NOT NULL AND job_id <> 0 AND datetime IS NOT NULL AND trim(datetime, ' ') <> ''
+), rejected AS (
+    SELECT batch_id FROM staged_departments WHERE id IS NULL OR id = 0
+    UNION ALL SELECT batch_id FROM staged_jobs WHERE id IS NULL OR id = 0
+    UNION ALL SELECT batch_id FROM staged_hires WHERE NOT (
+        id IS NOT NULL AND id <> 0 AND department_id IS NOT NULL AND department_id <> 0
+        AND job_id IS NOT NULL AND job_id <> 0 AND datetime IS NOT NULL AND trim(datetime, ' ') <> '')
+)
+SELECT CAST(k AS INTEGER) AS batch_id,
+    (SELECT count(*) FROM (SELECT id FROM hr_departments UNION SELECT id FROM staged_departments
+                           WHERE batch_id <= k AND id IS NOT NULL AND id <> 0)) AS departments,
+    (SELECT count(*) FROM (SELECT id FROM hr_jobs UNION SELECT id FROM staged_jobs
+                           WHERE batch_id <= k AND id IS NOT NULL AND id <> 0)) AS jobs,
+    (SELECT count(*) FROM hired_employees WHERE id NOT IN (SELECT id FROM valid WHERE batch_id <= k))
+        + (SELECT count(DISTINCT id) FROM valid WHERE batch_id <= k) AS hire_rows,
+    (SELECT count(*) FROM (SELECT id FROM hired_employees UNION SELECT id FROM valid WHERE batch_id <= k)) AS hire_ids,
+    (SELECT count(*) FROM rejected WHERE batch_id <= k) AS errors_total
+FROM loads
+"""

@@ -27,6 +27,7 @@ CASES = [
     (reports.hires_by_quarter, reports.HIRES_BY_QUARTER_SQL),
     (reports.report_year_filter, reports.REPORT_YEAR_FILTER_SQL),
     (reports.report_reconciliation, reports.REPORT_RECONCILIATION_SQL),
+    (reports.hire_calendar, reports.HIRE_CALENDAR_SQL),
 ]
 
 

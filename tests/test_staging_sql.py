@@ -27,6 +27,7 @@ CASES = [
     (sync.batch_outcomes, sync.BATCH_OUTCOMES_SQL),
     (sync.department_rename_history, sync.DEPARTMENT_RENAME_HISTORY_SQL),
     (sync.reload_same_batch, sync.RELOAD_SAME_BATCH_SQL),
+    (sync.batch_state_history, sync.BATCH_STATE_HISTORY_SQL),
     (backup.backup_tables, backup.BACKUP_TABLES_SQL),
     (backup.restore_departments, backup.RESTORE_DEPARTMENTS_SQL),
     (backup.restore_jobs, backup.RESTORE_JOBS_SQL),
