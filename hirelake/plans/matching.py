@@ -5,16 +5,17 @@ to the stored departments despite letter case, accents, punctuation and small sp
 differences:
 
 1. Names are normalised: lower case, Latin accents folded to their base letters,
-   anything but letters and digits turned into single spaces.
+   ``&`` read as "and", anything but letters and digits turned into single spaces, and
+   common department words in Spanish, French and German replaced by their English
+   equivalents (``GLOSSARY``).
 2. Equal normalised names match with score 1 ("exact").
 3. Otherwise candidates share character trigrams of the padded normalised name. The
    stored side is a dimension, broadcast after a size check, so every incoming trigram
    meets at most that many candidates; the Jaccard similarity of the trigram sets
    scores each pair and the best-scoring department wins ("trigram").
 
-Names in another language with no shared spelling (``Ventas`` for ``Sales``) are not
-matched: there is no translation step. A match below ``threshold`` is reported with
-``matched`` false so a person can review it.
+Words outside the glossary are not translated. A match below ``threshold`` is reported
+with ``matched`` false so a person can review it.
 """
 
 from __future__ import annotations
@@ -32,10 +33,44 @@ ACCENT_FOLDS = {
 ACCENTED = "".join(ACCENT_FOLDS.values())
 FOLDED = "".join(base * len(letters) for base, letters in ACCENT_FOLDS.items())
 
+# Department words in Spanish, French and German (accents folded) and their English
+# equivalents, applied word by word.
+GLOSSARY = {
+    "ventas": "sales", "venta": "sales", "ventes": "sales", "vertrieb": "sales", "verkauf": "sales",
+    "atencion": "service", "servicio": "service", "servicios": "services", "kundendienst": "customer service",
+    "cliente": "customer", "clientes": "customers", "clientele": "customers", "kunden": "customers",
+    "investigacion": "research", "recherche": "research", "forschung": "research",
+    "desarrollo": "development", "developpement": "development", "entwicklung": "development",
+    "finanzas": "finance", "finances": "finance", "finanzen": "finance",
+    "contabilidad": "accounting", "comptabilite": "accounting", "buchhaltung": "accounting",
+    "recursos": "resources", "ressources": "resources", "humanos": "human", "humaines": "human",
+    "personalwesen": "human resources",
+    "mercadotecnia": "marketing", "mercadeo": "marketing",
+    "logistica": "logistics", "logistique": "logistics", "logistik": "logistics",
+    "compras": "procurement", "achats": "procurement", "einkauf": "procurement",
+    "juridico": "legal", "juridique": "legal", "rechtsabteilung": "legal",
+    "cumplimiento": "compliance", "conformite": "compliance",
+    "seguridad": "security", "securite": "security", "sicherheit": "security",
+    "calidad": "quality", "qualite": "quality", "qualitat": "quality", "aseguramiento": "assurance",
+    "ingenieria": "engineering", "ingenierie": "engineering",
+    "operaciones": "operations", "exploitation": "operations", "betrieb": "operations",
+    "soporte": "support", "soutien": "support", "unterstutzung": "support",
+    "comunicacion": "communications", "comunicaciones": "communications", "kommunikation": "communications",
+    "offentlichkeitsarbeit": "public relations", "relaciones": "relations", "publicas": "public",
+    "formacion": "training", "formation": "training", "schulung": "training",
+    "instalaciones": "facilities", "diseno": "design", "plataforma": "platform", "datos": "data", "donnees": "data",
+    "norte": "north", "nord": "north", "sur": "south", "sud": "south", "este": "east", "est": "east",
+    "oeste": "west", "ouest": "west",
+    "y": "and", "et": "and", "und": "and",
+}
+
 
 def normalised_name(name: Column) -> Column:
     folded = F.translate(F.lower(name), ACCENTED, FOLDED)
-    return F.trim(F.regexp_replace(folded, "[^a-z0-9]+", " "))
+    words = F.split(F.trim(F.regexp_replace(F.regexp_replace(folded, "&", " and "), "[^a-z0-9]+", " ")), " ")
+    glossary = F.create_map(*[F.lit(x) for pair in GLOSSARY.items() for x in pair])
+    english = F.transform(words, lambda w: F.coalesce(F.element_at(glossary, w), w))
+    return F.trim(F.array_join(english, " "))
 
 
 def trigrams(normalised: Column) -> Column:

@@ -16,5 +16,17 @@ def test_names_match_despite_case_accents_and_spelling(spark):
     assert got["SALES "] == (1, "exact", True)
     assert got["Custmer Success"][0] == 3 and got["Custmer Success"][2]
     assert got["research et developpement"][0] == 2
-    assert not got["Ventas"][2]
+    assert got["Ventas"][:2] == (1, "exact")
     assert None not in got
+
+
+def test_glossary_bridges_languages(spark):
+    departments = spark.createDataFrame(
+        [(1, "Research and Development"), (2, "Customer Success"), (3, "Public Relations")],
+        "id bigint, department string")
+    incoming = spark.createDataFrame(
+        [("f", "Recherche & Développement"), ("f", "Öffentlichkeitsarbeit"), ("f", "Investigación y Desarrollo")],
+        "source string, name string")
+    got = {r.incoming_name: (r.department_id, r.matched) for r in match_department_names(incoming, departments).collect()}
+    assert got == {"Recherche & Développement": (1, True), "Öffentlichkeitsarbeit": (3, True),
+                   "Investigación y Desarrollo": (1, True)}
