@@ -36,19 +36,32 @@ def build_session(master: str | None = None, app_name: str = "hirelake",
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; raises when it is not set."""
+    """The folder named by ``spark.checkpoint.dir``; raises when it is not set.
+
+    Also makes it the checkpoint folder of the session's SparkContext when that has none,
+    so ``DataFrame.checkpoint`` writes there."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    context = getattr(spark, "sparkContext", None) if _has_context(spark) else None
+    if not folder and context is not None:
+        folder = context.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage that all "
             "executors and the driver can reach")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def _has_context(spark: SparkSession) -> bool:
+    """False for sessions without a local SparkContext (Spark Connect)."""
+    try:
+        spark.sparkContext
+    except Exception:
+        return False
+    return True
+
+
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
