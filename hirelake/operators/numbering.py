@@ -3,7 +3,8 @@
 ``Window.orderBy`` without a partition sends every row to a single task. Instead the
 rows are range-partitioned and sorted, each partition's size is counted, and a row's
 number is its position within its partition plus the sizes of all earlier partitions.
-Only one count per partition reaches the driver's planning; the rows stay spread out.
+The per-partition offsets (one row per partition) are broadcast back to the rows, which
+stay spread out; nothing is collected to the driver.
 """
 
 from __future__ import annotations
