@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.dates import checked_hire_date, hire_date
+from hirelake.functions.dates import checked_hire_date, hire_date, hire_date_valid
 from hirelake.functions.text import name_key, name_order
 from hirelake.operators.calendar import Calendar
 from hirelake.operators.dimensions import attach_names, broadcast_checked, flag_known, keep_known
@@ -307,5 +307,4 @@ def calendar_spans_hires(hires: DataFrame, calendar: Calendar) -> DataFrame:
 def hire_dates(hires: DataFrame) -> DataFrame:
     """The hire date each datetime text stands for, with unreadable values flagged."""
     return hires.select("id", "datetime", hire_date(F.col("datetime")).alias("hire_date"),
-                        F.when(F.col("datetime").isNotNull(),
-                               hire_date(F.col("datetime")).isNotNull()).alias("valid"))
+                        hire_date_valid(F.col("datetime")).alias("valid"))
