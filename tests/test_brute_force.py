@@ -169,3 +169,31 @@ def test_stratified_sample_bounds(spark, source_dir):
     assert sample.exceptAll(hires).count() == 0
     again = analytics.stratified_hire_sample(spark, source_dir)
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, sample.collect()), key=repr)
+
+
+def record_text(spec, values) -> str:
+    parts = []
+    for column, value in zip(spec.columns, values):
+        if value is None:
+            parts.append("" if column in spec.text_columns else "0")
+        else:
+            parts.append(str(value))
+    if spec is not HIRES:
+        parts.append("")
+    return ",".join(parts)
+
+
+def missing(spec, values) -> bool:
+    row = dict(zip(spec.columns, values))
+    return any(row[c] is None or row[c] == 0 or (isinstance(row[c], str) and row[c].strip(" ") == "")
+               for c in spec.required)
+
+
+def test_combined_error_log(spark, source_dir):
+    expected = []
+    for r, spec, p in parsed_landing(spark, source_dir):
+        if p[0]:
+            expected.append((r.line_id, r.batch_id, spec.error_name, "malformed", r.line))
+        elif missing(spec, p[1:]):
+            expected.append((r.line_id, r.batch_id, spec.error_name, "rejected", record_text(spec, p[1:])))
+    assert_same_rows(landing.combined_error_log(spark, source_dir), expected)
