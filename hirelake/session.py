@@ -13,12 +13,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are tuned for: adaptive execution re-plans joins and coalesces
-# shuffle partitions at run time, and splits skewed join partitions.
+# Settings the jobs are tuned for: adaptive execution re-plans joins, coalesces shuffle
+# partitions towards the advisory size at run time and splits skewed join partitions;
+# scans split files into pieces of at most 256 MB.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
