@@ -50,6 +50,14 @@ class StagedLoads:
         return StagedLoads(self.departments.filter(condition), self.jobs.filter(condition),
                            self.hires.filter(condition))
 
+    def union(self, other: "StagedLoads") -> "StagedLoads":
+        """Both sets of loads; only the load number and the table's columns are kept."""
+        def both(a: DataFrame, b: DataFrame, spec: TableSpec) -> DataFrame:
+            columns = ["batch_id", *spec.columns]
+            return a.select(*columns).unionByName(b.select(*columns))
+        return StagedLoads(both(self.departments, other.departments, DEPARTMENTS),
+                           both(self.jobs, other.jobs, JOBS), both(self.hires, other.hires, HIRES))
+
     def batch_ids(self) -> list[int]:
         ids = (self.departments.select("batch_id").union(self.jobs.select("batch_id"))
                .union(self.hires.select("batch_id")).distinct().collect())
