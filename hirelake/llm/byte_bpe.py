@@ -124,7 +124,7 @@ class Encoder:
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order."""
-        for some in _slices(texts):
+        for some in slices(texts):
             lines = [[line.split(" ") for line in text.split("\n")] for text in some]
             self._first.learn({words[0] for text in lines for words in text})
             self._later.learn({w for text in lines for words in text for w in words[1:]})
@@ -142,7 +142,8 @@ class Encoder:
             return self._whole(text)
 
 
-def _slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
+def slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """Texts in runs of about ``SLICE_CHARS`` characters; NULL becomes empty."""
     some, size = [], 0
     for text in texts:
         some.append(text or "")

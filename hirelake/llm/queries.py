@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import byte_bpe, html_text, packing, top_k, url_reputation
+from hirelake.llm import byte_bpe, fingerprints, html_text, packing, top_k, toxicity, url_reputation
 from hirelake.llm.code import send_code
+from hirelake.session import shared_folder
 
 
 def tokenizer_file(name: str) -> str:
@@ -21,6 +22,22 @@ def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{table}.parquet")
 
 
+def checkpointer(spark: SparkSession):
+    """Stores a DataFrame in the session's shared folder, so that lost executors lose nothing."""
+    shared_folder(spark)
+    return lambda frame: frame.checkpoint()
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's fingerprint, compared with an edited copy's and the next document's."""
+    return fingerprints.compare_edited(spark, read(spark, sf_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is toxic, learnt from the labelled ones."""
+    return toxicity.score(spark, read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"), checkpointer(spark))
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's pieces in sequences of 1,024 ids, with the CRC-32 of each piece's ids."""
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
