@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import byte_bpe, fingerprints, html_text, packing, top_k, toxicity, url_reputation
+from hirelake.llm import byte_bpe, fingerprints, html_text, packing, shingle_join, top_k, toxicity, url_reputation
 from hirelake.llm.code import send_code
 from hirelake.session import shared_folder
 
@@ -38,6 +38,11 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return toxicity.score(spark, read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"), checkpointer(spark))
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the smallest id among its near duplicates."""
+    return shingle_join.near_duplicates(spark, read(spark, sf_dir, "documents"), checkpointer(spark))
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's pieces in sequences of 1,024 ids, with the CRC-32 of each piece's ids."""
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
