@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import byte_bpe, fingerprints, html_text, packing, shingle_join, top_k, toxicity, url_reputation
+from hirelake.llm import (byte_bpe, chat, fingerprints, html_text, line_dedup, packing, shingle_join, top_k, toxicity,
+                          url_reputation)
 from hirelake.llm.code import send_code
-from hirelake.session import shared_folder
+from hirelake.session import new_run_folder, shared_folder
 
 
 def tokenizer_file(name: str) -> str:
@@ -28,6 +29,16 @@ def checkpointer(spark: SparkSession):
     return lambda frame: frame.checkpoint()
 
 
+def table_store(spark: SparkSession):
+    """Writes a DataFrame as Parquet to the shared folder and reads it back, column by column."""
+    def store(frame: DataFrame) -> DataFrame:
+        folder = new_run_folder(spark, "corpus")
+        frame.write.parquet(folder)
+        return spark.read.parquet(folder)
+
+    return store
+
+
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's fingerprint, compared with an edited copy's and the next document's."""
     return fingerprints.compare_edited(spark, read(spark, sf_dir, "documents"))
@@ -38,6 +49,21 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return toxicity.score(spark, read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"), checkpointer(spark))
 
 
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its number of lines and the numbers of those that repeat an
+    earlier line, from 0."""
+    docs = read(spark, sf_dir, "documents").select("doc_id", "text")
+    removed = line_dedup.removed_by_document(docs, table_store(spark))
+    lines = docs.select("doc_id", F.size(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("n_lines"))
+    return lines.join(removed, "doc_id", "left").select(
+        "doc_id", "n_lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines"))
+
+
+def formatted_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every turn of every conversation with its recovered role, rendered canonically."""
+    return chat.render(chat.recover_roles(read(spark, sf_dir, "conversations")))
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the smallest id among its near duplicates."""
     return shingle_join.near_duplicates(spark, read(spark, sf_dir, "documents"), checkpointer(spark))
