@@ -20,6 +20,7 @@ import functools
 import itertools
 import json
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,6 +34,9 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
+# Signs that are taken off a word's end before it is encoded.
+SIGNS = ".,;:!?()[]{}\"*#%&$|"
+
 # Characters of text that are split into words at a time; bounds a task's memory.
 SLICE_CHARS = 4_000_000
 
@@ -93,23 +97,35 @@ class _Pieces(dict):
     def __init__(self, tokenizer, prefix: str, capacity: int):
         super().__init__()
         self._tokenizer, self._prefix, self._capacity = tokenizer, prefix, capacity
+        self._signs: dict[str, bytes] = {}
 
     def learn(self, words: set[str]) -> None:
         new = [w for w in words if w not in self]
         if len(self) + len(new) > self._capacity:
             self.clear()
             new = list(words)
-        good = [w for w in new if w and not w[0].isspace()]
-        encoded = self._tokenizer.encode_batch_fast(
-            [self._prefix + w for w in good], add_special_tokens=False)
         self.update(dict.fromkeys(new))
-        self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(good, encoded))
+        # The pattern also cuts between a letter or digit and the signs that end a word.
+        stems = [w.rstrip(SIGNS) for w in new]
+        whole = [w for w, stem in zip(new, stems) if w and not w[0].isspace() and not stem[-1:].isalnum()]
+        parts = {stem for stem in stems if stem[-1:].isalnum() and not stem[0].isspace()}
+        parts = [*(p for p in parts if self.get(p) is None), *whole]
+        encoded = self._tokenizer.encode_batch_fast([self._prefix + p for p in parts], add_special_tokens=False)
+        self.update((p, array("I", e.ids).tobytes()) for p, e in zip(parts, encoded))
+        for word, stem in zip(new, stems):
+            if len(stem) < len(word) and (ids := self.get(stem)) and self[word] is None:
+                self[word] = ids + self._ends_in(word[len(stem):])
+
+    def _ends_in(self, signs: str) -> bytes:
+        if signs not in self._signs:
+            self._signs[signs] = array("I", self._tokenizer.encode(signs, add_special_tokens=False).ids).tobytes()
+        return self._signs[signs]
 
 
 class Encoder:
     """Encodes texts to ids, given as little-endian unsigned 32-bit bytes."""
 
-    def __init__(self, tokenizer_json: str, capacity: int = 400_000):
+    def __init__(self, tokenizer_json: str, capacity: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 

@@ -28,6 +28,8 @@ SENTENCE_PENALTY = 1.0
 BROKEN_PENALTY = 16.0
 # Ids between the cuts that are possible inside a sentence.
 BROKEN_STEP = 128
+# Sequences shorter than two to this power are padded all the same.
+LEAST_POWER = 7
 # Ids of a run: a few thousand sequences.
 RUN_IDS = 2_000_000
 # Sequence numbers of a task start at its partition's number times this.
@@ -52,7 +54,7 @@ def choose_cuts(places: np.ndarray, penalties: np.ndarray, width: int) -> list[i
     where, extra = places.tolist(), penalties.tolist()
     # Predecessors at a distance of a power of two need no padding.
     exact: dict[int, list[int]] = {}
-    for power in range(width.bit_length()):
+    for power in range(LEAST_POWER, width.bit_length()):
         wanted = places - (1 << power)
         found = np.searchsorted(places, wanted)
         hit = np.flatnonzero((1 << power <= width) & (wanted >= 0) & (places[found] == wanted))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SCALE = 1024
-BINS = 4096
+BINS = 512
 PASSES = 2
 QUERY_ROWS, CANDIDATE_ROWS = 4096, 4096
 
