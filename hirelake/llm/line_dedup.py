@@ -32,20 +32,21 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", "line_no", F.split(F.trim(F.lower("line")), r"\s+").alias("words"))
 
 
-def word_commonness(lines: DataFrame) -> bytes:
+def word_commonness(lines: DataFrame) -> Column:
     """For every cell how common its words are, on a logarithmic scale. All words count."""
     counts = (lines.select(F.explode("words").alias("word")).select(_cell(F.hash("word")).alias("cell"))
               .groupBy("cell").agg(F.count("*").alias("n")))
     return _table(counts.select("cell", F.floor(2 * F.log2(1 + F.col("n"))).alias("value")), CELLS)
 
 
-def _table(values: DataFrame, cells: int) -> bytes:
-    """The ``value`` of each ``cell``, 0 where it has none, as one character each. A text of
-    fixed size reaches the driver, so tasks get it as a constant, whatever the input's size."""
+def _table(values: DataFrame, cells: int) -> Column:
+    """The ``value`` of each ``cell``, 0 where it has none, as one byte each: a scalar subquery
+    whose result has a fixed size, whatever the input's."""
     every = values.sparkSession.range(cells, numPartitions=1).select(F.col("id").alias("cell"))
     letter = F.char(48 + F.least(F.coalesce("value", F.lit(0)).cast("long"), F.lit(79)))
     letters = every.join(values, "cell", "left").select(F.struct("cell", letter.alias("letter")).alias("x"))
-    return letters.agg(F.array_join(F.transform(F.sort_array(F.collect_list("x")), lambda x: x["letter"]), "")).first()[0].encode()
+    joined = F.array_join(F.transform(F.sort_array(F.collect_list("x")), lambda x: x["letter"]), "")
+    return letters.agg(joined.cast("binary")).scalar()
 
 
 def _look_up(table: Column, cell: Column) -> Column:
@@ -59,15 +60,15 @@ def _cell(token: Column) -> Column:
 def token_sets(lines: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no``, ``n`` distinct words, ``tokens`` (their hashes, rarest first) and
     ``set_id``, which equal sets share. Short lines are left out."""
-    steps = F.lit(word_commonness(lines))
+    lines = lines.where(F.size("words") >= LEAST_WORDS).withColumn("steps", word_commonness(lines))
 
     def ranked(word: Column) -> Column:
         token = F.hash(word)
-        return F.shiftleft(_look_up(steps, _cell(token)).cast("long"), 32).bitwiseOR(token.cast("long").bitwiseAND(0xFFFFFFFF))
+        return F.shiftleft(_look_up(F.col("steps"), _cell(token)).cast("long"), 32).bitwiseOR(token.cast("long").bitwiseAND(0xFFFFFFFF))
 
     ordered = F.sort_array(F.array_distinct(F.transform("words", ranked)))
     low_half = lambda x: F.shiftright(F.shiftleft(x, 32), 32).cast("int")
-    sets = (lines.where(F.size("words") >= LEAST_WORDS).select("doc_id", "line_no", F.transform(ordered, low_half).alias("tokens"))
+    sets = (lines.select("doc_id", "line_no", F.transform(ordered, low_half).alias("tokens"))
             .withColumn("n", F.size("tokens")).where(F.col("n") >= LEAST_WORDS))
     return sets.withColumn("set_id", F.xxhash64("tokens"))
 
@@ -85,7 +86,7 @@ def _matching(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     bit = F.expr("shiftleft(1, CAST(pmod(set_id, 4L) AS INT))")
     wanted = pairs.select("set_id").union(pairs.select("earlier")).select(
         F.shiftright(cell, 2).alias("cell"), bit.alias("bit"))
-    table = F.lit(_table(wanted.groupBy("cell").agg(F.bit_or("bit").alias("value")), FILTER_CELLS))
+    table = _table(wanted.groupBy("cell").agg(F.bit_or("bit").alias("value")), FILTER_CELLS)
     tokens = (lines.where(_look_up(table, F.shiftright(cell, 2)).bitwiseAND(bit) != 0)
               .select("set_id", "tokens").dropDuplicates(["set_id"]))
     both = F.size(F.array_intersect("tokens", "other"))
@@ -111,7 +112,8 @@ def repeated_lines(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) ->
                 .withColumn("lines", F.count("*").over(group)).where("lines > 1").drop("lines"))
     with_hub = met.where((F.col("set_id") != F.col("hub.set_id")) & _may_match(
         F.col("n"), F.col("at") + 1, F.col("hub.n"), F.col("hub.at") + 1))
-    matched = store(_matching(with_hub.select("set_id", F.col("hub.set_id").alias("earlier")).distinct(), lines))
+    with_hub = store(with_hub.select("set_id", F.col("hub.set_id").alias("earlier")).distinct())
+    matched = store(_matching(with_hub, lines))
 
     left = met.join(matched, "set_id", "left_anti").select("token", "set_id", "place", "n", "at")
     earlier = met.select("token", F.col("set_id").alias("earlier"), F.col("place").alias("earlier_place"),

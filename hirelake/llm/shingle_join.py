@@ -5,7 +5,9 @@ and each block keeps the parity of its shingles, as the exclusive or of their ha
 shingle that only one of two documents has changes one block, so the number of differing
 blocks is at most the symmetric difference, which the similarity limits to ``d``. Hence of
 any order of all blocks, the first ``d + 1`` that two similar documents fill include one
-that they share (the pigeonhole principle), and documents meet by joining on these blocks.
+that they share (the pigeonhole principle), and documents meet by joining on these blocks. Some
+more blocks are joined than that, so similar documents share as many more; documents that
+share fewer with all others together are out at once.
 The number of blocks goes by size band; a document near the upper end of its band also joins
 the next one.
 
@@ -31,6 +33,8 @@ WORDS = 5
 # Similar: 100 * intersection >= 75 * union. Then the symmetric difference is at most
 # (a + b) / 7, and the larger set has at most 4/3 of the smaller one's shingles.
 SHARE = 75
+# One more block is joined for so many shingles.
+SHINGLES_PER_EXTRA_BLOCK = 16
 # Sets below this size have so many blocks that two shingles hardly share one.
 SMALL_SET, SMALL_SET_BITS = 64, 20
 # Cells in which tasks look for frequent blocks, and times the mean from which one is frequent.
@@ -102,15 +106,20 @@ def bands(size: int) -> list[int]:
     return [band, band + 1] if size * 4 // 3 >= 2 << band else [band]
 
 
+def least_shared(size: int) -> int:
+    """How many of its joined blocks a set shares with every similar set."""
+    return 1 + size // SHINGLES_PER_EXTRA_BLOCK
+
+
 def joined_blocks(found: np.ndarray, common: np.ndarray) -> np.ndarray:
     """The blocks by which a set meets similar ones: in each of its bands, the first of its
-    blocks in the order by how common they are, one more than may differ."""
+    blocks in the order by how common they are, ``least_shared`` more than may differ."""
     differing = (len(found) + len(found) * 4 // 3) // 7
     kept = []
     for band in bands(len(found)):
         keys = blocks(found, band)
         order = np.lexsort((keys, common[keys >> np.uint64(64 - COMMON_BITS)]))
-        kept.append(keys[order[:differing + 1]])
+        kept.append(keys[order[:differing + least_shared(len(found))]])
     return np.concatenate(kept)
 
 
@@ -178,9 +187,10 @@ class Corpus:
 
         def run(batches):
             counts = np.zeros(1 << COMMON_BITS, np.int64)
-            for _, found in _each_set(batches):
-                for band in bands(len(found)):
-                    np.add.at(counts, blocks(found, band) >> np.uint64(64 - COMMON_BITS), 1)
+            rows = ((blocks(found, band) >> np.uint64(64 - COMMON_BITS),)
+                    for _, found in _each_set(batches) for band in bands(len(found)))
+            for some in _chunks(rows):
+                counts += np.bincount(np.concatenate([cells for cells, in some]).astype(np.int64), minlength=len(counts))
             often = np.flatnonzero(counts > COMMON_TIMES * (counts.mean() + 1))
             yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(counts[often])], names=["cell", "n"])
 
@@ -190,20 +200,25 @@ class Corpus:
         return common
 
     def block_rows(self, common: np.ndarray, needed: np.ndarray | None = None) -> DataFrame:
-        """``id`` of each block and ``set_id``; with ``needed``, only blocks that pass it."""
+        """``id`` of each joined block, ``set_id`` and ``least``, how many of its blocks the set
+        shares with a similar one; with ``needed``, only blocks that pass it."""
         shared = self._spark.sparkContext.broadcast((common, needed))
 
         def run(batches):
             common, needed = shared.value
-            rows = ((number, joined_blocks(found, common).view(np.int64)) for number, found in _each_set(batches))
+            rows = ((number, least_shared(len(found)), joined_blocks(found, common).view(np.int64))
+                    for number, found in _each_set(batches))
             if needed is not None:
-                rows = ((number, keys[_passes(needed, keys)]) for number, keys in rows)
+                rows = ((number, least, keys[_passes(needed, keys)]) for number, least, keys in rows)
             for some in _chunks(rows):
-                numbers = np.repeat(np.array([n for n, _ in some], np.int64), [len(k) for _, k in some])
+                sizes = [len(keys) for *_, keys in some]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([k for _, k in some])), pa.array(numbers)], names=["id", "set_id"])
+                    [pa.array(np.concatenate([keys for *_, keys in some])),
+                     pa.array(np.repeat(np.array([number for number, *_ in some], np.int64), sizes)),
+                     pa.array(np.repeat(np.array([least for _, least, _ in some], np.int32), sizes))],
+                    names=["id", "set_id", "least"])
 
-        return self._docs.select("text").mapInArrow(run, "id BIGINT, set_id BIGINT")
+        return self._docs.select("text").mapInArrow(run, "id BIGINT, set_id BIGINT, least INT")
 
     def sets(self, needed: np.ndarray) -> DataFrame:
         """``set_id`` and ``shingles`` (64-bit numbers) of the sets that pass ``needed``."""
@@ -248,10 +263,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, checkpoint: Callable[[
     corpus = Corpus(spark, docs)
     documents = checkpoint(corpus.documents())
     common = corpus.common_blocks()
-    met = (corpus.block_rows(common).groupBy("id")
-           .agg(F.min("set_id").alias("hub"), F.max("set_id").alias("other")).where("hub <> other"))
-    hubs = checkpoint(met.select("id", "hub"))
-    members = checkpoint(corpus.block_rows(common, _needed(hubs)).join(hubs, "id").distinct())
+    met = (corpus.block_rows(common).select("id", "set_id").groupBy("id")
+           .agg(F.min("set_id").alias("x"), F.max("set_id").alias("y")).where("x <> y").select("id"))
+    met = checkpoint(met)
+    members = checkpoint(corpus.block_rows(common, _needed(met)).join(met, "id").distinct())
+    likely = members.groupBy("set_id", "least").agg(F.count("*").alias("n")).where("n >= least").select("set_id")
+    members = checkpoint(members.select("id", "set_id").join(likely, "set_id"))
+    members = members.join(members.groupBy("id").agg(F.min("set_id").alias("hub")), "id")
     sets = checkpoint(corpus.sets(_needed(members.select(F.col("set_id").alias("id")).distinct())))
 
     compared = checkpoint(members.where("set_id <> hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct())
