@@ -37,6 +37,8 @@ BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure "
     "h1 h2 h3 h4 h5 h6 hgroup hr html li main ol p pre section summary table tbody td tfoot th thead "
     "tr ul".split())
+# What is left of a tag where a page breaks off.
+UNFINISHED_TAG = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
 # Start tags that end an open element of the same group.
 ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
              "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -111,7 +113,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     builder = TreeBuilder()
-    builder.feed(html)
+    builder.feed(UNFINISHED_TAG.sub("", html))
     builder.close()
     containers = _score(builder.root)
     if not containers:

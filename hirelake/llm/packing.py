@@ -83,10 +83,12 @@ def choose_cuts(places: np.ndarray, penalties: np.ndarray, width: int) -> list[i
     return cuts[::-1]
 
 
-def possible_cuts(ids: np.ndarray, ends: np.ndarray, sentence_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def possible_cuts(ids: np.ndarray, ends: np.ndarray, sentence_end: np.ndarray,
+                  width: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and penalties of the cuts of a run whose documents end at ``ends``."""
     sentences = np.flatnonzero(sentence_end[ids]) + 1
-    steps = np.arange(BROKEN_STEP, len(ids), BROKEN_STEP)
+    step = min(BROKEN_STEP, width)
+    steps = np.arange(step, len(ids), step)
     places = np.concatenate([[0], ends, sentences, steps])
     penalties = np.concatenate([np.zeros(1 + len(ends)), np.full(len(sentences), SENTENCE_PENALTY),
                                 np.full(len(steps), BROKEN_PENALTY)])
@@ -136,7 +138,7 @@ def _pack_run(names: list, texts: list[bytes], ends_sentence: np.ndarray, width:
     raw = b"".join(texts)
     lengths = np.fromiter(map(len, texts), np.int64, len(texts)) // 4
     ends = np.cumsum(lengths)
-    cuts = np.array(choose_cuts(*possible_cuts(np.frombuffer(raw, "<u4"), ends, ends_sentence), width))
+    cuts = np.array(choose_cuts(*possible_cuts(np.frombuffer(raw, "<u4"), ends, ends_sentence, width), width))
     edges = np.union1d(cuts, ends)
     starts, stops = edges[:-1], edges[1:]
     doc = np.searchsorted(ends, starts, "right")
