@@ -3,12 +3,15 @@
 Aggregations run in update mode: each micro-batch emits only the groups it changed,
 with their new totals, and ``foreachBatch`` merges them into the current result (groups
 not emitted keep their rows). The aggregation state lives in the stream's checkpoint;
-the merged result is published through a commit log, so a replayed micro-batch merges
-the same totals again and leaves the same result.
+the merged result is published through a commit log. Every attempt starts from the result
+of an earlier micro-batch and writes a folder of its own, so a replayed micro-batch never
+touches what it reads and leaves the same result.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,11 +41,11 @@ def merge_updates(current: DataFrame | None, updates: DataFrame, keys: list[str]
 
 def _merge_into(results: Warehouse, keys: list[str]):
     def apply(updates: DataFrame, epoch_id: int) -> None:
-        path = results.current_path(RESULT)
+        path = results.path_before(RESULT, epoch_id)
         current = results.spark.read.parquet(path) if path else None
         merged = merge_updates(current, updates, keys)
-        target = f"{results.root}/tables/{RESULT}/epoch={epoch_id:09d}"
-        merged.write.mode("overwrite").parquet(target)
+        target = f"{results.root}/tables/{RESULT}/{uuid.uuid4().hex}"
+        merged.write.parquet(target)
         results.commit({RESULT: target}, epoch_id)
     return apply
 
@@ -74,17 +77,13 @@ def quarter_counts_by_name(counts: DataFrame, departments: DataFrame, jobs: Data
                     *[F.col(q).cast("bigint") for q in QUARTERS]))
 
 
-def stream_hourly_intake(staged_stream: DataFrame, results: Warehouse, checkpoint: str,
-                         lateness: str = "2 hours") -> StreamingQuery:
-    """Staged hire rows per department in one-hour windows of load time. The watermark
-    lets the state of windows older than ``lateness`` be dropped. ``loaded_at`` carries
-    no zone; watermarks need a zoned time, read in the session's time zone."""
-    counts = (staged_stream.withColumn("_loaded", F.col("loaded_at").cast("timestamp"))
-              .withWatermark("_loaded", lateness)
-              .groupBy(F.window("_loaded", "1 hour"), "department_id")
-              .agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-                      "department_id", "rows"))
+def stream_hourly_intake(staged_stream: DataFrame, results: Warehouse, checkpoint: str) -> StreamingQuery:
+    """Staged hire rows per department and whole hour of load time, as written.
+
+    Rows count however late they arrive, so there is no watermark: the state is one number
+    per hour and department."""
+    hour = F.date_trunc("hour", "loaded_at").cast("timestamp_ntz").alias("window_start")
+    counts = staged_stream.groupBy(hour, "department_id").agg(F.count(F.lit(1)).alias("rows"))
     return (counts.writeStream.outputMode("update")
             .foreachBatch(_merge_into(results, ["window_start", "department_id"]))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

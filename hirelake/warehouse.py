@@ -77,6 +77,11 @@ class Warehouse:
                 latest = row
         return latest.path if latest else None
 
+    def path_before(self, table: str, batch_id: int) -> str | None:
+        """The last version of ``table`` published with an earlier batch number."""
+        earlier = [row for row in self._commits() if row.table_name == table and row.batch_id < batch_id]
+        return earlier[-1].path if earlier else None
+
     def published_batch(self, table: str = "hired_employees") -> int:
         """Last staged load contained in the published version of ``table`` (-1 if none)."""
         batches = [row.batch_id for row in self._commits() if row.table_name == table]

@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
+from hirelake.model import HIRES
 from hirelake.sources.tables import SCHEMAS
-from hirelake.streaming.counts import merge_updates, read_result, stream_hourly_intake
-from hirelake.streaming.loads import ready_loads
+from hirelake.streaming.counts import _merge_into, merge_updates, read_result, stream_hourly_intake
+from hirelake.streaming.loads import ready_loads, stream_landing_files
 from hirelake.warehouse import Warehouse
 
 
@@ -42,3 +45,54 @@ def test_hourly_intake_counts_windows_across_micro_batches(spark):
     got = sorted((tuple(r) for r in read_result(Warehouse(spark, results.root)).collect()), key=repr)
     assert got == sorted([(t0, 7, 2), (t0 + dt.timedelta(hours=1), 7, 1), (t0 + dt.timedelta(hours=1), None, 1),
                           (t0 + dt.timedelta(hours=2), 3, 1)], key=repr)
+
+
+def test_more_rows_than_expected_stop_a_load(spark):
+    expected = spark.createDataFrame([(1, 3)], "batch_id int, expected bigint")
+    arrived = spark.createDataFrame([(1, 4)], "batch_id int, arrived bigint")
+    with pytest.raises(ValueError, match="load 1"):
+        ready_loads(expected, arrived, 0)
+
+
+def test_replayed_epoch_leaves_the_same_result(spark):
+    results = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    apply = _merge_into(results, ["k"])
+    apply(spark.createDataFrame([(1, 1), (2, 1)], "k int, n int"), 0)
+    for _ in range(2):
+        apply(spark.createDataFrame([(2, 5), (3, 1)], "k int, n int"), 1)
+        assert sorted(tuple(r) for r in read_result(results).collect()) == [(1, 1), (2, 5), (3, 1)]
+
+
+def test_late_rows_count_in_whole_hours_of_any_zone(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        for hour in (20, 7):  # the second file is 13 hours late
+            row = (1, dt.datetime(2026, 1, 5, hour, 40), hour, "x", "2021-01-01", 7, 1)
+            spark.createDataFrame([row], SCHEMAS["staged_hires"]).write.mode("append").parquet(f"{root}/source")
+        stream = (spark.readStream.schema(SCHEMAS["staged_hires"]).option("maxFilesPerTrigger", 1)
+                  .parquet(f"{root}/source"))
+        results = Warehouse(spark, f"{root}/results")
+        stream_hourly_intake(stream, results, f"{root}/checkpoint").awaitTermination()
+        assert {r.window_start.hour for r in read_result(Warehouse(spark, results.root)).collect()} == {7, 20}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_landing_file_in_several_parts_loads_whole(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = f"{root}/landing/batch_id=1/file=hired_employees-000001.csv"
+    for i in range(3):
+        spark.createDataFrame([(f"{i + 1},Ann,2021-01-01T00:00:00Z,1,1",)], "value string").write.mode("append").text(folder)
+    paths = {}
+    for name, row, schema in (("departments", (1, "Sales"), "id bigint, department string"),
+                              ("jobs", (1, "Clerk"), "id bigint, job string"),
+                              ("hired_employees", (9, "Bo", "2020-01-01T00:00:00Z", 1, 1), HIRES.schema)):
+        paths[name] = f"{root}/seed/{name}"
+        spark.createDataFrame([row], schema).write.parquet(paths[name])
+    warehouse = Warehouse(spark, f"{root}/warehouse")
+    warehouse.seed(paths)
+    lines = spark.createDataFrame([(1, 3)], "batch_id int, expected bigint")
+    stream_landing_files(spark, warehouse, f"{root}/landing", lines, f"{root}/checkpoint", "parts").awaitTermination()
+    assert sorted(r.id for r in Warehouse(spark, warehouse.root).read("hired_employees").collect()) == [1, 2, 3, 9]
