@@ -101,17 +101,21 @@ def stratified_hire_sample(hires: DataFrame, fraction: float = 0.01, seed: int =
     """About ``fraction`` of the rows of every department (NULL is its own group), at
     least one row each, without replacement.
 
-    Each row draws a uniform number; rows below ``fraction`` are kept. A department
-    whose rows all drew higher keeps its lowest-drawing row, found by a combinable
-    ``min_by`` aggregation, so no department is ever gathered into one task.
+    A row's lot, from 0 to 9,999, is a hash of its values and the seed, so the sample does
+    not depend on how the rows are partitioned. Each department keeps its lowest lots until
+    they hold its share of rows; lots are counted, so no department is gathered in one task.
     """
-    drawn = hires.withColumn("_u", F.rand(seed))
-    kept = drawn.filter(F.col("_u") < fraction).select(*HIRES.columns)
-    lowest = (drawn.groupBy("department_id")
-              .agg(F.min("_u").alias("_min"), F.min_by(F.struct(*HIRES.columns), "_u").alias("_row"))
-              .filter(F.col("_min") >= fraction)
-              .select(*[F.col(f"_row.{c}").alias(c) for c in HIRES.columns]))
-    return kept.unionByName(lowest)
+    drawn = hires.select(*HIRES.columns).withColumn(
+        "_lot", F.pmod(F.xxhash64(*HIRES.columns, F.lit(seed)), F.lit(10_000)))
+    counts = drawn.groupBy("department_id", "_lot").agg(F.count(F.lit(1)).alias("_n"))
+    department = Window.partitionBy("department_id")
+    before = F.sum("_n").over(department.orderBy("_lot")) - F.col("_n")
+    limits = (counts.withColumn("_before", before).withColumn("_all", F.sum("_n").over(department))
+              .filter(F.col("_before") < F.greatest(F.lit(1.0), fraction * F.col("_all")))
+              .groupBy("department_id").agg(F.max("_lot").alias("_last"))
+              .withColumnRenamed("department_id", "_department"))
+    return (drawn.join(limits, drawn["department_id"].eqNullSafe(limits["_department"]))
+            .filter("_lot <= _last").select(*HIRES.columns))
 
 
 def hire_volume_forecast(hires: DataFrame, departments: DataFrame, calendar: Calendar,

@@ -67,7 +67,7 @@ GLOSSARY = {
 
 def normalised_name(name: Column) -> Column:
     folded = F.translate(F.lower(name), ACCENTED, FOLDED)
-    words = F.split(F.trim(F.regexp_replace(F.regexp_replace(folded, "&", " and "), "[^a-z0-9]+", " ")), " ")
+    words = F.split(F.trim(F.regexp_replace(F.regexp_replace(folded, "&", " and "), r"[^\p{L}\p{N}]+", " ")), " ")
     glossary = F.create_map(*[F.lit(x) for pair in GLOSSARY.items() for x in pair])
     english = F.transform(words, lambda w: F.coalesce(F.element_at(glossary, w), w))
     return F.trim(F.array_join(english, " "))
@@ -88,16 +88,18 @@ def match_department_names(incoming: DataFrame, departments: DataFrame,
     stored = (departments.filter(F.col("department").isNotNull())
               .select(F.col("id").alias("department_id"), "department")
               .withColumn("_norm", normalised_name(F.col("department"))))
+    # Names without a letter or digit have nothing to match by.
+    stored, named = stored.filter("_norm <> ''"), names.filter("_norm <> ''")
     stored_grams = stored.select("department_id", "department",
                                  F.size(trigrams(F.col("_norm"))).alias("_nb"),
                                  F.explode(trigrams(F.col("_norm"))).alias("_g"))
-    name_grams = names.select("source", "name", F.size(trigrams(F.col("_norm"))).alias("_na"),
+    name_grams = named.select("source", "name", F.size(trigrams(F.col("_norm"))).alias("_na"),
                               F.explode(trigrams(F.col("_norm"))).alias("_g"))
     shared = (name_grams.join(broadcast_checked(stored_grams), "_g")
               .groupBy("source", "name", "department_id", "department", "_na", "_nb")
               .agg(F.count(F.lit(1)).alias("_shared")))
     scored = shared.withColumn("score", F.col("_shared") / (F.col("_na") + F.col("_nb") - F.col("_shared")))
-    exact = (names.join(broadcast_checked(stored), "_norm")
+    exact = (named.join(broadcast_checked(stored), "_norm")
              .select("source", "name", "department_id", "department", F.lit(1.0).alias("score")))
     candidates = (exact.withColumn("method", F.lit("exact"))
                   .unionByName(scored.select("source", "name", "department_id", "department", "score",

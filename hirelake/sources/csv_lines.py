@@ -28,8 +28,8 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 # Spark's CSV parser treats a carriage return as a line end and drops it. Carriage
 # returns left after the one trailing CR is removed are part of the data, so they pass
-# through the parser as this private-use character and are restored afterwards.
-CR_STAND_IN = "\ue000"
+# through the parser as an escape character and a letter, as does the escape itself.
+ESCAPE = "\ue000"
 
 LANDING_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
@@ -50,13 +50,21 @@ def drop_trailing_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r\\z", "")
 
 
+def _shielded(line: Column) -> Column:
+    return F.replace(F.replace(line, F.lit(ESCAPE), F.lit(f"{ESCAPE}e")), F.lit("\r"), F.lit(f"{ESCAPE}r"))
+
+
+def _restored(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit(f"{ESCAPE}r"), F.lit("\r")), F.lit(f"{ESCAPE}e"), F.lit(ESCAPE))
+
+
 def _text_schema(spec: TableSpec) -> str:
     return ", ".join([f"`{c}` string" for c in spec.columns] + [f"{_CORRUPT} string"])
 
 
 def parse_lines(lines: DataFrame, spec: TableSpec, line_col: str = "line") -> DataFrame:
     """Adds the table's typed columns and ``malformed`` to every line of ``lines``."""
-    shielded = F.translate(drop_trailing_cr(F.col(line_col)), "\r", CR_STAND_IN)
+    shielded = _shielded(drop_trailing_cr(F.col(line_col)))
     fields = F.from_csv(shielded, _text_schema(spec),
                         {"mode": "PERMISSIVE", "escape": '"', "columnNameOfCorruptRecord": _CORRUPT})
     parsed = lines.withColumn("_f", fields)
@@ -68,8 +76,8 @@ def parse_lines(lines: DataFrame, spec: TableSpec, line_col: str = "line") -> Da
             bad = bad | (raw.isNotNull() & (~raw.rlike(INTEGER_TEXT) | F.expr(f"try_cast(`_f`.`{c}` as bigint)").isNull()))
             typed.append(F.expr(f"try_cast(`_f`.`{c}` as bigint)").cast(spec.dtype(c)).alias(c))
         else:
-            bad = bad | (raw.isNotNull() & (F.length(raw) > spec.text_limit))
-            typed.append(F.translate(raw, CR_STAND_IN, "\r").alias(c))
+            bad = bad | (raw.isNotNull() & (F.length(_restored(raw)) > spec.text_limit))
+            typed.append(_restored(raw).alias(c))
     if spec is HIRES:
         bad = bad | F.col(f"_f.`{spec.key}`").isNull()
     return parsed.select(*[F.col(c) for c in lines.columns], *typed, bad.alias("malformed"))

@@ -58,3 +58,9 @@ def test_hire_lines(spark):
 
 def test_dimension_lines(spark):
     check(spark, DEPT_LINES, DEPARTMENTS)
+
+
+def test_private_use_characters_and_carriage_returns_survive(spark):
+    text = "a\ue000r\rb\ue000e"
+    row = parse_lines(spark.createDataFrame([(f'1,"{text}"',)], "line string"), DEPARTMENTS).first()
+    assert (row.department, row.malformed) == (text, False)

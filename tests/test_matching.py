@@ -30,3 +30,11 @@ def test_glossary_bridges_languages(spark):
     got = {r.incoming_name: (r.department_id, r.matched) for r in match_department_names(incoming, departments).collect()}
     assert got == {"Recherche & Développement": (1, True), "Öffentlichkeitsarbeit": (3, True),
                    "Investigación y Desarrollo": (1, True)}
+
+
+def test_names_in_other_scripts_match_only_their_equals(spark):
+    departments = spark.createDataFrame([(1, "Бухгалтерия"), (2, "法務部"), (3, "...")], "id bigint, department string")
+    incoming = spark.createDataFrame([("f", "Продажи"), ("f", "法務部"), ("f", "---")], "source string, name string")
+    got = {r.incoming_name: (r.department_id, r.matched) for r in match_department_names(incoming, departments).collect()}
+    assert got["法務部"] == (2, True)
+    assert not got["Продажи"][1] and got["---"] == (None, False)
