@@ -13,8 +13,9 @@ the next one.
 
 The order puts blocks that very many documents share last, so a common passage brings no
 documents together. Equal sets are handled once. Within a group of documents that share a
-block, all are first compared with one of them; only pairs that are then still unconnected
-are compared with each other. All candidates are verified on the whole sets.
+block, all are compared with one of them, in a few rounds with another one each; only pairs
+that are then still unconnected are compared with each other. All candidates are verified on
+the whole sets.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ WORDS = 5
 SHARE = 75
 # One more block is joined for so many shingles.
 SHINGLES_PER_EXTRA_BLOCK = 16
+# Rounds in which each set is compared with one other set.
+ROUNDS = 3
 # Sets below this size have so many blocks that two shingles hardly share one.
 SMALL_SET, SMALL_SET_BITS = 64, 20
 # Cells in which tasks look for frequent blocks, and times the mean from which one is frequent.
@@ -254,6 +257,18 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_similar, "a BIGINT, b BIGINT")
 
 
+def _placed(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``members`` with the component of each set."""
+    return (members.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .select("id", "set_id", F.coalesce("component", "set_id").alias("component")))
+
+
+def _open_blocks(placed: DataFrame, *more) -> DataFrame:
+    """The blocks whose sets belong to different components."""
+    ends = F.min("component").alias("x"), F.max("component").alias("y")
+    return placed.groupBy("id").agg(*ends, *more).where("x <> y").drop("x", "y")
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, checkpoint: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that a document
     is linked with over any path.
@@ -269,21 +284,24 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, checkpoint: Callable[[
     members = checkpoint(corpus.block_rows(common, _needed(met)).join(met, "id").distinct())
     likely = members.groupBy("set_id", "least").agg(F.count("*").alias("n")).where("n >= least").select("set_id")
     members = checkpoint(members.select("id", "set_id").join(likely, "set_id"))
-    members = members.join(members.groupBy("id").agg(F.min("set_id").alias("hub")), "id")
     sets = checkpoint(corpus.sets(_needed(members.select(F.col("set_id").alias("id")).distinct())))
 
-    compared = checkpoint(members.where("set_id <> hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct())
-    links = checkpoint(_verified(compared, sets))
-    found = components(links, checkpoint)
-
-    # What one comparison for each member leaves open: pairs that share a block but no component.
-    placed = (members.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .select("id", "set_id", F.coalesce("component", "set_id").alias("component")))
-    open_blocks = placed.groupBy("id").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    placed = placed.join(open_blocks.select("id"), "id")
+    placed, compared, links = members.withColumn("component", F.col("set_id")), None, None
+    for number in range(ROUNDS):
+        hubs = _open_blocks(placed, F.min_by(F.struct("set_id", "component"), F.xxhash64("set_id", F.lit(number))).alias("hub"))
+        pairs = (placed.join(hubs, "id").where("component <> hub.component").groupBy("set_id", "hub.set_id").count()
+                 .toDF("b", "a", "n").groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b"))
+        pairs = checkpoint(pairs)
+        verified = checkpoint(_verified(pairs, sets))
+        compared, links = (pairs, verified) if links is None else (compared.union(pairs), links.union(verified))
+        placed = checkpoint(_placed(members, components(links, checkpoint)))
+
+    # What these comparisons leave open: pairs that share a block but no component.
+    placed = placed.join(_open_blocks(placed).select("id"), "id")
     others = placed.select("id", F.col("set_id").alias("b"), F.col("component").alias("other"))
+    done = compared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = (placed.withColumnRenamed("set_id", "a").join(others, "id").where("component <> other AND a < b")
-            .select("a", "b").distinct().join(compared, ["a", "b"], "left_anti"))
+            .select("a", "b").distinct().join(done, ["a", "b"], "left_anti"))
     found = components(links.union(_verified(rest, sets)), checkpoint)
 
     classes = documents.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").select(
