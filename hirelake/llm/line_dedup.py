@@ -3,129 +3,242 @@
 A line is the set of its words. Two lines match when their sets have a Jaccard similarity of
 at least 0.75, and a line goes if it matches an earlier one (by ``doc_id``, then line). The
 join is exact. Words are ordered by rarity, so lines that match share one of their first
-``n / 4 + 1`` words (prefix filter); the words' places and the lines' lengths rule out most
-of the pairs that meet there (positional and length filters), and the others are verified.
-
-Equal sets are joined once. In each group of lines that share a rare word, every line is
-first compared with the earliest. Only lines that match none of those are compared with all
-earlier lines of their groups, so thousands of variants of a line never form all pairs.
-Lines of fewer than five words are kept: they repeat by chance. Spark's own functions only.
+``n / 4 + 1`` words (prefix filter), by which they are shuffled once. The words' places and the
+lines' lengths rule out most of the pairs that meet there (positional and length filters). So
+does a sketch of 128 bits, each the parity of the words that fall on it: lines that match
+differ in few words and hence in few bits. The other pairs are verified on all words.
+
+A line needs one earlier match only. So among the lines that share a word, each first looks at
+the earliest one and at its nearest predecessors, until it has some candidates. Only lines that
+match none of those and had more to look at are then joined with all lines of their words.
+Thousands of variants of a line thus never form all pairs, and no task holds a whole group.
+
+Lines of fewer than five words are kept: they repeat by chance. Documents without an id keep
+all their lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.llm.byte_bpe import slices
+from hirelake.llm.shingle_join import hashed_words, id_filter, mixed, passes
+
 LEAST_WORDS = 5
 # Cells in which word counts are kept; words that share one are ordered as equally rare.
-CELLS = 1 << 16
-# Cells, of four bits each, of the filter for sets that are to be verified.
-FILTER_CELLS = 1 << 19
-
-
-def lines_of(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` from 0 and the line's lower-case ``words``."""
-    lines = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("line_no", "line"))
-    return lines.select("doc_id", "line_no", F.split(F.trim(F.lower("line")), r"\s+").alias("words"))
-
-
-def word_commonness(lines: DataFrame) -> Column:
-    """For every cell how common its words are, on a logarithmic scale. All words count."""
-    counts = (lines.select(F.explode("words").alias("word")).select(_cell(F.hash("word")).alias("cell"))
-              .groupBy("cell").agg(F.count("*").alias("n")))
-    return _table(counts.select("cell", F.floor(2 * F.log2(1 + F.col("n"))).alias("value")), CELLS)
-
-
-def _table(values: DataFrame, cells: int) -> Column:
-    """The ``value`` of each ``cell``, 0 where it has none, as one byte each: a scalar subquery
-    whose result has a fixed size, whatever the input's."""
-    every = values.sparkSession.range(cells, numPartitions=1).select(F.col("id").alias("cell"))
-    letter = F.char(48 + F.least(F.coalesce("value", F.lit(0)).cast("long"), F.lit(79)))
-    letters = every.join(values, "cell", "left").select(F.struct("cell", letter.alias("letter")).alias("x"))
-    joined = F.array_join(F.transform(F.sort_array(F.collect_list("x")), lambda x: x["letter"]), "")
-    return letters.agg(joined.cast("binary")).scalar()
+CELL_BITS = 19
+# Predecessors that a line looks at before it is left to the second join, and the candidates
+# after which it stops.
+REACH, ENOUGH = 1024, 8
 
+SETS = "doc_id BIGINT, line_no INT, set_id BIGINT, n INT, low BIGINT, high BIGINT, tokens BINARY"
+PREFIXES = "token INT, doc_id BIGINT, line_no INT, set_id BIGINT, n INT, at INT, low BIGINT, high BIGINT"
+PAIRS = "a BIGINT, b BIGINT, more BOOLEAN"
 
-def _look_up(table: Column, cell: Column) -> Column:
-    return F.ascii(F.substring(table, cell.cast("int") + 1, F.lit(1)).cast("string")) - 48
 
+def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The 32-bit hash of every lower-case word and the number of its line, over all texts."""
+    data = np.frombuffer("\n".join(texts).lower().encode("utf-8", "replace"), np.uint8)
+    starts, words = hashed_words(data)
+    return words >> np.uint64(32), np.searchsorted(np.flatnonzero(data == ord("\n")), starts)
 
-def _cell(token: Column) -> Column:
-    return token.bitwiseAND(CELLS - 1)
-
-
-def token_sets(lines: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no``, ``n`` distinct words, ``tokens`` (their hashes, rarest first) and
-    ``set_id``, which equal sets share. Short lines are left out."""
-    lines = lines.where(F.size("words") >= LEAST_WORDS).withColumn("steps", word_commonness(lines))
-
-    def ranked(word: Column) -> Column:
-        token = F.hash(word)
-        return F.shiftleft(_look_up(F.col("steps"), _cell(token)).cast("long"), 32).bitwiseOR(token.cast("long").bitwiseAND(0xFFFFFFFF))
-
-    ordered = F.sort_array(F.array_distinct(F.transform("words", ranked)))
-    low_half = lambda x: F.shiftright(F.shiftleft(x, 32), 32).cast("int")
-    sets = (lines.select("doc_id", "line_no", F.transform(ordered, low_half).alias("tokens"))
-            .withColumn("n", F.size("tokens")).where(F.col("n") >= LEAST_WORDS))
-    return sets.withColumn("set_id", F.xxhash64("tokens"))
-
-
-def _may_match(n: Column, at: Column, other_n: Column, other_at: Column) -> Column:
-    """Length and positional filter: whether lines whose first common word stands at these
-    places can have enough words in common."""
-    needed = 3 * (n + other_n)
-    return 7 * (1 + F.least(n - at, other_n - other_at)) >= needed
-
-
-def _matching(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The later sets of the pairs (``set_id``, ``earlier``) that match, by all their words."""
-    cell = F.pmod("set_id", F.lit(4 * FILTER_CELLS))
-    bit = F.expr("shiftleft(1, CAST(pmod(set_id, 4L) AS INT))")
-    wanted = pairs.select("set_id").union(pairs.select("earlier")).select(
-        F.shiftright(cell, 2).alias("cell"), bit.alias("bit"))
-    table = _table(wanted.groupBy("cell").agg(F.bit_or("bit").alias("value")), FILTER_CELLS)
-    tokens = (lines.where(_look_up(table, F.shiftright(cell, 2)).bitwiseAND(bit) != 0)
-              .select("set_id", "tokens").dropDuplicates(["set_id"]))
-    both = F.size(F.array_intersect("tokens", "other"))
-    return (pairs.join(tokens, "set_id")
-            .join(tokens.select(F.col("set_id").alias("earlier"), F.col("tokens").alias("other")), "earlier")
-            .where(7 * both >= 3 * (F.size("tokens") + F.size("other"))).select("set_id").distinct())
 
+def word_commonness(docs: DataFrame) -> np.ndarray:
+    """For every cell how common its words are, on a logarithmic scale. All words count."""
 
-def repeated_lines(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << CELL_BITS, np.int64)
+        for batch in batches:
+            for texts in slices(batch.column(0).to_pylist()):
+                counts += np.bincount(_cell(_words(texts)[0]), minlength=len(counts))
+        cells = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(counts[cells])], names=["cell", "n"])
+
+    found = docs.select("text").mapInArrow(run, "cell INT, n BIGINT").groupBy("cell").agg(F.sum("n").alias("n")).select(
+        "cell", F.least(F.round(2 * F.log2("n")), F.lit(63)).cast("tinyint")).toArrow()
+    table = np.zeros(1 << CELL_BITS, np.uint8)
+    table[found.column(0).to_numpy()] = found.column(1).to_numpy()
+    return table
+
+
+def _cell(tokens: np.ndarray) -> np.ndarray:
+    return (tokens & np.uint64((1 << CELL_BITS) - 1)).astype(np.int64)
+
+
+def _sets(texts: list[str], keys: np.ndarray, common: np.ndarray) -> pa.RecordBatch:
+    """The sets of all lines that have enough words."""
+    tokens, line = _words(texts)
+    sizes = np.fromiter((text.count("\n") + 1 for text in texts), np.int64, len(texts))
+    first_line = np.cumsum(sizes) - sizes
+    long = np.bincount(line, minlength=sizes.sum())[line] >= LEAST_WORDS
+    tokens, line = tokens[long], line[long]
+    # Line, commonness and hash in one number, so one sort orders the words of all lines.
+    lines, place = np.unique(line, return_inverse=True)
+    order = np.sort((place.astype(np.uint64) << np.uint64(38)) | (common[_cell(tokens)].astype(np.uint64) << np.uint64(32)) | tokens)
+    order = order[np.concatenate([[True], order[1:] != order[:-1]])] if len(order) else order
+    place, tokens = (order >> np.uint64(38)).astype(np.int64), order & np.uint64(0xFFFFFFFF)
+    n = np.bincount(place, minlength=len(lines))
+    starts = np.cumsum(n) - n
+    stirred = mixed(tokens + np.uint64(1))
+    bit = np.uint64(1) << (stirred & np.uint64(63))
+    upper = (stirred & np.uint64(64)) != 0
+    none = np.zeros(0, np.uint64)
+    ids = np.add.reduceat(stirred, starts) if len(n) else none
+    low = np.bitwise_xor.reduceat(np.where(upper, 0, bit), starts) if len(n) else none
+    high = np.bitwise_xor.reduceat(np.where(upper, bit, 0), starts) if len(n) else none
+    doc = np.searchsorted(first_line, lines, "right") - 1
+    offsets = np.concatenate([[0], np.cumsum(4 * n)]).astype(np.int32)
+    binary = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(offsets), pa.py_buffer(tokens.astype("<u4"))])
+    columns = [pa.array(keys[doc]), pa.array((lines - first_line[doc]).astype(np.int32)), pa.array(mixed(ids).view(np.int64)),
+               pa.array(n.astype(np.int32)), pa.array(low.view(np.int64)), pa.array(high.view(np.int64)), binary]
+    return pa.RecordBatch.from_arrays(columns, names=["doc_id", "line_no", "set_id", "n", "low", "high", "tokens"]).filter(
+        pa.array(n >= LEAST_WORDS))
+
+
+def token_sets(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Every line's ``set_id``, which equal sets share, its ``n`` distinct words, its sketch
+    (``low``, ``high``) and ``tokens``, the words' 32-bit hashes, rarest first."""
+    common = spark.sparkContext.broadcast(word_commonness(docs))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, done = batch.column(0).to_numpy(), 0
+            for texts in slices(batch.column(1).to_pylist()):
+                yield _sets(texts, keys[done:done + len(texts)], common.value)
+                done += len(texts)
+
+    return docs.mapInArrow(run, SETS)
+
+
+def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each of a line's rarest words. Of equal sets in a batch the earliest counts."""
+    for batch in batches:
+        doc, line, ids, n, low, high = (batch.column(i).to_numpy() for i in range(6))
+        order = np.lexsort((line, doc, ids))
+        kept = order[np.concatenate([[True], ids[order[1:]] != ids[order[:-1]]])] if len(order) else order
+        tokens = np.frombuffer(b"".join(batch.column(6).take(pa.array(kept)).to_pylist()), "<i4")
+        sizes = n[kept] // 4 + 1
+        row = np.repeat(kept, sizes)
+        at = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        first = np.repeat(np.cumsum(n[kept], dtype=np.int64) - n[kept], sizes)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (tokens[first + at], doc[row], line[row], ids[row], n[row], at.astype(np.int32), low[row], high[row])],
+            names=["token", "doc_id", "line_no", "set_id", "n", "at", "low", "high"])
+
+
+def _may_match(rows: list[np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Whether rows whose first common word this is can match: by length, place and sketch."""
+    _, ids, n, at, low, high = rows
+    both = n[i] + n[j]
+    fits = (7 * np.minimum(n[i] - at[i], n[j] - at[j]) >= 3 * both) & (ids[i] != ids[j])
+    bits = np.bitwise_count(low[i] ^ low[j]).astype(np.int64) + np.bitwise_count(high[i] ^ high[j])
+    return fits & (7 * bits <= both)
+
+
+def _candidates(prefixes: DataFrame, reach: int, enough: int) -> DataFrame:
+    """Pairs of sets that may match. ``more`` marks a set (``b`` is NULL) that did not look at
+    all its predecessors."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
+        for batch in batches:
+            rows = [batch.column(i).to_numpy() for i in (0, 3, 4, 5, 6, 7)]
+            rows[4:] = [x.view(np.uint64) for x in rows[4:]]
+            new = 0
+            if before is not None:
+                new = len(before[0])
+                rows = [np.concatenate(both) for both in zip(before, rows)]
+            token, ids = rows[0], rows[1]
+            first = np.searchsorted(token, token)
+            active = np.arange(new, len(token))
+            active = active[first[active] < active]
+            hit = active[_may_match(rows, active, first[active])]
+            found = [(hit, first[hit])]
+            count = np.zeros(len(token), np.int8)
+            for distance in range(1, reach + 1):
+                active = active[(active - distance > first[active]) & (count[active] < enough)]
+                if not len(active):
+                    break
+                hit = active[_may_match(rows, active, active - distance)]
+                count[hit] += 1
+                found.append((hit, hit - distance))
+            later, earlier = (np.concatenate(side) for side in zip(*found))
+            unfinished = np.unique(ids[np.union1d(active, np.flatnonzero(count >= enough))])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([ids[later], unfinished])),
+                 pa.concat_arrays([pa.array(ids[earlier]), pa.nulls(len(unfinished), pa.int64())]),
+                 pa.array(np.arange(len(later) + len(unfinished)) >= len(later))], names=["a", "b", "more"])
+            # The group that may go on: its earliest row and the last ones.
+            if len(token):
+                start = first[-1]
+                kept = np.union1d([start], np.arange(max(start, len(token) - reach), len(token)))
+                before = [x[kept] for x in rows]
+
+    return (prefixes.repartition("token").sortWithinPartitions("token", "doc_id", "line_no")
+            .mapInArrow(run, PAIRS).distinct())
+
+
+def _equal_enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose words match."""
+    for batch in batches:
+        kept = []
+        for left, right in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+            left, right = memoryview(left).cast("I"), memoryview(right).cast("I")
+            kept.append(7 * len(set(left).intersection(right)) >= 3 * (len(left) + len(right)))
+        yield pa.RecordBatch.from_arrays(list(batch.columns[:2]), names=["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+
+def _matched(spark: SparkSession, pairs: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``set_id`` of the later set of each pair that matches by all its words."""
+    wanted = spark.sparkContext.broadcast(id_filter(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(wanted.value, batch.column(0).to_numpy())))
+
+    tokens = lines.select("set_id", "tokens").mapInArrow(run, "set_id BIGINT, tokens BINARY").dropDuplicates(["set_id"])
+    tokens = tokens.join(firsts, "set_id")
+    left, right = (tokens.toDF(side, f"{side}_tokens", f"{side}_place") for side in "ab")
+    later = F.when(F.col("a_place") > F.col("b_place"), F.col("a")).otherwise(F.col("b"))
+    return (pairs.select("a", "b").join(left, "a").join(right, "b")
+            .select(later.alias("a"), "b", "a_tokens", "b_tokens")
+            .mapInArrow(_equal_enough, "a BIGINT, b BIGINT").select(F.col("a").alias("set_id")).distinct())
+
+
+def repeated_lines(docs: DataFrame, store: Callable[[DataFrame], DataFrame], reach: int = REACH,
+                   enough: int = ENOUGH) -> DataFrame:
     """``doc_id`` and ``line_no`` of every line that matches an earlier one.
 
     ``docs`` has ``doc_id`` and ``text``; NULL and empty texts have one empty line. Rows that
     repeat an id are told apart by nothing, so their equal lines at one place stay or go
-    together. ``store`` writes a DataFrame to shared storage and reads it back."""
-    lines = store(token_sets(lines_of(docs.select("doc_id", "text"))))
-    place = F.struct("doc_id", "line_no")
-    prefix = F.slice("tokens", F.lit(1), F.floor(F.col("n") / 4).cast("int") + 1)
-    sets = (lines.select("set_id", place.alias("place"), "n", prefix.alias("prefix"))
-            .groupBy("set_id", "n").agg(F.min("place").alias("place"), F.first("prefix").alias("prefix")))
-    rare = sets.select("set_id", "place", "n", F.posexplode("prefix").alias("at", "token"))
-    group = Window.partitionBy("token")
-    met = store(rare.withColumn("hub", F.min(F.struct("place", "set_id", "n", "at")).over(group))
-                .withColumn("lines", F.count("*").over(group)).where("lines > 1").drop("lines"))
-    with_hub = met.where((F.col("set_id") != F.col("hub.set_id")) & _may_match(
-        F.col("n"), F.col("at") + 1, F.col("hub.n"), F.col("hub.at") + 1))
-    with_hub = store(with_hub.select("set_id", F.col("hub.set_id").alias("earlier")).distinct())
-    matched = store(_matching(with_hub, lines))
-
-    left = met.join(matched, "set_id", "left_anti").select("token", "set_id", "place", "n", "at")
-    earlier = met.select("token", F.col("set_id").alias("earlier"), F.col("place").alias("earlier_place"),
-                         F.col("n").alias("earlier_n"), F.col("at").alias("earlier_at"))
-    rest = (left.join(earlier, "token").where(F.col("earlier_place") < F.col("place"))
-            .where(_may_match(F.col("n"), F.col("at") + 1, F.col("earlier_n"), F.col("earlier_at") + 1))
-            .select("set_id", "earlier").distinct())
-    matched = matched.union(_matching(store(rest), lines)).withColumn("matched", F.lit(True))
-
-    first = (lines.groupBy("set_id").agg(F.min(place).alias("place"))
-             .join(matched, "set_id", "left"))
-    return (lines.select("doc_id", "line_no", "set_id").join(first, "set_id")
+    together. ``store`` writes a DataFrame to shared storage and reads it back. ``reach`` and
+    ``enough`` (candidates) limit what a line looks at first; they do not change the result."""
+    spark = docs.sparkSession
+    docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    lines = store(token_sets(spark, docs))
+    firsts = store(lines.groupBy("set_id").agg(F.min(F.struct("doc_id", "line_no")).alias("place")))
+    prefixes = lines.mapInArrow(_prefixes, PREFIXES)
+    met = store(_candidates(prefixes, reach, enough))
+    matched = store(_matched(spark, met.where("NOT more"), lines, firsts))
+
+    unfinished = store(met.where("more").select(F.col("a").alias("set_id")).distinct().join(matched, "set_id", "left_anti"))
+    if not unfinished.isEmpty():
+        other = prefixes.select("token", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "n", "at", "low", "high")))
+        both = F.col("n") + F.col("other_n")
+        bits = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in ("low", "high"))
+        fits = 7 * F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at")) >= 3 * both
+        rest = (prefixes.join(unfinished, "set_id").join(other, "token")
+                .where((F.col("set_id") != F.col("other_set_id")) & fits & (7 * bits <= both))
+                .select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b")).distinct())
+        matched = matched.union(_matched(spark, store(rest), lines, firsts)).distinct()
+
+    return (lines.select("doc_id", "line_no", "set_id").join(firsts, "set_id")
+            .join(matched.withColumn("matched", F.lit(True)), "set_id", "left")
             .where(F.col("matched") | (F.struct("doc_id", "line_no") != F.col("place"))).select("doc_id", "line_no").distinct())
 
 

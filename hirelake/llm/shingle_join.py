@@ -54,7 +54,8 @@ _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
+    """64-bit numbers with all their bits stirred, one to one."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
@@ -71,27 +72,32 @@ def _power_tables(size: int) -> list[np.ndarray]:
     return _powers
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the text's five-word shingles. Words are runs of
-    anything but ASCII white space, with A-Z lower-cased; a text of fewer words is one shingle."""
-    data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
+def hashed_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of UTF-8 bytes start, and their 64-bit hashes. Words are runs of anything
+    but ASCII white space, with A-Z lower-cased."""
     space = np.concatenate([[True], _SPACE[data], [True]])
     edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    up, down = _power_tables(len(data))
+    up, down = _power_tables(len(data) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * up[:len(data)])])
-    words = _mixed((sums[ends] - sums[starts]) * down[starts])
+    return starts, mixed((sums[ends] - sums[starts]) * down[starts])
+
+
+def shingles(text: str | None) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of the text's five-word shingles. A text of fewer words is
+    one shingle."""
+    _, words = hashed_words(np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8))
+    if not len(words):
+        return np.zeros(0, np.uint64)
     if len(words) < WORDS:
-        return _mixed((words * _ORDER[:len(words)]).sum(keepdims=True) + np.uint64(len(words)))
+        return mixed((words * _ORDER[:len(words)]).sum(keepdims=True) + np.uint64(len(words)))
     count = len(words) - WORDS + 1
-    return np.unique(_mixed(sum(words[i:i + count] * _ORDER[i] for i in range(WORDS))))
+    return np.unique(mixed(sum(words[i:i + count] * _ORDER[i] for i in range(WORDS))))
 
 
 def set_id(found: np.ndarray) -> int:
     """A 64-bit hash of a whole set."""
-    return int(_mixed(found + np.uint64(len(found))).sum(dtype=np.uint64).astype(np.int64))
+    return int(mixed(found + np.uint64(len(found))).sum(dtype=np.uint64).astype(np.int64))
 
 
 def blocks(found: np.ndarray, band: int) -> np.ndarray:
@@ -99,8 +105,8 @@ def blocks(found: np.ndarray, band: int) -> np.ndarray:
     bits = SMALL_SET_BITS if 1 << band < SMALL_SET else band + 1
     block = found >> np.uint64(64 - bits)
     first = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
-    parity = np.bitwise_xor.reduceat(_mixed(found), first)
-    return _mixed(parity + block[first] * np.uint64(_BASE) + np.uint64(band))
+    parity = np.bitwise_xor.reduceat(mixed(found), first)
+    return mixed(parity + block[first] * np.uint64(_BASE) + np.uint64(band))
 
 
 def bands(size: int) -> list[int]:
@@ -150,7 +156,7 @@ def _chunks(rows: Iterator[tuple], size: int = 500_000) -> Iterator[list[tuple]]
         yield some
 
 
-def _needed(numbers: DataFrame) -> np.ndarray:
+def id_filter(numbers: DataFrame) -> np.ndarray:
     """A filter of fixed size: the bits of all ``id`` numbers in a bitmap."""
     words = (numbers.select(F.expr(f"shiftright(id & {(1 << FILTER_BITS) - 1}L, 6)").alias("word"),
                             F.expr("shiftleft(1L, CAST(id & 63 AS INT))").alias("bit"))
@@ -160,7 +166,8 @@ def _needed(numbers: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _passes(bitmap: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+def passes(bitmap: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Whether numbers may be among those that the filter was made from."""
     cell = numbers & ((1 << FILTER_BITS) - 1)
     return (bitmap[cell >> 6] >> (cell & 63)) & 1 == 1
 
@@ -212,7 +219,7 @@ class Corpus:
             rows = ((number, least_shared(len(found)), joined_blocks(found, common).view(np.int64))
                     for number, found in _each_set(batches))
             if needed is not None:
-                rows = ((number, least, keys[_passes(needed, keys)]) for number, least, keys in rows)
+                rows = ((number, least, keys[passes(needed, keys)]) for number, least, keys in rows)
             for some in _chunks(rows):
                 sizes = [len(keys) for *_, keys in some]
                 yield pa.RecordBatch.from_arrays(
@@ -228,7 +235,7 @@ class Corpus:
         shared = self._spark.sparkContext.broadcast(needed)
 
         def run(batches):
-            rows = ((n, s) for n, s in _each_set(batches) if _passes(shared.value, np.array([n]))[0])
+            rows = ((n, s) for n, s in _each_set(batches) if passes(shared.value, np.array([n]))[0])
             for some in _chunks(rows):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([n for n, _ in some], pa.int64()), pa.array([s.tobytes() for _, s in some], pa.binary())],
@@ -281,10 +288,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, checkpoint: Callable[[
     met = (corpus.block_rows(common).select("id", "set_id").groupBy("id")
            .agg(F.min("set_id").alias("x"), F.max("set_id").alias("y")).where("x <> y").select("id"))
     met = checkpoint(met)
-    members = checkpoint(corpus.block_rows(common, _needed(met)).join(met, "id").distinct())
+    members = checkpoint(corpus.block_rows(common, id_filter(met)).join(met, "id").distinct())
     likely = members.groupBy("set_id", "least").agg(F.count("*").alias("n")).where("n >= least").select("set_id")
     members = checkpoint(members.select("id", "set_id").join(likely, "set_id"))
-    sets = checkpoint(corpus.sets(_needed(members.select(F.col("set_id").alias("id")).distinct())))
+    sets = checkpoint(corpus.sets(id_filter(members.select(F.col("set_id").alias("id")).distinct())))
 
     placed, compared, links = members.withColumn("component", F.col("set_id")), None, None
     for number in range(ROUNDS):

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
 
 from hirelake.llm import fingerprints, line_dedup, shingle_join, stages, top_k
+from tests.llm.conftest import words
 
 
 def _groups(rows: list) -> dict:
@@ -43,6 +45,19 @@ def test_repeated_lines(corpus, store):
     assert {r.text for r in cleaned.where("doc_id = 1").collect()} == {""}
 
 
+def test_lines_look_beyond_their_first_candidates(spark, store):
+    """Variants of one line, made up so that neighbours often differ too much to match."""
+    pick = random.Random(4)
+    line = words(1, 14)
+    rows = [(i, " ".join(pick.choice(("other", "words", w)) if pick.random() < 0.12 else w for w in line)) for i in range(60)]
+    sets = [frozenset(text.split()) for _, text in rows]
+    want = {(i, 0) for i, b in enumerate(sets) if any(4 * len(a & b) >= 3 * len(a | b) for a in sets[:i])}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert len(want) < 59
+    for limits in ({}, {"reach": 1, "enough": 1}):
+        assert {tuple(r) for r in line_dedup.repeated_lines(docs, store, **limits).collect()} == want
+
+
 def test_fingerprints_tell_edited_copies_from_other_texts(spark, corpus):
     docs = corpus.where("doc_id IS NOT NULL")
     found = {r.doc_id: r for r in fingerprints.compare_edited(spark, docs).collect()}
@@ -52,8 +67,8 @@ def test_fingerprints_tell_edited_copies_from_other_texts(spark, corpus):
 
 
 def test_nearest_vectors(spark):
-    random = np.random.default_rng(0)
-    vectors = {i: [float(x) for x in random.normal(size=8).round(1)] for i in range(300)}
+    normal = np.random.default_rng(0).normal
+    vectors = {i: [float(x) for x in normal(size=8).round(1)] for i in range(300)}
     vectors |= {i: vectors[7] for i in range(300, 340)}  # ties
     rows = [*vectors.items(), (900, None), (1000, [float("nan")] * 8), (None, [1.0] * 8)]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
