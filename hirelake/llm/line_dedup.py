@@ -8,10 +8,11 @@ lines' lengths rule out most of the pairs that meet there (positional and length
 does a sketch of 128 bits, each the parity of the words that fall on it: lines that match
 differ in few words and hence in few bits. The other pairs are verified on all words.
 
-A line needs one earlier match only. So among the lines that share a word, each first looks at
-the earliest one and at its nearest predecessors, until it has some candidates. Only lines that
-match none of those and had more to look at are then joined with all lines of their words.
-Thousands of variants of a line thus never form all pairs, and no task holds a whole group.
+A line needs one earlier match only. So among the lines that share a word, each looks at the
+earlier ones from the first on, until it finds one whose sketch is clearly close. Only lines
+that match none of those they found and had more to look at are then joined with all lines of
+their words. Thousands of variants of a line thus never form all pairs, and no task holds a
+whole group.
 
 Lines of fewer than five words are kept: they repeat by chance. Documents without an id keep
 all their lines.
@@ -23,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.byte_bpe import slices
@@ -32,13 +33,17 @@ from hirelake.llm.shingle_join import hashed_words, id_filter, mixed, passes
 LEAST_WORDS = 5
 # Cells in which word counts are kept; words that share one are ordered as equally rare.
 CELL_BITS = 19
-# Predecessors that a line looks at before it is left to the second join, and the candidates
-# after which it stops.
-REACH, ENOUGH = 1024, 8
+# Lines of a word that later ones look at before they are left to the second join.
+REACH = 4096
+# Rows that a task compares at a time.
+ROWS_AT_ONCE = 200_000
+# Larger sets and places are capped at this in the filters, which then let more pairs pass.
+MOST = 0xFFFF
 
-SETS = "doc_id BIGINT, line_no INT, set_id BIGINT, n INT, low BIGINT, high BIGINT, tokens BINARY"
-PREFIXES = "token INT, doc_id BIGINT, line_no INT, set_id BIGINT, n INT, at INT, low BIGINT, high BIGINT"
-PAIRS = "a BIGINT, b BIGINT, more BOOLEAN"
+# ``word`` holds a word's hash, the size of the line's set and the word's place in it.
+PREFIXES = "word BIGINT, low BIGINT, high BIGINT, doc_id BIGINT, line_no INT"
+PAIRS = "doc_id BIGINT, line_no INT, other_doc BIGINT, other_line INT, kind INT"
+CANDIDATE, MORE, COPY = range(3)
 
 
 def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -70,116 +75,148 @@ def _cell(tokens: np.ndarray) -> np.ndarray:
     return (tokens & np.uint64((1 << CELL_BITS) - 1)).astype(np.int64)
 
 
-def _sets(texts: list[str], keys: np.ndarray, common: np.ndarray) -> pa.RecordBatch:
-    """The sets of all lines that have enough words."""
-    tokens, line = _words(texts)
-    sizes = np.fromiter((text.count("\n") + 1 for text in texts), np.int64, len(texts))
-    first_line = np.cumsum(sizes) - sizes
-    long = np.bincount(line, minlength=sizes.sum())[line] >= LEAST_WORDS
-    tokens, line = tokens[long], line[long]
-    # Line, commonness and hash in one number, so one sort orders the words of all lines.
-    lines, place = np.unique(line, return_inverse=True)
-    order = np.sort((place.astype(np.uint64) << np.uint64(38)) | (common[_cell(tokens)].astype(np.uint64) << np.uint64(32)) | tokens)
-    order = order[np.concatenate([[True], order[1:] != order[:-1]])] if len(order) else order
-    place, tokens = (order >> np.uint64(38)).astype(np.int64), order & np.uint64(0xFFFFFFFF)
-    n = np.bincount(place, minlength=len(lines))
-    starts = np.cumsum(n) - n
-    stirred = mixed(tokens + np.uint64(1))
-    bit = np.uint64(1) << (stirred & np.uint64(63))
-    upper = (stirred & np.uint64(64)) != 0
-    none = np.zeros(0, np.uint64)
-    ids = np.add.reduceat(stirred, starts) if len(n) else none
-    low = np.bitwise_xor.reduceat(np.where(upper, 0, bit), starts) if len(n) else none
-    high = np.bitwise_xor.reduceat(np.where(upper, bit, 0), starts) if len(n) else none
-    doc = np.searchsorted(first_line, lines, "right") - 1
-    offsets = np.concatenate([[0], np.cumsum(4 * n)]).astype(np.int32)
-    binary = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(offsets), pa.py_buffer(tokens.astype("<u4"))])
-    columns = [pa.array(keys[doc]), pa.array((lines - first_line[doc]).astype(np.int32)), pa.array(mixed(ids).view(np.int64)),
-               pa.array(n.astype(np.int32)), pa.array(low.view(np.int64)), pa.array(high.view(np.int64)), binary]
-    return pa.RecordBatch.from_arrays(columns, names=["doc_id", "line_no", "set_id", "n", "low", "high", "tokens"]).filter(
-        pa.array(n >= LEAST_WORDS))
-
-
-def token_sets(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Every line's ``set_id``, which equal sets share, its ``n`` distinct words, its sketch
-    (``low``, ``high``) and ``tokens``, the words' 32-bit hashes, rarest first."""
-    common = spark.sparkContext.broadcast(word_commonness(docs))
+class Sets:
+    """The word sets of all lines of some texts that have enough words, laid end to end."""
+
+    def __init__(self, texts: list[str], keys: np.ndarray, common: np.ndarray):
+        tokens, line = _words(texts)
+        sizes = np.fromiter((text.count("\n") + 1 for text in texts), np.int64, len(texts))
+        first_line = np.cumsum(sizes) - sizes
+        long = np.bincount(line, minlength=sizes.sum())[line] >= LEAST_WORDS
+        tokens, line = tokens[long], line[long]
+        lines, place = np.unique(line, return_inverse=True)
+        # Line, commonness and hash in one number, so one sort orders the words of all lines.
+        order = np.sort((place.astype(np.uint64) << np.uint64(38)) | (common[_cell(tokens)].astype(np.uint64) << np.uint64(32)) | tokens)
+        order = order[np.diff(order, prepend=~order[:1]) != 0]
+        n = np.bincount((order >> np.uint64(38)).astype(np.int64), minlength=len(lines))
+        order, lines, n = order[np.repeat(n >= LEAST_WORDS, n)], lines[n >= LEAST_WORDS], n[n >= LEAST_WORDS]
+        self.tokens, self.n, self.starts = order & np.uint64(0xFFFFFFFF), n, np.cumsum(n) - n
+        doc = np.searchsorted(first_line, lines, "right") - 1
+        self.doc, self.line = keys[doc], (lines - first_line[doc]).astype(np.int32)
+
+    def prefixes(self) -> pa.RecordBatch:
+        """A row for each of a line's rarest words. Of equal sets only the earliest has them; the
+        others have one row without a size."""
+        if not len(self.n):
+            return pa.RecordBatch.from_arrays([pa.array([], t) for t in _PREFIX_TYPES], names=_PREFIX_NAMES)
+        stirred = mixed(self.tokens + np.uint64(1))
+        bit, upper = np.uint64(1) << (stirred & np.uint64(63)), (stirred & np.uint64(64)) != 0
+        low = np.bitwise_xor.reduceat(np.where(upper, 0, bit), self.starts)
+        high = np.bitwise_xor.reduceat(np.where(upper, bit, 0), self.starts)
+        ids = np.add.reduceat(stirred, self.starts)
+        order = np.lexsort((self.line, self.doc, ids))
+        same = np.concatenate([[False], ids[order[1:]] == ids[order[:-1]]])
+        kept, copies, their = order[~same], order[same], order[~same][np.cumsum(~same)[same] - 1]
+        # A row that repeats a document has its lines at the same places: they are no copies.
+        copies = copies[(self.doc[copies] != self.doc[their]) | (self.line[copies] != self.line[their])]
+        sizes = self.n[kept] // 4 + 1
+        row = np.repeat(kept, sizes)
+        at = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        n = self.n[row]
+        shape = (np.minimum(n, MOST) << 16) | np.where(n > MOST, 0, at)
+        word = (self.tokens[self.starts[row] + at] << np.uint64(32)) | shape.astype(np.uint64)
+        word = np.concatenate([word, self.tokens[self.starts[copies]] << np.uint64(32)])
+        row = np.concatenate([row, copies])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (word.view(np.int64), low.view(np.int64)[row], high.view(np.int64)[row], self.doc[row], self.line[row])],
+            names=_PREFIX_NAMES)
+
+    def wanted(self, bitmap: np.ndarray) -> pa.RecordBatch:
+        """The words of the lines that pass a filter of places."""
+        rows = np.flatnonzero(passes(bitmap, self.doc ^ (self.line.astype(np.int64) << 17)))
+        tokens = self.tokens.astype("<u4")
+        return pa.RecordBatch.from_arrays(
+            [pa.array(self.doc[rows]), pa.array(self.line[rows]),
+             pa.array([tokens[a:a + n].tobytes() for a, n in zip(self.starts[rows].tolist(), self.n[rows].tolist())], pa.binary())],
+            names=["doc_id", "line_no", "tokens"])
+
+
+_PREFIX_NAMES = ["word", "low", "high", "doc_id", "line_no"]
+_PREFIX_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32()]
+
+
+def _from_sets(docs: DataFrame, common, make: Callable[[Sets], pa.RecordBatch], schema: str) -> DataFrame:
+    """What ``make`` returns for the sets of all lines, some texts at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, done = batch.column(0).to_numpy(), 0
             for texts in slices(batch.column(1).to_pylist()):
-                yield _sets(texts, keys[done:done + len(texts)], common.value)
+                yield make(Sets(texts, keys[done:done + len(texts)], common.value))
                 done += len(texts)
 
-    return docs.mapInArrow(run, SETS)
+    return docs.mapInArrow(run, schema)
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each of a line's rarest words. Of equal sets in a batch the earliest counts."""
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of several batches at a time."""
+    some, size = [], 0
     for batch in batches:
-        doc, line, ids, n, low, high = (batch.column(i).to_numpy() for i in range(6))
-        order = np.lexsort((line, doc, ids))
-        kept = order[np.concatenate([[True], ids[order[1:]] != ids[order[:-1]]])] if len(order) else order
-        tokens = np.frombuffer(b"".join(batch.column(6).take(pa.array(kept)).to_pylist()), "<i4")
-        sizes = n[kept] // 4 + 1
-        row = np.repeat(kept, sizes)
-        at = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        first = np.repeat(np.cumsum(n[kept], dtype=np.int64) - n[kept], sizes)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (tokens[first + at], doc[row], line[row], ids[row], n[row], at.astype(np.int32), low[row], high[row])],
-            names=["token", "doc_id", "line_no", "set_id", "n", "at", "low", "high"])
-
-
-def _may_match(rows: list[np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Whether rows whose first common word this is can match: by length, place and sketch."""
-    _, ids, n, at, low, high = rows
-    both = n[i] + n[j]
-    fits = (7 * np.minimum(n[i] - at[i], n[j] - at[j]) >= 3 * both) & (ids[i] != ids[j])
+        some.append(batch)
+        size += batch.num_rows
+        if size >= ROWS_AT_ONCE:
+            yield [column.to_numpy() for column in pa.Table.from_batches(some).columns]
+            some, size = [], 0
+    if size:
+        yield [column.to_numpy() for column in pa.Table.from_batches(some).columns]
+
+
+def _compare(rows: list[np.ndarray], i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether lines whose first common word this is can match, by length, place and sketch, and
+    whether their sketches are clearly close."""
+    word, low, high, doc, line = rows
+    n, m = (word[i] >> 16) & MOST, (word[j] >> 16) & MOST
+    left = np.minimum(n - (word[i] & MOST), m - (word[j] & MOST))
     bits = np.bitwise_count(low[i] ^ low[j]).astype(np.int64) + np.bitwise_count(high[i] ^ high[j])
-    return fits & (7 * bits <= both)
+    fits = (doc[i] != doc[j]) | (line[i] != line[j])
+    fits &= (7 * left >= 3 * (n + m)) & ((7 * bits <= n + m) | (n == MOST) | (m == MOST))
+    return fits, fits & (7 * (bits + 2) <= n + m) | fits & (bits == 0)
 
 
-def _candidates(prefixes: DataFrame, reach: int, enough: int) -> DataFrame:
-    """Pairs of sets that may match. ``more`` marks a set (``b`` is NULL) that did not look at
-    all its predecessors."""
+def _candidates(prefixes: DataFrame, reach: int) -> DataFrame:
+    """Lines with an earlier line that may match (``CANDIDATE``), lines that did not look at all
+    earlier ones (``MORE``) and lines whose set occurs earlier (``COPY``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
-        for batch in batches:
-            rows = [batch.column(i).to_numpy() for i in (0, 3, 4, 5, 6, 7)]
-            rows[4:] = [x.view(np.uint64) for x in rows[4:]]
+        for rows in _runs(batches):
+            rows[1], rows[2] = rows[1].view(np.uint64), rows[2].view(np.uint64)
+            copies = (rows[0] & 0xFFFFFFFF) == 0
+            copy_doc, copy_line = rows[3][copies], rows[4][copies]
+            rows = [column[~copies] for column in rows]
             new = 0
             if before is not None:
                 new = len(before[0])
                 rows = [np.concatenate(both) for both in zip(before, rows)]
-            token, ids = rows[0], rows[1]
+            token = rows[0] >> 32
             first = np.searchsorted(token, token)
             active = np.arange(new, len(token))
-            active = active[first[active] < active]
-            hit = active[_may_match(rows, active, first[active])]
-            found = [(hit, first[hit])]
-            count = np.zeros(len(token), np.int8)
-            for distance in range(1, reach + 1):
-                active = active[(active - distance > first[active]) & (count[active] < enough)]
+            none = np.zeros(0, np.int64)
+            later, earlier, more = [none], [none], [none]
+            for step in range(reach):
+                active = active[first[active] + step < active]
                 if not len(active):
                     break
-                hit = active[_may_match(rows, active, active - distance)]
-                count[hit] += 1
-                found.append((hit, hit - distance))
-            later, earlier = (np.concatenate(side) for side in zip(*found))
-            unfinished = np.unique(ids[np.union1d(active, np.flatnonzero(count >= enough))])
+                fits, close = _compare(rows, active, first[active] + step)
+                later.append(active[fits])
+                earlier.append(first[active[fits]] + step)
+                more.append(active[close])
+                active = active[~close]
+            later, earlier, more = np.concatenate(later), np.concatenate(earlier), np.concatenate([*more, active])
+            doc, line = rows[3], rows[4]
+            sizes = [len(later), len(more), len(copy_doc)]
+            empty = sum(sizes[1:])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([ids[later], unfinished])),
-                 pa.concat_arrays([pa.array(ids[earlier]), pa.nulls(len(unfinished), pa.int64())]),
-                 pa.array(np.arange(len(later) + len(unfinished)) >= len(later))], names=["a", "b", "more"])
-            # The group that may go on: its earliest row and the last ones.
-            if len(token):
-                start = first[-1]
-                kept = np.union1d([start], np.arange(max(start, len(token) - reach), len(token)))
-                before = [x[kept] for x in rows]
-
-    return (prefixes.repartition("token").sortWithinPartitions("token", "doc_id", "line_no")
+                [pa.array(np.concatenate([doc[later], doc[more], copy_doc])),
+                 pa.array(np.concatenate([line[later], line[more], copy_line])),
+                 pa.concat_arrays([pa.array(doc[earlier]), pa.nulls(empty, pa.int64())]),
+                 pa.concat_arrays([pa.array(line[earlier]), pa.nulls(empty, pa.int32())]),
+                 pa.array(np.repeat(np.arange(3, dtype=np.int32), sizes))], names=["doc_id", "line_no", "other_doc", "other_line", "kind"])
+            if len(token):  # the last word may go on; its first lines are looked at again
+                before = [column[first[-1]:first[-1] + reach] for column in rows]
+
+    token = F.shiftright("word", 32)
+    return (prefixes.repartition(token).sortWithinPartitions(token, "doc_id", "line_no")
             .mapInArrow(run, PAIRS).distinct())
 
 
@@ -188,58 +225,69 @@ def _equal_enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         kept = []
         for left, right in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            left, right = memoryview(left).cast("I"), memoryview(right).cast("I")
-            kept.append(7 * len(set(left).intersection(right)) >= 3 * (len(left) + len(right)))
-        yield pa.RecordBatch.from_arrays(list(batch.columns[:2]), names=["a", "b"]).filter(pa.array(kept, pa.bool_()))
+            if left != right:
+                left, right = memoryview(left).cast("I"), memoryview(right).cast("I")
+                kept.append(7 * len(set(left).intersection(right)) >= 3 * (len(left) + len(right)))
+            else:
+                kept.append(True)
+        yield pa.RecordBatch.from_arrays(list(batch.columns[:2]), names=["doc_id", "line_no"]).filter(pa.array(kept, pa.bool_()))
 
 
-def _matched(spark: SparkSession, pairs: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
-    """``set_id`` of the later set of each pair that matches by all its words."""
-    wanted = spark.sparkContext.broadcast(id_filter(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
+def _matched(docs: DataFrame, common, pairs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``line_no`` of the lines that match their partner by all words."""
+    spark = docs.sparkSession
+    places = pairs.select("doc_id", "line_no").union(pairs.select("other_doc", "other_line"))
+    wanted = spark.sparkContext.broadcast(id_filter(places.select(
+        F.col("doc_id").bitwiseXOR(F.shiftleft(F.col("line_no").cast("long"), 17)).alias("id"))))
+    tokens = _from_sets(docs, common, lambda sets: sets.wanted(wanted.value), "doc_id BIGINT, line_no INT, tokens BINARY")
+    other = tokens.toDF("other_doc", "other_line", "other_tokens")
+    return (pairs.join(tokens, ["doc_id", "line_no"]).join(other, ["other_doc", "other_line"])
+            .select("doc_id", "line_no", "tokens", "other_tokens")
+            .mapInArrow(_equal_enough, "doc_id BIGINT, line_no INT").distinct())
+
+
+def _all_candidates(prefixes: DataFrame, unfinished: DataFrame) -> DataFrame:
+    """Every earlier line that may match one of ``unfinished``."""
+    fields = {"token": F.shiftright("word", 32), "n": F.shiftright("word", 16).bitwiseAND(MOST),
+              "at": F.col("word").bitwiseAND(MOST)}
+    rows = prefixes.withColumns(fields).where("n > 0").drop("word")
+    left = rows.join(unfinished, ["doc_id", "line_no"])
+    wanted = prefixes.sparkSession.sparkContext.broadcast(id_filter(left.select(F.col("token").alias("id"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(passes(wanted.value, batch.column(0).to_numpy())))
+            yield batch.filter(pa.array(passes(wanted.value, batch.column(0).to_numpy() >> 32)))
 
-    tokens = lines.select("set_id", "tokens").mapInArrow(run, "set_id BIGINT, tokens BINARY").dropDuplicates(["set_id"])
-    tokens = tokens.join(firsts, "set_id")
-    left, right = (tokens.toDF(side, f"{side}_tokens", f"{side}_place") for side in "ab")
-    later = F.when(F.col("a_place") > F.col("b_place"), F.col("a")).otherwise(F.col("b"))
-    return (pairs.select("a", "b").join(left, "a").join(right, "b")
-            .select(later.alias("a"), "b", "a_tokens", "b_tokens")
-            .mapInArrow(_equal_enough, "a BIGINT, b BIGINT").select(F.col("a").alias("set_id")).distinct())
+    right = prefixes.mapInArrow(run, PREFIXES).withColumns(fields).where("n > 0").select(
+        "token", F.col("doc_id").alias("other_doc"), F.col("line_no").alias("other_line"),
+        *(F.col(c).alias(f"other_{c}") for c in ("n", "at", "low", "high")))
+    both = F.col("n") + F.col("other_n")
+    bits = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in ("low", "high"))
+    near = (7 * bits <= both) | (F.greatest("n", "other_n") == MOST)
+    fits = 7 * F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at")) >= 3 * both
+    is_earlier = F.struct("other_doc", "other_line") < F.struct("doc_id", "line_no")
+    return left.join(right, "token").where(is_earlier & fits & near).select(
+        "doc_id", "line_no", "other_doc", "other_line").distinct()
 
 
-def repeated_lines(docs: DataFrame, store: Callable[[DataFrame], DataFrame], reach: int = REACH,
-                   enough: int = ENOUGH) -> DataFrame:
+def repeated_lines(docs: DataFrame, store: Callable[[DataFrame], DataFrame], reach: int = REACH) -> DataFrame:
     """``doc_id`` and ``line_no`` of every line that matches an earlier one.
 
-    ``docs`` has ``doc_id`` and ``text``; NULL and empty texts have one empty line. Rows that
-    repeat an id are told apart by nothing, so their equal lines at one place stay or go
-    together. ``store`` writes a DataFrame to shared storage and reads it back. ``reach`` and
-    ``enough`` (candidates) limit what a line looks at first; they do not change the result."""
-    spark = docs.sparkSession
+    ``docs`` has ``doc_id`` and ``text``; NULL and empty texts have one empty line. Lines of
+    rows that repeat an id are told apart by nothing, so those at one place stay or go
+    together. ``store`` writes a DataFrame to shared storage and reads it back. ``reach`` limits
+    what a line looks at first; it does not change the result."""
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    lines = store(token_sets(spark, docs))
-    firsts = store(lines.groupBy("set_id").agg(F.min(F.struct("doc_id", "line_no")).alias("place")))
-    prefixes = lines.mapInArrow(_prefixes, PREFIXES)
-    met = store(_candidates(prefixes, reach, enough))
-    matched = store(_matched(spark, met.where("NOT more"), lines, firsts))
-
-    unfinished = store(met.where("more").select(F.col("a").alias("set_id")).distinct().join(matched, "set_id", "left_anti"))
+    common = docs.sparkSession.sparkContext.broadcast(word_commonness(docs))
+    prefixes = _from_sets(docs, common, Sets.prefixes, PREFIXES)
+    found = store(_candidates(prefixes, reach))
+    matched = store(_matched(docs, common, found.where(F.col("kind") == CANDIDATE).drop("kind")).union(
+        found.where(F.col("kind") == COPY).select("doc_id", "line_no")))
+    unfinished = store(found.where(F.col("kind") == MORE).select("doc_id", "line_no").distinct()
+                       .join(matched, ["doc_id", "line_no"], "left_anti"))
     if not unfinished.isEmpty():
-        other = prefixes.select("token", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "n", "at", "low", "high")))
-        both = F.col("n") + F.col("other_n")
-        bits = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in ("low", "high"))
-        fits = 7 * F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at")) >= 3 * both
-        rest = (prefixes.join(unfinished, "set_id").join(other, "token")
-                .where((F.col("set_id") != F.col("other_set_id")) & fits & (7 * bits <= both))
-                .select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b")).distinct())
-        matched = matched.union(_matched(spark, store(rest), lines, firsts)).distinct()
-
-    return (lines.select("doc_id", "line_no", "set_id").join(firsts, "set_id")
-            .join(matched.withColumn("matched", F.lit(True)), "set_id", "left")
-            .where(F.col("matched") | (F.struct("doc_id", "line_no") != F.col("place"))).select("doc_id", "line_no").distinct())
+        matched = matched.union(_matched(docs, common, store(_all_candidates(prefixes, unfinished))))
+    return matched.distinct()
 
 
 def removed_by_document(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -52,9 +52,9 @@ def test_lines_look_beyond_their_first_candidates(spark, store):
     rows = [(i, " ".join(pick.choice(("other", "words", w)) if pick.random() < 0.12 else w for w in line)) for i in range(60)]
     sets = [frozenset(text.split()) for _, text in rows]
     want = {(i, 0) for i, b in enumerate(sets) if any(4 * len(a & b) >= 3 * len(a | b) for a in sets[:i])}
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string")  # a repeated row is no earlier line
     assert len(want) < 59
-    for limits in ({}, {"reach": 1, "enough": 1}):
+    for limits in ({}, {"reach": 1}):
         assert {tuple(r) for r in line_dedup.repeated_lines(docs, store, **limits).collect()} == want
 
 
