@@ -158,13 +158,13 @@ class Encoder:
             return self._whole(text)
 
 
-def slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    """Texts in runs of about ``SLICE_CHARS`` characters; NULL becomes empty."""
+def slices(texts: Iterable[str | None], chars: int = SLICE_CHARS) -> Iterator[list[str]]:
+    """Texts in runs of about so many characters; NULL becomes empty."""
     some, size = [], 0
     for text in texts:
         some.append(text or "")
         size += len(some[-1])
-        if size >= SLICE_CHARS:
+        if size >= chars:
             yield some
             some, size = [], 0
     if some:

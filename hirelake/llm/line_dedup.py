@@ -37,6 +37,11 @@ CELL_BITS = 19
 REACH = 4096
 # Rows that a task compares at a time.
 ROWS_AT_ONCE = 200_000
+# Characters whose words a task hashes at a time.
+CHARS_AT_ONCE = 1_000_000
+# Words in which lines differ at most, in all likelihood, by the number of bits in which their
+# sketches differ: words that fall on one bit cancel out.
+LIKELY_DIFFERENCE = np.append(-80 * np.log1p(-np.arange(64) / 64) + (np.arange(64) > 0), np.full(65, np.inf))
 # Larger sets and places are capped at this in the filters, which then let more pairs pass.
 MOST = 0xFFFF
 
@@ -59,7 +64,7 @@ def word_commonness(docs: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << CELL_BITS, np.int64)
         for batch in batches:
-            for texts in slices(batch.column(0).to_pylist()):
+            for texts in slices(batch.column(0).to_pylist(), CHARS_AT_ONCE):
                 counts += np.bincount(_cell(_words(texts)[0]), minlength=len(counts))
         cells = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(counts[cells])], names=["cell", "n"])
@@ -94,9 +99,9 @@ class Sets:
         doc = np.searchsorted(first_line, lines, "right") - 1
         self.doc, self.line = keys[doc], (lines - first_line[doc]).astype(np.int32)
 
-    def prefixes(self) -> pa.RecordBatch:
-        """A row for each of a line's rarest words. Of equal sets only the earliest has them; the
-        others have one row without a size."""
+    def prefixes(self, equal_once: bool = True) -> pa.RecordBatch:
+        """A row for each of a line's rarest words. With ``equal_once``, of equal sets only the
+        earliest has them; the others have one row without a size."""
         if not len(self.n):
             return pa.RecordBatch.from_arrays([pa.array([], t) for t in _PREFIX_TYPES], names=_PREFIX_NAMES)
         stirred = mixed(self.tokens + np.uint64(1))
@@ -105,7 +110,7 @@ class Sets:
         high = np.bitwise_xor.reduceat(np.where(upper, bit, 0), self.starts)
         ids = np.add.reduceat(stirred, self.starts)
         order = np.lexsort((self.line, self.doc, ids))
-        same = np.concatenate([[False], ids[order[1:]] == ids[order[:-1]]])
+        same = np.concatenate([[False], equal_once & (ids[order[1:]] == ids[order[:-1]])])
         kept, copies, their = order[~same], order[same], order[~same][np.cumsum(~same)[same] - 1]
         # A row that repeats a document has its lines at the same places: they are no copies.
         copies = copies[(self.doc[copies] != self.doc[their]) | (self.line[copies] != self.line[their])]
@@ -141,7 +146,7 @@ def _from_sets(docs: DataFrame, common, make: Callable[[Sets], pa.RecordBatch],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, done = batch.column(0).to_numpy(), 0
-            for texts in slices(batch.column(1).to_pylist()):
+            for texts in slices(batch.column(1).to_pylist(), CHARS_AT_ONCE):
                 yield make(Sets(texts, keys[done:done + len(texts)], common.value))
                 done += len(texts)
 
@@ -165,12 +170,17 @@ def _compare(rows: list[np.ndarray], i: np.ndarray, j: np.ndarray) -> tuple[np.n
     """Whether lines whose first common word this is can match, by length, place and sketch, and
     whether their sketches are clearly close."""
     word, low, high, doc, line = rows
-    n, m = (word[i] >> 16) & MOST, (word[j] >> 16) & MOST
-    left = np.minimum(n - (word[i] & MOST), m - (word[j] & MOST))
+    mine, other = word[i], word[j]
+    both = ((mine >> 16) & MOST) + ((other >> 16) & MOST)
+    left = np.minimum(((mine >> 16) & MOST) - (mine & MOST), ((other >> 16) & MOST) - (other & MOST))
+    some = np.flatnonzero(7 * left >= 3 * both)
+    i, j, both = i[some], j[some], both[some]
     bits = np.bitwise_count(low[i] ^ low[j]).astype(np.int64) + np.bitwise_count(high[i] ^ high[j])
-    fits = (doc[i] != doc[j]) | (line[i] != line[j])
-    fits &= (7 * left >= 3 * (n + m)) & ((7 * bits <= n + m) | (n == MOST) | (m == MOST))
-    return fits, fits & (7 * (bits + 2) <= n + m) | fits & (bits == 0)
+    apart = (doc[i] != doc[j]) | (line[i] != line[j])
+    fits, close = np.zeros(len(mine), bool), np.zeros(len(mine), bool)
+    fits[some] = apart & ((7 * bits <= both) | (both >= MOST))
+    close[some] = apart & (7 * LIKELY_DIFFERENCE[bits] <= both)
+    return fits, close
 
 
 def _candidates(prefixes: DataFrame, reach: int) -> DataFrame:
@@ -233,25 +243,26 @@ def _equal_enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays(list(batch.columns[:2]), names=["doc_id", "line_no"]).filter(pa.array(kept, pa.bool_()))
 
 
-def _matched(docs: DataFrame, common, pairs: DataFrame) -> DataFrame:
+def _matched(docs: DataFrame, common, pairs: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``doc_id`` and ``line_no`` of the lines that match their partner by all words."""
     spark = docs.sparkSession
     places = pairs.select("doc_id", "line_no").union(pairs.select("other_doc", "other_line"))
     wanted = spark.sparkContext.broadcast(id_filter(places.select(
         F.col("doc_id").bitwiseXOR(F.shiftleft(F.col("line_no").cast("long"), 17)).alias("id"))))
-    tokens = _from_sets(docs, common, lambda sets: sets.wanted(wanted.value), "doc_id BIGINT, line_no INT, tokens BINARY")
+    tokens = store(_from_sets(docs, common, lambda sets: sets.wanted(wanted.value), "doc_id BIGINT, line_no INT, tokens BINARY"))
     other = tokens.toDF("other_doc", "other_line", "other_tokens")
     return (pairs.join(tokens, ["doc_id", "line_no"]).join(other, ["other_doc", "other_line"])
             .select("doc_id", "line_no", "tokens", "other_tokens")
             .mapInArrow(_equal_enough, "doc_id BIGINT, line_no INT").distinct())
 
 
-def _all_candidates(prefixes: DataFrame, unfinished: DataFrame) -> DataFrame:
+def _all_candidates(docs: DataFrame, common, prefixes: DataFrame, unfinished: DataFrame) -> DataFrame:
     """Every earlier line that may match one of ``unfinished``."""
+    theirs = _from_sets(docs.join(unfinished.select("doc_id").distinct(), "doc_id", "left_semi"), common,
+                        lambda sets: sets.prefixes(equal_once=False), PREFIXES)
     fields = {"token": F.shiftright("word", 32), "n": F.shiftright("word", 16).bitwiseAND(MOST),
               "at": F.col("word").bitwiseAND(MOST)}
-    rows = prefixes.withColumns(fields).where("n > 0").drop("word")
-    left = rows.join(unfinished, ["doc_id", "line_no"])
+    left = theirs.withColumns(fields).drop("word").join(unfinished, ["doc_id", "line_no"])
     wanted = prefixes.sparkSession.sparkContext.broadcast(id_filter(left.select(F.col("token").alias("id"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,7 +274,7 @@ def _all_candidates(prefixes: DataFrame, unfinished: DataFrame) -> DataFrame:
         *(F.col(c).alias(f"other_{c}") for c in ("n", "at", "low", "high")))
     both = F.col("n") + F.col("other_n")
     bits = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in ("low", "high"))
-    near = (7 * bits <= both) | (F.greatest("n", "other_n") == MOST)
+    near = (7 * bits <= both) | (both >= MOST)
     fits = 7 * F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at")) >= 3 * both
     is_earlier = F.struct("other_doc", "other_line") < F.struct("doc_id", "line_no")
     return left.join(right, "token").where(is_earlier & fits & near).select(
@@ -281,12 +292,12 @@ def repeated_lines(docs: DataFrame, store: Callable[[DataFrame], DataFrame], rea
     common = docs.sparkSession.sparkContext.broadcast(word_commonness(docs))
     prefixes = _from_sets(docs, common, Sets.prefixes, PREFIXES)
     found = store(_candidates(prefixes, reach))
-    matched = store(_matched(docs, common, found.where(F.col("kind") == CANDIDATE).drop("kind")).union(
+    matched = store(_matched(docs, common, found.where(F.col("kind") == CANDIDATE).drop("kind"), store).union(
         found.where(F.col("kind") == COPY).select("doc_id", "line_no")))
     unfinished = store(found.where(F.col("kind") == MORE).select("doc_id", "line_no").distinct()
                        .join(matched, ["doc_id", "line_no"], "left_anti"))
     if not unfinished.isEmpty():
-        matched = matched.union(_matched(docs, common, store(_all_candidates(prefixes, unfinished))))
+        matched = matched.union(_matched(docs, common, store(_all_candidates(docs, common, prefixes, unfinished)), store))
     return matched.distinct()
 
 
