@@ -12,10 +12,12 @@ The number of blocks goes by size band; a document near the upper end of its ban
 the next one.
 
 The order puts blocks that very many documents share last, so a common passage brings no
-documents together. Equal sets are handled once. Within a group of documents that share a
-block, all are compared with one of them, in a few rounds with another one each; only pairs
-that are then still unconnected are compared with each other. All candidates are verified on
-the whole sets.
+documents together. Equal sets are handled once, and so are blocks that the same sets share.
+Within a group of documents that share a block, all are compared with one of them, in a few
+rounds with another one each; only pairs that are then still unconnected are compared with
+each other. Candidates are first compared by sketches of one parity bit a block, as these are
+small: more differing bits than similar sets can have differing shingles rule a pair out. The
+others are verified on the whole sets.
 """
 
 from __future__ import annotations
@@ -115,6 +117,22 @@ def bands(size: int) -> list[int]:
     return [band, band + 1] if size * 4 // 3 >= 2 << band else [band]
 
 
+def sketch(found: np.ndarray) -> bytes:
+    """The parity of the shingles in each block, with two to four blocks a shingle."""
+    bits = max(3, len(found).bit_length() + 1)
+    block = (found >> np.uint64(64 - bits)).astype(np.int64)
+    return np.packbits((np.bincount(block, minlength=1 << bits) & 1).astype(np.uint8)).tobytes()
+
+
+def differing_bits(left: bytes, right: bytes) -> int:
+    """In how many blocks two sketches differ, at most the sets' symmetric difference. The finer
+    sketch is made as coarse as the other: a wider block's parity is that of its parts."""
+    left, right = (np.unpackbits(np.frombuffer(side, np.uint8)) for side in (left, right))
+    size = min(len(left), len(right))
+    left, right = (np.bitwise_xor.reduce(side.reshape(size, -1), axis=1) for side in (left, right))
+    return int((left != right).sum())
+
+
 def least_shared(size: int) -> int:
     """How many of its joined blocks a set shares with every similar set."""
     return 1 + size // SHINGLES_PER_EXTRA_BLOCK
@@ -231,17 +249,21 @@ class Corpus:
         return self._docs.select("text").mapInArrow(run, "id BIGINT, set_id BIGINT, least INT")
 
     def sets(self, needed: np.ndarray) -> DataFrame:
-        """``set_id`` and ``shingles`` (64-bit numbers) of the sets that pass ``needed``."""
+        """``set_id``, ``size``, ``sketch`` and ``shingles`` (64-bit numbers) of the sets that pass
+        ``needed``."""
         shared = self._spark.sparkContext.broadcast(needed)
 
         def run(batches):
             rows = ((n, s) for n, s in _each_set(batches) if passes(shared.value, np.array([n]))[0])
             for some in _chunks(rows):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([n for n, _ in some], pa.int64()), pa.array([s.tobytes() for _, s in some], pa.binary())],
-                    names=["set_id", "shingles"])
+                    [pa.array([n for n, _ in some], pa.int64()), pa.array([len(s) for _, s in some], pa.int64()),
+                     pa.array([sketch(s) for _, s in some], pa.binary()),
+                     pa.array([s.tobytes() for _, s in some], pa.binary())],
+                    names=["set_id", "size", "sketch", "shingles"])
 
-        return self._docs.select("text").mapInArrow(run, "set_id BIGINT, shingles BINARY").dropDuplicates(["set_id"])
+        return self._docs.select("text").mapInArrow(
+            run, "set_id BIGINT, size BIGINT, sketch BINARY, shingles BINARY").dropDuplicates(["set_id"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,16 +280,46 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(list(batch.columns[:2]), names=["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_similar, "a BIGINT, b BIGINT")
+def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose sketches differ in no more bits than similar sets differ in shingles."""
+    for batch in batches:
+        kept = [differing_bits(left, right) <= most for left, right, most in
+                zip(*(column.to_pylist() for column in batch.columns[2:]))]
+        yield pa.RecordBatch.from_arrays(list(batch.columns[:2]), names=["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, checkpoint: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The pairs of similar sets. Only sets in pairs with close sketches are shuffled whole."""
+    small = sets.select("set_id", "size", "sketch")
+    left, right = small.toDF("a", "left_size", "left"), small.toDF("b", "right_size", "right")
+    close = checkpoint(
+        pairs.join(left, "a").join(right, "b")
+        .where("4 * least(left_size, right_size) >= 3 * greatest(left_size, right_size)")
+        .select("a", "b", "left", "right", F.expr("(left_size + right_size) DIV 7").alias("most"))
+        .mapInArrow(_close, "a BIGINT, b BIGINT"))
+    shared = pairs.sparkSession.sparkContext.broadcast(id_filter(close.selectExpr("explode(array(a, b)) AS id")))
+
+    def needed(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(passes(shared.value, batch.column(0).to_numpy())))
+
+    whole = sets.select("set_id", "shingles").mapInArrow(needed, "set_id BIGINT, shingles BINARY")
+    return (close.join(whole.toDF("a", "left"), "a").join(whole.toDF("b", "right"), "b")
+            .select("a", "b", "left", "right").mapInArrow(_similar, "a BIGINT, b BIGINT"))
+
+
+def _distinct_blocks(members: DataFrame) -> DataFrame:
+    """``members`` with one block for all that the same sets share, and their number as
+    ``weight``. Blocks of a single set go."""
+    same = (members.groupBy("id").agg(F.bit_xor(F.xxhash64("set_id")).alias("sets"), F.count("*").alias("n"))
+            .where("n > 1").groupBy("sets", "n").agg(F.min("id").alias("id"), F.count("*").alias("weight")))
+    return members.join(same.select("id", "weight"), "id").select("id", "set_id", "weight")
 
 
 def _placed(members: DataFrame, found: DataFrame) -> DataFrame:
     """``members`` with the component of each set."""
     return (members.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
-            .select("id", "set_id", F.coalesce("component", "set_id").alias("component")))
+            .select("id", "set_id", "weight", F.coalesce("component", "set_id").alias("component")))
 
 
 def _open_blocks(placed: DataFrame, *more) -> DataFrame:
@@ -290,16 +342,16 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, checkpoint: Callable[[
     met = checkpoint(met)
     members = checkpoint(corpus.block_rows(common, id_filter(met)).join(met, "id").distinct())
     likely = members.groupBy("set_id", "least").agg(F.count("*").alias("n")).where("n >= least").select("set_id")
-    members = checkpoint(members.select("id", "set_id").join(likely, "set_id"))
+    members = checkpoint(_distinct_blocks(members.select("id", "set_id").join(likely, "set_id")))
     sets = checkpoint(corpus.sets(id_filter(members.select(F.col("set_id").alias("id")).distinct())))
 
     placed, compared, links = members.withColumn("component", F.col("set_id")), None, None
     for number in range(ROUNDS):
         hubs = _open_blocks(placed, F.min_by(F.struct("set_id", "component"), F.xxhash64("set_id", F.lit(number))).alias("hub"))
-        pairs = (placed.join(hubs, "id").where("component <> hub.component").groupBy("set_id", "hub.set_id").count()
+        pairs = (placed.join(hubs, "id").where("component <> hub.component").groupBy("set_id", "hub.set_id").agg(F.sum("weight"))
                  .toDF("b", "a", "n").groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b"))
         pairs = checkpoint(pairs)
-        verified = checkpoint(_verified(pairs, sets))
+        verified = checkpoint(_verified(pairs, sets, checkpoint))
         compared, links = (pairs, verified) if links is None else (compared.union(pairs), links.union(verified))
         placed = checkpoint(_placed(members, components(links, checkpoint)))
 
@@ -309,7 +361,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, checkpoint: Callable[[
     done = compared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = (placed.withColumnRenamed("set_id", "a").join(others, "id").where("component <> other AND a < b")
             .select("a", "b").distinct().join(done, ["a", "b"], "left_anti"))
-    found = components(links.union(_verified(rest, sets)), checkpoint)
+    found = components(links.union(_verified(rest, sets, checkpoint)), checkpoint)
 
     classes = documents.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("class"))
