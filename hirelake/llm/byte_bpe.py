@@ -38,7 +38,7 @@ SPLIT_PATTERN = (
 SIGNS = ".,;:!?()[]{}\"*#%&$|"
 
 # Characters of text that are split into words at a time; bounds a task's memory.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 
 def byte_characters() -> list[str]:

@@ -30,8 +30,8 @@ BROKEN_PENALTY = 16.0
 BROKEN_STEP = 128
 # Sequences shorter than two to this power are padded all the same.
 LEAST_POWER = 7
-# Ids of a run: a few thousand sequences.
-RUN_IDS = 2_000_000
+# Ids of a run: some hundred sequences.
+RUN_IDS = 500_000
 # Sequence numbers of a task start at its partition's number times this.
 TASK_SEQUENCES = 1 << 40
 
