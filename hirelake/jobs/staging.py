@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.jobs.sync import SYNC_STAGED_DEPARTMENTS_SQL, SYNC_STAGED_JOBS_SQL, synced_warehouse
+from hirelake.jobs.sync import (SYNC_STAGED_DEPARTMENTS_SQL, SYNC_STAGED_JOBS_SQL, sync_staged_departments,
+                                sync_staged_jobs)
 from hirelake.model import DEPARTMENTS, HIRES, JOBS
 from hirelake.operators.quality import key_violations, valid_rows
 from hirelake.plans import staging, sync
@@ -208,10 +209,9 @@ def dimension_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Department and job ids that are NULL or held by more than one row, in the stored
     dimensions and after the staged loads are applied."""
     t = SourceTables(spark, source_dir)
-    synced = synced_warehouse(spark, source_dir, "key-check")
     result = None
     for stage, departments, jobs in (("stored", t.departments, t.jobs),
-                                     ("synced", synced.read("departments"), synced.read("jobs"))):
+                                     ("synced", sync_staged_departments(spark, source_dir), sync_staged_jobs(spark, source_dir))):
         for table, df in (("departments", departments), ("jobs", jobs)):
             found = key_violations(df, "id").select(
                 F.lit(stage).alias("stage"), F.lit(table).alias("table_name"), "id", F.col("rows").cast("bigint"))

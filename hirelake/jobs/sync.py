@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.model import DEPARTMENTS, JOBS
 from hirelake.plans import sync
 from hirelake.plans.sync import StagedLoads
 from hirelake.session import new_run_folder, run_time
@@ -44,15 +45,24 @@ def sync_staged_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sync_staged_departments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return synced_warehouse(spark, source_dir).read("departments")
+    """The departments after all staged loads; jobs and hires are left alone."""
+    warehouse = source_warehouse(spark, source_dir, "sync-departments")
+    sync.sync_dimension(warehouse, DEPARTMENTS, SourceTables(spark, source_dir).staged_departments)
+    return warehouse.read("departments")
 
 
 def sync_staged_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return synced_warehouse(spark, source_dir).read("jobs")
+    """The jobs after all staged loads; departments and hires are left alone."""
+    warehouse = source_warehouse(spark, source_dir, "sync-jobs")
+    sync.sync_dimension(warehouse, JOBS, SourceTables(spark, source_dir).staged_jobs)
+    return warehouse.read("jobs")
 
 
 def sync_error_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    return synced_warehouse(spark, source_dir).errors()
+    """The error log of all staged loads; no final table is read or written."""
+    warehouse = Warehouse(spark, new_run_folder(spark, "error-log"))
+    warehouse.append_errors(sync.load_errors(staged_loads(SourceTables(spark, source_dir)), run_time()))
+    return warehouse.errors()
 
 
 def batch_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:

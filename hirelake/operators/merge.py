@@ -30,8 +30,9 @@ def collapse_per_key(rows: DataFrame, spec: TableSpec, order_first: tuple[str, .
 
 
 def insert_new(target: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """Changed rows whose key the target does not hold yet."""
-    return changes.join(target.select(spec.key), spec.key, "left_anti")
+    """Changed rows whose key the target does not hold yet. Spark can't split a hot key on the
+    right side of an anti join, so each stored key occurs there once."""
+    return changes.join(target.select(spec.key).distinct(), spec.key, "left_anti")
 
 
 def update_matched(target: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:

@@ -137,11 +137,30 @@ def plan_sync(departments: DataFrame, jobs: DataFrame, hires: DataFrame, loads:
                                 (HIRES, hires, loads.hires)):
         latest = collapse_per_key(valid_rows(staged, spec), spec, ("batch_id",))
         new_tables[spec.name] = upsert(table, latest, spec)
-    errors = None
-    for spec, df in ((JOBS, loads.jobs), (DEPARTMENTS, loads.departments), (HIRES, loads.hires)):
-        logged = error_records(rejected_rows(df, spec), spec, ingested_at)
-        errors = logged if errors is None else errors.unionByName(logged)
-    return SyncPlan(new_tables["departments"], new_tables["jobs"], new_tables["hired_employees"], errors)
+    return SyncPlan(new_tables["departments"], new_tables["jobs"], new_tables["hired_employees"],
+                    load_errors(loads, ingested_at))
+
+
+def load_errors(loads: StagedLoads, ingested_at: _dt.datetime) -> DataFrame:
+    """Error-log rows for the staged rows that miss a required field."""
+    logged = [error_records(rejected_rows(df, spec), spec, ingested_at) for spec, df in
+              ((JOBS, loads.jobs), (DEPARTMENTS, loads.departments), (HIRES, loads.hires))]
+    return logged[0].unionByName(logged[1]).unionByName(logged[2])
+
+
+def sync_dimension(warehouse: Warehouse, spec: TableSpec, staged: DataFrame) -> None:
+    """Apply the staged rows of one dimension, all loads in order, and publish that table alone.
+
+    Raises ``LoadRejected`` and changes nothing if a new id has two different rows in a load."""
+    current, valid = warehouse.read(spec.name), valid_rows(staged, spec)
+    conflict = new_key_conflicts(current, valid, spec).orderBy("batch_id", spec.key).first()
+    if conflict:
+        raise LoadRejected(f"load {conflict.batch_id}: {spec.error_name}: new id {conflict[spec.key]} "
+                           f"has {conflict.variants} different rows")
+    last = staged.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        changed = upsert(current, collapse_per_key(valid, spec, ("batch_id",)), spec)
+        warehouse.commit({spec.name: warehouse.write_version(spec.name, changed)}, last)
 
 
 def publish_versions(warehouse: Warehouse, errors: DataFrame, paths: dict[str, str], last_batch: int,
@@ -161,15 +180,17 @@ def publish_versions(warehouse: Warehouse, errors: DataFrame, paths: dict[str, s
         on_publish("hires")
 
 
-def publish(warehouse: Warehouse, plan: SyncPlan, last_batch: int, on_publish=None,
-            run_id: str | None = None) -> None:
-    """Write every new table version (independent writes run concurrently), then publish."""
+def write_versions(warehouse: Warehouse, plan: SyncPlan, loads: StagedLoads) -> dict[str, str]:
+    """The path of every table's new version; independent writes run concurrently. A table for
+    which nothing is staged keeps its version."""
+    def write(name: str, table: DataFrame, staged: DataFrame) -> str:
+        return warehouse.current_path(name) if staged.isEmpty() else warehouse.write_version(name, table)
+
     with ThreadPoolExecutor(max_workers=3) as pool:
-        versions = {name: pool.submit(warehouse.write_version, name, df)
-                    for name, df in (("jobs", plan.jobs), ("departments", plan.departments),
-                                     ("hired_employees", plan.hires))}
-        paths = {name: future.result() for name, future in versions.items()}
-    publish_versions(warehouse, plan.errors, paths, last_batch, on_publish, run_id)
+        versions = {name: pool.submit(write, name, table, staged) for name, table, staged in (
+            ("jobs", plan.jobs, loads.jobs), ("departments", plan.departments, loads.departments),
+            ("hired_employees", plan.hires, loads.hires))}
+        return {name: future.result() for name, future in versions.items()}
 
 
 def sync_loads(warehouse: Warehouse, loads: StagedLoads, ingested_at: _dt.datetime,
@@ -195,13 +216,10 @@ def sync_loads(warehouse: Warehouse, loads: StagedLoads, ingested_at: _dt.dateti
         # Common case: check the key rules while the new table versions are written.
         # Versions stay unpublished until the check has passed.
         plan = plan_sync(departments, jobs, hires, loads, ingested_at)
-        with ThreadPoolExecutor(max_workers=4) as pool:
+        with ThreadPoolExecutor(max_workers=1) as pool:
             check = pool.submit(first_failing_load, departments, jobs, loads)
-            versions = {name: pool.submit(warehouse.write_version, name, df)
-                        for name, df in (("jobs", plan.jobs), ("departments", plan.departments),
-                                         ("hired_employees", plan.hires))}
+            paths = write_versions(warehouse, plan, loads)
             failing = check.result()
-            paths = {name: future.result() for name, future in versions.items()}
         if failing is None:
             publish_versions(warehouse, plan.errors, paths, batch_ids[-1], on_publish, run_id)
             return batch_ids[-1]
@@ -213,7 +231,7 @@ def sync_loads(warehouse: Warehouse, loads: StagedLoads, ingested_at: _dt.dateti
     if applied:
         good = loads.only(F.col("batch_id") < failing[0])
         plan = plan_sync(departments, jobs, hires, good, ingested_at)
-        publish(warehouse, plan, applied[-1], on_publish, run_id)
+        publish_versions(warehouse, plan.errors, write_versions(warehouse, plan, good), applied[-1], on_publish, run_id)
     raise LoadRejected(f"load {failing[0]}: {failing[1]}")
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.model import DEPARTMENTS, HIRES, JOBS
-from hirelake.plans.sync import LoadRejected, StagedLoads, sync_loads, sync_loads_in_order
+from hirelake.plans.sync import LoadRejected, StagedLoads, sync_dimension, sync_loads, sync_loads_in_order
 from hirelake.sources.tables import SCHEMAS, SourceTables, table_path
 from hirelake.warehouse import Warehouse, seeded_warehouse
 
@@ -156,3 +156,21 @@ def test_a_failed_write_publishes_nothing(spark, data_root):
     with pytest.raises(Exception):
         sync_loads(warehouse, broken, RUN)
     assert Warehouse(spark, warehouse.root).current_path("hired_employees") == before
+
+
+def test_tables_without_staged_rows_keep_their_version(spark, data_root):
+    warehouse = fresh(spark, os.path.join(data_root, "sf0.001"))
+    hires, jobs = warehouse.current_path("hired_employees"), warehouse.current_path("jobs")
+    sync_loads(warehouse, staged(spark, departments=[(1, 990, "Glass")]), RUN)
+    assert warehouse.read("departments").where("id = 990").count() == 1
+    assert (warehouse.current_path("hired_employees"), warehouse.current_path("jobs")) == (hires, jobs)
+    assert warehouse.published_batch() == 1
+
+
+def test_single_dimension_refuses_a_new_id_with_two_names(spark, data_root):
+    warehouse = fresh(spark, os.path.join(data_root, "sf0.001"))
+    before = warehouse.current_path("departments")
+    rows_of_load = staged(spark, departments=[(1, 990, "Glass"), (1, 990, "Paper")]).departments
+    with pytest.raises(LoadRejected, match="990"):
+        sync_dimension(warehouse, DEPARTMENTS, rows_of_load)
+    assert warehouse.current_path("departments") == before
