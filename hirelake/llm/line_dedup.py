@@ -14,8 +14,7 @@ that match none of those they found and had more to look at are then joined with
 their words. Thousands of variants of a line thus never form all pairs, and no task holds a
 whole group.
 
-Lines of fewer than five words are kept: they repeat by chance. Documents without an id keep
-all their lines.
+Lines without words are kept, and documents without an id keep all their lines.
 """
 
 from __future__ import annotations
@@ -30,7 +29,6 @@ from pyspark.sql import functions as F
 from hirelake.llm.byte_bpe import slices
 from hirelake.llm.shingle_join import hashed_words, id_filter, mixed, passes
 
-LEAST_WORDS = 5
 # Cells in which word counts are kept; words that share one are ordered as equally rare.
 CELL_BITS = 19
 # Lines of a word that later ones look at before they are left to the second join.
@@ -52,10 +50,10 @@ CANDIDATE, MORE, COPY = range(3)
 
 
 def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The 32-bit hash of every lower-case word and the number of its line, over all texts."""
+    """The 64-bit hash of every lower-case word and the number of its line, over all texts."""
     data = np.frombuffer("\n".join(texts).lower().encode("utf-8", "replace"), np.uint8)
     starts, words = hashed_words(data)
-    return words >> np.uint64(32), np.searchsorted(np.flatnonzero(data == ord("\n")), starts)
+    return words, np.searchsorted(np.flatnonzero(data == ord("\n")), starts)
 
 
 def word_commonness(docs: DataFrame) -> np.ndarray:
@@ -65,7 +63,7 @@ def word_commonness(docs: DataFrame) -> np.ndarray:
         counts = np.zeros(1 << CELL_BITS, np.int64)
         for batch in batches:
             for texts in slices(batch.column(0).to_pylist(), CHARS_AT_ONCE):
-                counts += np.bincount(_cell(_words(texts)[0]), minlength=len(counts))
+                counts += np.bincount(_cell(_words(texts)[0] >> np.uint64(32)), minlength=len(counts))
         cells = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(counts[cells])], names=["cell", "n"])
 
@@ -81,20 +79,20 @@ def _cell(tokens: np.ndarray) -> np.ndarray:
 
 
 class Sets:
-    """The word sets of all lines of some texts that have enough words, laid end to end."""
+    """The word sets of all lines of some texts that have words, laid end to end. Words are
+    32-bit hashes; ``whole`` has each line's union of the bits of its words' 64-bit hashes."""
 
     def __init__(self, texts: list[str], keys: np.ndarray, common: np.ndarray):
-        tokens, line = _words(texts)
+        hashes, line = _words(texts)
+        tokens = hashes >> np.uint64(32)
         sizes = np.fromiter((text.count("\n") + 1 for text in texts), np.int64, len(texts))
         first_line = np.cumsum(sizes) - sizes
-        long = np.bincount(line, minlength=sizes.sum())[line] >= LEAST_WORDS
-        tokens, line = tokens[long], line[long]
-        lines, place = np.unique(line, return_inverse=True)
+        lines, first, place = np.unique(line, return_index=True, return_inverse=True)
+        self.whole = np.bitwise_or.reduceat(hashes, first) if len(first) else hashes
         # Line, commonness and hash in one number, so one sort orders the words of all lines.
         order = np.sort((place.astype(np.uint64) << np.uint64(38)) | (common[_cell(tokens)].astype(np.uint64) << np.uint64(32)) | tokens)
         order = order[np.diff(order, prepend=~order[:1]) != 0]
         n = np.bincount((order >> np.uint64(38)).astype(np.int64), minlength=len(lines))
-        order, lines, n = order[np.repeat(n >= LEAST_WORDS, n)], lines[n >= LEAST_WORDS], n[n >= LEAST_WORDS]
         self.tokens, self.n, self.starts = order & np.uint64(0xFFFFFFFF), n, np.cumsum(n) - n
         doc = np.searchsorted(first_line, lines, "right") - 1
         self.doc, self.line = keys[doc], (lines - first_line[doc]).astype(np.int32)
@@ -108,7 +106,10 @@ class Sets:
         bit, upper = np.uint64(1) << (stirred & np.uint64(63)), (stirred & np.uint64(64)) != 0
         low = np.bitwise_xor.reduceat(np.where(upper, 0, bit), self.starts)
         high = np.bitwise_xor.reduceat(np.where(upper, bit, 0), self.starts)
-        ids = np.add.reduceat(stirred, self.starts)
+        # One or two words match equal sets only, whose sketches have to be equal: 32 bits a word are
+        # too few to tell so many short lines apart.
+        low = np.where(self.n <= 2, self.whole, low)
+        ids = np.add.reduceat(stirred, self.starts) + mixed(self.whole)
         order = np.lexsort((self.line, self.doc, ids))
         same = np.concatenate([[False], equal_once & (ids[order[1:]] == ids[order[:-1]])])
         kept, copies, their = order[~same], order[same], order[~same][np.cumsum(~same)[same] - 1]
@@ -120,7 +121,8 @@ class Sets:
         n = self.n[row]
         shape = (np.minimum(n, MOST) << 16) | np.where(n > MOST, 0, at)
         word = (self.tokens[self.starts[row] + at] << np.uint64(32)) | shape.astype(np.uint64)
-        word = np.concatenate([word, self.tokens[self.starts[copies]] << np.uint64(32)])
+        # Copies are compared with nothing, so they go anywhere but to one task.
+        word = np.concatenate([word, mixed(self.doc[copies].view(np.uint64)) >> np.uint64(32) << np.uint64(32)])
         row = np.concatenate([row, copies])
         return pa.RecordBatch.from_arrays(
             [pa.array(x) for x in (word.view(np.int64), low.view(np.int64)[row], high.view(np.int64)[row], self.doc[row], self.line[row])],

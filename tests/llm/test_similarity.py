@@ -37,7 +37,7 @@ def test_repeated_lines(corpus, store):
     docs = corpus.where("doc_id IS NOT NULL")
     lines = sorted({(r.doc_id, i, frozenset(line.lower().split())) for r in docs.collect()
                     for i, line in enumerate((r.text or "").split("\n"))}, key=lambda x: x[:2])
-    lines = [line for line in lines if len(line[2]) >= 5]
+    lines = [line for line in lines if line[2]]
     want = {b[:2] for i, b in enumerate(lines) for a in lines[:i] if 4 * len(a[2] & b[2]) >= 3 * len(a[2] | b[2])}
     assert want and {tuple(r) for r in line_dedup.repeated_lines(docs, store).collect()} == want
     cleaned = line_dedup.without_repeated_lines(docs, store)
@@ -45,6 +45,14 @@ def test_repeated_lines(corpus, store):
     assert {r.text for r in cleaned.where("doc_id = 1").collect()} == {""}
 
 
+def test_short_lines_repeat(spark, store):
+    """The last two words are made up so that the upper halves of their hashes are equal."""
+    lines = ["Read more", "read MORE", "read less", "ha " * 9, "ha ha", "a b c d", "c b a", "a b", "", " ", "", "word83217", "word199913"]
+    docs = spark.createDataFrame([*enumerate(lines), (50, "\n".join(lines))], "doc_id long, text string").repartition(5)
+    found = {tuple(r) for r in line_dedup.repeated_lines(docs, store).collect()}
+    assert found == {(1, 0), (4, 0), (6, 0), *((50, i) for i, line in enumerate(lines) if line.strip())}
+
+
 def test_lines_look_beyond_their_first_candidates(spark, store):
     """Variants of one line, made up so that neighbours often differ too much to match."""
     pick = random.Random(4)
