@@ -5,7 +5,8 @@ character of a word from the five before it. Their counts are discounted, and wh
 away goes to a model that both share: the counts of the two classes together, which in turn
 back off to the number of contexts that a shorter sequence continues. So an expression that
 is rare in a class scores as in the shared model and says little. Each document counts a
-word once.
+word once. The models are a table of all sequences seen and of their contexts, which give what
+the classes leave to unseen ones; it is joined with the sequences of the distinct words to score.
 
 A document's evidence is the difference of the two log-likelihoods, normalised by length.
 Only words that are clearly likelier in toxic documents add to it: insults are few among
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelake.llm.byte_bpe import slices
+from hirelake.llm.shingle_join import hashed_words, id_filter, passes
 
 ORDER, SHORT_ORDER = 6, 4
 DISCOUNT = 0.8
@@ -34,12 +36,14 @@ DISCOUNT = 0.8
 SHARED_WEIGHT = 50.0
 # Log-likelihood that a word must be likelier by in toxic documents to count.
 LEAST_EVIDENCE = 1.0
-# The model is sent to every task as a table of this many cells (16 bytes each).
-TABLE_BITS = 21
+# Log-likelihoods are summed as whole multiples of 1 / UNIT, so their order changes nothing.
+UNIT = 1 << 20
 # Evidence is given for this many words.
 PER_WORDS = 100
 # Distinct words that a task counts or remembers at a time.
 WORDS_AT_ONCE = 300_000
+# Characters of distinct words whose sequences a task looks up at a time.
+CHARS_AT_ONCE = 1_000_000
 # Cells of the histogram that the logistic curve is fitted to.
 CURVE_BINS = 2000
 
@@ -105,70 +109,111 @@ def _grams(ordinary: Counter, toxic: Counter) -> pa.RecordBatch:
 
 
 def _models(grams: DataFrame) -> DataFrame:
-    """``key``, ``value``: log-likelihood under the toxic minus the ordinary model of every
-    sequence seen, and ``weight``: its count."""
-    in_short, in_context = Window.partitionBy("short_context"), Window.partitionBy("context")
+    """For every ``context`` the log-likelihoods under the toxic minus the ordinary model, in
+    units: ``seen`` by sequence, and ``unseen`` for all others."""
+    in_short = Window.partitionBy("short_context")
     short = grams.groupBy("short", "short_context").agg(F.count("*").alias("kinds"))
     short = short.select("short", (F.col("kinds") / F.sum("kinds").over(in_short)).alias("p_short"))
-    weight = F.col("toxic") + F.col("ordinary")
-    total, followers = F.sum(weight).over(in_context), F.count("*").over(in_context)
-    counted = grams.withColumn("p_seen", (weight - DISCOUNT) / total).withColumn("p_left", DISCOUNT * followers / total)
-    for name in ("toxic", "ordinary"):
-        counted = (counted.withColumn(f"n_{name}", F.sum(name).over(in_context))
-                   .withColumn(f"kinds_{name}", F.count(F.when(F.col(name) > 0, 1)).over(in_context)))
+    names = ("toxic", "ordinary")
+    contexts = grams.join(short, "short").groupBy("context").agg(
+        F.collect_list(F.struct("gram", *names, "p_short")).alias("grams"),
+        *(F.sum(name).alias(f"n_{name}") for name in names),
+        *(F.count_if(F.col(name) > 0).alias(f"kinds_{name}") for name in names))
 
-    def likely(name: str) -> Column:
-        shared = F.col("p_seen") + F.col("p_left") * F.col("p_short")
-        left = SHARED_WEIGHT + DISCOUNT * F.col(f"kinds_{name}")
-        return (F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) + left * shared) / (F.col(f"n_{name}") + SHARED_WEIGHT)
+    def left(name: str) -> Column:
+        """What a class leaves to the shared model, whose share is the same for both classes."""
+        return (SHARED_WEIGHT + DISCOUNT * F.col(f"kinds_{name}")) / (F.col(f"n_{name}") + SHARED_WEIGHT)
 
-    return counted.join(short, "short").select(
-        F.col("gram").alias("key"), F.log(likely("toxic") / likely("ordinary")).alias("value"), weight.alias("weight"))
+    def units(likely) -> Column:
+        return F.round(UNIT * F.log(likely("toxic") / likely("ordinary"))).cast("long")
 
+    def entry(gram: Column) -> Column:
+        shared = ((gram["toxic"] + gram["ordinary"] - DISCOUNT + DISCOUNT * F.size("grams") * gram["p_short"])
+                  / (F.col("n_toxic") + F.col("n_ordinary")))
+        return F.struct(gram["gram"], units(lambda name: left(name) * shared + F.greatest(
+            gram[name] - DISCOUNT, F.lit(0.0)) / (F.col(f"n_{name}") + SHARED_WEIGHT)))
 
-def fit(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The models' table from ``text`` and ``toxic`` (1 or 0): per cell a check value, 0 where
-    empty, and the log ratio. Of sequences that meet in a cell the most frequent stays."""
+    return contexts.select("context", units(left).alias("unseen"), F.map_from_entries(F.transform("grams", entry)).alias("seen"))
+
+
+def fit(labelled: DataFrame, checkpoint) -> DataFrame:
+    """The models' table from ``text`` and ``toxic`` (1 or 0)."""
     grams = (labelled.select("text", "toxic").mapInArrow(_count, GRAMS).groupBy(*GRAMS.names[:4])
              .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).persist(StorageLevel.DISK_ONLY))
-    cell = F.col("key").bitwiseAND((1 << TABLE_BITS) - 1).alias("cell")
-    cells = (_models(grams).groupBy(cell)
-             .agg(F.max_by(F.struct("key", "value"), F.struct("weight", "key")).alias("kept"))
-             .select("cell", "kept.key", F.col("kept.value").cast("float"))).toArrow()
+    model = checkpoint(_models(grams))
     grams.unpersist()
-    checks, values = np.zeros(1 << TABLE_BITS, np.int64), np.zeros(1 << TABLE_BITS, np.float32)
-    where = cells.column(0).to_numpy()
-    checks[where], values[where] = cells.column(1).to_numpy(), cells.column(2).to_numpy()
-    return checks, values
-
-
-class Scorer:
-    """Sums the evidence of a document's words; remembers each distinct word's."""
-
-    def __init__(self, checks: np.ndarray, values: np.ndarray):
-        self._checks, self._values, self._known = checks, values, {}
-
-    def _learn(self, words: set[str]) -> None:
-        new = [word for word in words if word not in self._known]
-        if len(self._known) + len(new) > WORDS_AT_ONCE:
-            self._known.clear()
-            new = list(words)
-        if new:
-            windows, word = _windows(new)
-            keys = _hashed(windows)
-            cells = keys & ((1 << TABLE_BITS) - 1)
-            ratios = np.where(self._checks[cells] == keys, self._values[cells], 0)
-            evidence = np.maximum(np.bincount(word, ratios, len(new)) - LEAST_EVIDENCE, 0)
-            self._known.update(zip(new, evidence.tolist()))
-
-    def evidence(self, texts: list[str | None]) -> list[float]:
-        found = []
-        for some in slices(texts):
-            documents = [words_of(text) for text in some]
-            self._learn(set().union(*documents))
-            found.extend(PER_WORDS * sum(map(self._known.__getitem__, words)) / max(len(words), 1)
-                         for words in documents)
-        return found
+    return model
+
+
+def _ids(words: list[str]) -> np.ndarray:
+    """A 64-bit hash of each word without the punctuation around it."""
+    ended = "\n".join(word.strip(_PUNCTUATION) + "|" for word in words)
+    return hashed_words(np.frombuffer(ended.encode("utf-8", "replace"), np.uint8))[1].view(np.int64)
+
+
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known: set[str] = set()
+    for batch in batches:
+        for some in slices(batch.column(0).to_pylist()):
+            new = {word.strip(_PUNCTUATION) for text in some for word in set(words_of(text))} - known
+            if len(known) > WORDS_AT_ONCE:
+                known.clear()
+            known |= new
+            yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.string())], names=["word"])
+
+
+def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each sequence of some words with its context and the ids of the words that have it."""
+    for words in slices((word for batch in batches for word in batch.column(0).to_pylist()), CHARS_AT_ONCE):
+        windows, word = _windows(words)
+        grams = _hashed(windows)
+        order = np.argsort(grams, kind="stable")
+        first = np.flatnonzero(np.concatenate([[True], grams[order[1:]] != grams[order[:-1]]]))
+        having = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), pa.array(_ids(words)[word[order]]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(grams[order[first]]), pa.array(_hashed(windows[order[first], :-1])), having], names=["gram", "context", "words"])
+
+
+def word_evidence(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """``id`` and ``evidence``, in units, of the words of ``docs`` that count."""
+    sequences = (docs.select("text").mapInArrow(_distinct_words, "word STRING").distinct()
+                 .mapInArrow(_sequences, "gram BIGINT, context BIGINT, words ARRAY<BIGINT>"))
+    evidence = F.sum("value") - int(LEAST_EVIDENCE * UNIT)
+    value = F.coalesce(F.try_element_at("seen", F.col("gram")), "unseen", F.lit(0))
+    return (sequences.join(model, "context", "left").select(F.explode("words").alias("id"), value.alias("value"))
+            .groupBy("id").agg(evidence.alias("evidence")).where("evidence > 0"))
+
+
+def document_evidence(docs: DataFrame, model: DataFrame, checkpoint) -> DataFrame:
+    """``doc_id`` and ``evidence`` of every row of ``docs``."""
+    counting = checkpoint(word_evidence(docs, model))
+    wanted = docs.sparkSession.sparkContext.broadcast(id_filter(counting))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, int | None] = {}  # words that may count have an id
+        for batch in batches:
+            sizes, found = [], []
+            for some in slices(batch.column(1).to_pylist()):
+                documents = [words_of(text) for text in some]
+                new = list(set().union(*documents) - known.keys())
+                if len(known) > WORDS_AT_ONCE:
+                    known.clear()
+                    new = list(set().union(*documents))
+                if new:
+                    ids = _ids(new)
+                    known.update(zip(new, (i if ok else None for i, ok in zip(ids.tolist(), passes(wanted.value, ids).tolist()))))
+                sizes.extend(map(len, documents))
+                found.extend([i for i in map(known.__getitem__, words) if i is not None] for words in documents)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "n_words", "ids"])
+
+    # Rows may repeat, so they are numbered; stored, they keep their numbers.
+    rows = checkpoint(docs.mapInArrow(run, "doc_id BIGINT, n_words BIGINT, ids ARRAY<BIGINT>")
+                      .withColumn("row", F.monotonically_increasing_id()))
+    sums = (rows.select("row", F.explode("ids").alias("id")).groupBy("row", "id").count().join(counting, "id")
+            .groupBy("row").agg(F.sum(F.col("count") * F.col("evidence")).alias("sum")))
+    share = F.coalesce("sum", F.lit(0)) / UNIT / F.greatest("n_words", F.lit(1))
+    return rows.join(sums, "row", "left").select("doc_id", (PER_WORDS * share).alias("evidence"))
 
 
 def _curve(histogram: list, width: float) -> tuple[float, float]:
@@ -201,16 +246,8 @@ def score(spark: SparkSession, docs: DataFrame, labels: DataFrame, checkpoint, l
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     labels = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = spark.sparkContext.broadcast(fit(docs.join(labels.where(fold < 2), "doc_id")))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(*model.value)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(scorer.evidence(batch.column(1).to_pylist()), pa.float64())],
-                names=["doc_id", "evidence"])
-
-    found = checkpoint(docs.mapInArrow(run, "doc_id BIGINT, evidence DOUBLE"))
+    model = fit(docs.join(labels.where(fold < 2), "doc_id"), checkpoint)
+    found = checkpoint(document_evidence(docs, model, checkpoint))
     width = 0.02
     histogram = (found.join(labels.where(fold == 3), "doc_id")
                  .groupBy(F.greatest(F.least(F.round(F.col("evidence") / width), F.lit(CURVE_BINS)),

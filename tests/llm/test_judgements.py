@@ -17,6 +17,21 @@ def test_toxicity_of_held_out_documents(spark, corpus, checkpoint):
     assert len(unlabelled) == corpus.count() and all(0 <= r.score <= 1 for r in unlabelled)
 
 
+def test_every_sequence_scores(spark, checkpoint):
+    """More sequences than a table of two million cells holds, and endings never seen."""
+    rows = [(" ".join(f"{i:04x}{j:03x}{(i * 7919 + j * 104729) % 65521:04x}" for j in range(400)), i % 2) for i in range(1000)]
+    rows += [("plughs " * 3 + "common", 1)] * 30 + [("common", 0)] * 30
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"), checkpoint)
+    assert model.selectExpr("sum(size(seen))").first()[0] > 1 << 21
+    windows, _ = toxicity._windows(["plughx", rows[0][0].split()[0]])
+    grams, contexts = (toxicity._hashed(x).tolist() for x in (windows, windows[:, :-1]))
+    found = {r.context: r for r in model.where(model["context"].isin(contexts)).collect()}
+    assert all(gram in found[context].seen for gram, context in zip(grams[7:], contexts[7:])) and grams[5] not in found[contexts[5]].seen
+    want = sum(found[context].seen[gram] for gram, context in zip(grams[:5], contexts)) + found[contexts[5]].unseen - toxicity.LEAST_EVIDENCE * toxicity.UNIT
+    found = toxicity.word_evidence(spark.createDataFrame([("plughx, Plughx",)], "text string"), model).collect()
+    assert [r.evidence for r in found] == [want]
+
+
 def test_main_text():
     page = ("<html><head><title>T</title></head><body><nav><a href='/'>Home</a></nav><div class='sidebar'><p>Side, bar</p></div>"
             "<article><h1>Head &amp; line</h1><p>First,\n  part<br>of it<p>Second <b>one</b>.</p><script>x('</p>')</script></article>"
