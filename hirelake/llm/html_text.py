@@ -4,7 +4,8 @@ The page becomes a tree. Each paragraph passes points for its length and its com
 parent and half of them to its grandparent; the share of a container's text that lies in
 links discounts its points. The container with the most points is the article, together
 with siblings that score close to it or are plain paragraphs. Navigation, forms, scripts,
-adverts, notices and reader comments are dropped by element, role and class name before.
+adverts, notices and reader comments are dropped by element, role and class name before. A
+class name alone drops no element with most of the page's text: it discounts its points.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ AROUND = frozenset(
     "cookie cookies disqus footer header hidden masthead menu modal nav navbar navigation "
     "newsletter notice notices pagination popup promo promotion related respond share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Elements that such names say nothing about: they name what else the page has.
+NEVER_BY_NAME = frozenset("html body main article".split())
+# Share of its points that an element of such a name keeps if it holds most of the page's text.
+NAMED_SHARE = 0.25
 # Roles of such parts.
 AROUND_ROLES = frozenset(
     "alert banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
@@ -52,12 +57,12 @@ SIBLING_SHARE = 0.2
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "points", "around")
+    __slots__ = ("tag", "parent", "children", "points", "around", "named", "length")
 
-    def __init__(self, tag: str, parent: "Node | None", around: bool = False):
-        self.tag, self.parent, self.around = tag, parent, around
+    def __init__(self, tag: str, parent: "Node | None", around: bool = False, named: bool = False):
+        self.tag, self.parent, self.around, self.named = tag, parent, around, named
         self.children: list[Node | str] = []
-        self.points = 0.0
+        self.points, self.length = 0.0, 0
 
 
 class TreeBuilder(HTMLParser):
@@ -72,7 +77,8 @@ class TreeBuilder(HTMLParser):
             self._end({"p"}, BLOCKS - {"p"})
         if tag in ENDS_OPEN:
             self._end(ENDS_OPEN[tag], SCOPES)
-        node = Node(tag, self.here, tag in DROPPED or _is_around(attrs))
+        node = Node(tag, self.here, tag in DROPPED or tag not in ("html", "body") and _is_around(attrs),
+                    tag not in NEVER_BY_NAME and _is_named(attrs))
         self.here.children.append(node)
         if tag not in VOID:
             self.here = node
@@ -101,13 +107,40 @@ class TreeBuilder(HTMLParser):
 
 def _is_around(attrs: list[tuple[str, str | None]]) -> bool:
     for name, value in attrs:
-        if name in ("class", "id") and value and not AROUND.isdisjoint(re.split(r"[^a-z]+", value.lower())):
-            return True
         if name == "role" and value and value.lower() in AROUND_ROLES or name == "hidden":
             return True
     return False
 
 
+def _is_named(attrs: list[tuple[str, str | None]]) -> bool:
+    return any(name in ("class", "id") and value and not AROUND.isdisjoint(re.split(r"[^a-z]+", value.lower()))
+               for name, value in attrs)
+
+
+def _drop_named(root: Node) -> list[Node]:
+    """Drop the elements named like parts around an article, but for those that hold most of the
+    text outside links; these are returned."""
+    found, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        if not node.around:
+            found.append(node)
+            for child in node.children:
+                if isinstance(child, Node):
+                    stack.append(child)
+                else:
+                    node.length += len(child.strip())
+    for node in reversed(found):
+        if node.tag == "a":
+            node.length = 0
+        if node.parent is not None:
+            node.parent.length += node.length
+    named = [node for node in found if node.named]
+    for node in named:
+        node.around = 2 * node.length <= root.length
+    return [node for node in named if not node.around]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one to a line; empty without any."""
     if not html:
@@ -115,12 +148,19 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(UNFINISHED_TAG.sub("", html))
     builder.close()
+    named = _drop_named(builder.root)
     containers = _score(builder.root)
     if not containers:
         return "\n".join(_blocks([builder.root]))
     links = {id(node): _link_share(node) for node in containers}
     rated = [(node.points * (1 - links[id(node)]), -i, node) for i, node in enumerate(containers)]
     points, _, best = max(rated)
+    holders, node = set(), best
+    while node is not None:
+        holders.add(id(node))
+        node = node.parent
+    for node in named:
+        node.around = id(node) not in holders
     worth = {id(node): value for value, _, node in rated}
     if best.parent is None:
         return "\n".join(_blocks([best]))
@@ -138,18 +178,20 @@ def _belongs(sibling: Node, worth: dict[int, float], least: float) -> bool:
 def _score(root: Node) -> list[Node]:
     """Give every container its points; containers with points in page order."""
     scored: dict[int, Node] = {}
-    stack = [root]
+    stack = [(root, 1.0)]
     while stack:
-        node = stack.pop()
+        node, weight = stack.pop()
         if node.around:
             continue
+        if node.named:
+            weight *= NAMED_SHARE
         if node.tag in SCORED and (text := _own_text(node).strip()):
             points = BASE_POINTS + text.count(",") + min(len(text) / CHARS_PER_POINT, MOST_LENGTH_POINTS)
             for share, holder in ((1.0, node.parent), (0.5, node.parent.parent)):
                 if holder is not None:
-                    holder.points += share * points
+                    holder.points += share * weight * points
                     scored[id(holder)] = holder
-        stack.extend(child for child in reversed(node.children) if isinstance(child, Node))
+        stack.extend((child, weight) for child in reversed(node.children) if isinstance(child, Node))
     return list(scored.values())
 
 

@@ -40,6 +40,17 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<p", "<nav>Menu</nav>", "<div>plain</div>")] == ["", "", "", "", "plain"]
 
 
+def test_names_do_not_drop_the_article():
+    text = "<p>A long, plain paragraph of the article.</p>" * 3
+    want = "\n".join(["A long, plain paragraph of the article."] * 3)
+    rest = "<div class='comments'><p>Nice, really nice.</p></div><div class='ad'>Buy</div>"
+    for page in (f"<html class='no-cookies'><body class='has-sidebar'>{text}{rest}</body></html>",
+                 f"<body><article class='post comments-open'>{text}{rest}</article></body>",
+                 f"<main id='menu-main'>{text}</main>{rest}", f"<div class='with-sidebar'><div>{text}</div>{rest}</div>",
+                 f"<article>{text}<div id='comments'>{'<p>Nice, really nice, thanks for it.</p>' * 5}</div></article>"):
+        assert html_text.main_text(page) == want
+
+
 def test_url_verdicts(spark):
     rules = [url_reputation.Rule("allow", "org"), url_reputation.Rule("block", "a.org", "/x/")]
     urls = ["http://A.org/x/1?q#f", "https://b.a.org/y", "http://aorg/", None, "no scheme", "http://bad.com#/x"]
