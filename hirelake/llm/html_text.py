@@ -2,8 +2,9 @@
 
 The page becomes a tree. Each paragraph passes points for its length and its commas to its
 parent and half of them to its grandparent; the share of a container's text that lies in
-links discounts its points. The container with the most points is the article, together
-with siblings that score close to it or are plain paragraphs. Navigation, forms, scripts,
+links discounts its points. The container with the most points is in the article: the article
+is the article or main element around it, if any, together with all siblings that have
+paragraphs and are not mostly links. Navigation, forms, scripts,
 adverts, notices and reader comments are dropped by element, role and class name before. A
 class name alone drops no element with most of the page's text: it discounts its points.
 """
@@ -52,8 +53,6 @@ SCOPES = frozenset("ul ol dl table".split())
 # Blocks that give points, and the points of their plain existence.
 SCORED = frozenset("p pre blockquote td li dd h1 h2 h3 h4 h5 h6".split())
 BASE_POINTS, CHARS_PER_POINT, MOST_LENGTH_POINTS = 1.0, 100, 3.0
-# Siblings are kept from this share of the best container's points on.
-SIBLING_SHARE = 0.2
 
 
 class Node:
@@ -154,25 +153,30 @@ def main_text(html: str | None) -> str:
         return "\n".join(_blocks([builder.root]))
     links = {id(node): _link_share(node) for node in containers}
     rated = [(node.points * (1 - links[id(node)]), -i, node) for i, node in enumerate(containers)]
-    points, _, best = max(rated)
-    holders, node = set(), best
+    best = top = max(rated)[2]
+    holders, node, inside = set(), best, False
     while node is not None:
         holders.add(id(node))
+        if node.tag in ("article", "main") and not inside:
+            top, inside = node, True
         node = node.parent
     for node in named:
         node.around = id(node) not in holders
-    worth = {id(node): value for value, _, node in rated}
-    if best.parent is None:
-        return "\n".join(_blocks([best]))
-    kept = [child for child in best.parent.children if child is best or isinstance(child, Node) and
-            not child.around and _belongs(child, worth, SIBLING_SHARE * points)]
-    return "\n".join(_blocks(kept))
-
-
-def _belongs(sibling: Node, worth: dict[int, float], least: float) -> bool:
-    if sibling.tag in SCORED:
-        return _link_share(sibling) < 0.5
-    return worth.get(id(sibling), 0.0) >= max(least, BASE_POINTS)
+    if top.parent is None:
+        return "\n".join(_blocks([top]))
+    return "\n".join(_blocks([child for child in top.parent.children if child is top or isinstance(child, Node) and _belongs(child)]))
+
+
+def _belongs(sibling: Node) -> bool:
+    """Whether an element has a paragraph and is not mostly links."""
+    stack = [sibling]
+    while stack:
+        node = stack.pop()
+        if not node.around:
+            if node.tag in SCORED and _own_text(node).strip():
+                return _link_share(sibling) < 0.5
+            stack.extend(child for child in node.children if isinstance(child, Node))
+    return False
 
 
 def _score(root: Node) -> list[Node]:

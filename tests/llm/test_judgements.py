@@ -51,6 +51,15 @@ def test_names_do_not_drop_the_article():
         assert html_text.main_text(page) == want
 
 
+def test_short_sections_stay():
+    long, short = "A long paragraph, with commas, of the first section.", "The end."
+    sections = f"<section>{f'<p>{long}</p>' * 20}</section><section><div><p>{short}</p></div></section>"
+    links = "<div><p><a href='/'>Another page</a></p></div>"
+    for page in (f"<body><article>{sections}</article>{links}</body>", f"<main><div>{sections}</div></main>",
+                 f"<body><div>{sections}{links}</div></body>"):
+        assert html_text.main_text(page) == "\n".join([long] * 20 + [short])
+
+
 def test_url_verdicts(spark):
     rules = [url_reputation.Rule("allow", "org"), url_reputation.Rule("block", "a.org", "/x/")]
     urls = ["http://A.org/x/1?q#f", "https://b.a.org/y", "http://aorg/", None, "no scheme", "http://bad.com#/x"]
