@@ -6,8 +6,10 @@ so equal passages give equal windows wherever they stand. The windows fill a cha
 filters in their order. Two fingerprints are compared by the bits their filters share beyond
 what chance would give, as a share of the most they could.
 
-The length of a window and of a stretch follows from the text's length, so short texts give
-enough windows too. The empty text has the empty fingerprint.
+Short texts have short windows and long texts long ones; texts in between have both, so near
+copies of different length always have windows of one width. Each width has its own filters. A stretch grows with the text, and
+the windows of longer stretches are among those of shorter ones. The empty text has the empty
+fingerprint.
 """
 
 from __future__ import annotations
@@ -22,7 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-WINDOW, SHORT_WINDOW, SHORT_TEXT = 16, 4, 64
+WINDOW, SHORT_WINDOW = 16, 4
+# Bytes from which texts have long windows, and from which they have no short ones.
+LONG_FROM, SHORT_BELOW = 64, 128
 LEAST_STRETCH, MOST_STRETCH = 4, 64
 FILTER_BITS, HASHES, FILTER_FEATURES = 2048, 5, 160
 _MULTIPLIERS = np.random.default_rng(1).integers(1, 2 ** 63, WINDOW, np.uint64) | np.uint64(1)
@@ -38,11 +42,8 @@ def _repeat_gains(window: int) -> np.ndarray:
 _GAINS = {window: _repeat_gains(window) for window in (WINDOW, SHORT_WINDOW)}
 
 
-def features(raw: bytes) -> np.ndarray:
-    """64-bit hashes of a text's selected windows, each once, in order."""
-    if not raw:
-        return np.zeros(0, np.uint64)
-    window = WINDOW if len(raw) >= SHORT_TEXT else SHORT_WINDOW
+def features(raw: bytes, window: int) -> np.ndarray:
+    """64-bit hashes of a text's selected windows of one width, each once, in order."""
     data = np.frombuffer(raw.ljust(window, b"\0"), np.uint8)
     earlier, later = np.zeros(len(data), np.uint8), np.zeros(len(data), np.uint8)
     for distance in range(1, window):
@@ -75,7 +76,12 @@ def features(raw: bytes) -> np.ndarray:
 
 def fingerprint(text: str | None) -> np.ndarray:
     """The chained filters of a text, one to a row, as bits."""
-    hashed = features((text or "").encode("utf-8", "replace"))
+    raw = (text or "").encode("utf-8", "replace")
+    widths = [SHORT_WINDOW] * (0 < len(raw) < SHORT_BELOW) + [WINDOW] * (len(raw) >= LONG_FROM)
+    return np.concatenate([np.zeros((0, FILTER_BITS), bool), *(_filters(features(raw, window)) for window in widths)])
+
+
+def _filters(hashed: np.ndarray) -> np.ndarray:
     chain = np.zeros((-(-len(hashed) // FILTER_FEATURES), FILTER_BITS), bool)
     row = np.arange(len(hashed)) // FILTER_FEATURES
     for i in range(HASHES):

@@ -74,6 +74,13 @@ def test_fingerprints_tell_edited_copies_from_other_texts(spark, corpus):
     assert fingerprints.compare_edited(spark, docs.limit(0)).count() == 0
 
 
+def test_fingerprints_of_near_copies_of_any_length():
+    text = " ".join(words(5, 200))
+    for size in range(40, 300):
+        a, b, other = (fingerprints.fingerprint(x) for x in (text[:size], text[:size + size // 8], text[-size:]))
+        assert fingerprints.likeness(a, b) > 0.5 > fingerprints.likeness(a, other), size
+
+
 def test_nearest_vectors(spark):
     normal = np.random.default_rng(0).normal
     vectors = {i: [float(x) for x in normal(size=8).round(1)] for i in range(300)}
