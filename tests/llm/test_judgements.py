@@ -3,7 +3,7 @@ and chats are made up for the tests."""
 
 from __future__ import annotations
 
-from hirelake.llm import chat, html_text, toxicity, url_reputation
+from hirelake.llm import chat, html_text, queries, toxicity, transcripts, url_reputation
 from tests.llm.conftest import words
 
 
@@ -83,3 +83,16 @@ def test_missing_roles_are_recovered(spark):
     assert len(found) == len(rows) - 1
     assert all(r.role == ("user", "assistant")[r.turn % 2] for r in found if r.turn is not None)
     assert next(r for r in found if r.conv_id == 98).rendered == "<|user|>\nhi\n<|end|>\n"
+
+
+def test_transcripts_are_split_into_turns(spark):
+    """Conversations made up for the test; one turn in eight loses its marker."""
+    rows = [(c, t, ("user", "assistant")[t % 2], "Why is that?" if t % 2 == 0 else "Because.\nIt is so, and it was so before.")
+            for c in range(100) for t in range(6)]
+    built = queries.chat_transcripts(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    found = transcripts.split_turns(built.drop("spoken_by")).collect()
+    want = {(c, t, role, text) for c, t, role, text in rows}
+    assert len(want & {(r.conv_id, r.turn, r.role, r.text.strip()) for r in found}) >= 0.98 * len(want)
+    texts = spark.createDataFrame([("User: hi\nAssistant: hello\nthere",), (None,)], "text string")
+    turns = chat.render(transcripts.split_turns(texts)).collect()
+    assert [r.rendered for r in turns][:2] == ["<|user|>\nhi\n<|end|>\n", "<|assistant|>\nhello\nthere\n<|end|>\n"] and len(turns) == 3
