@@ -223,6 +223,26 @@ def byte_table(tokenizer_json: str) -> list[bytes]:
     return token_bytes(tokenizer_json)
 
 
+@functools.lru_cache(maxsize=1)
+def rank_encoder(tokenizer_json: str):
+    """The same tokenizer by the library for rank files, which is several times as fast.
+
+    It fits vocabularies that split texts by ``SPLIT_PATTERN`` and whose merges are in the order
+    of their ids; others are refused."""
+    import tiktoken
+
+    table = token_bytes(tokenizer_json)
+    model = json.loads(tokenizer_json)
+    special = {t["id"] for t in model.get("added_tokens", [])}
+    vocab = model["model"]["vocab"]
+    pairs = (m if isinstance(m, list) else m.split(" ") for m in model["model"]["merges"])
+    made = [vocab[a + b] for a, b in pairs]
+    if made != sorted(made):
+        raise ValueError("the merges of this vocabulary are not in the order of its ids")
+    ranks = {token: number for number, token in enumerate(table) if number not in special}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def encode(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "ids",
            offsets: str | None = None) -> DataFrame:
     """``docs`` with the ids of column ``text`` in column ``ids``, as little-endian unsigned

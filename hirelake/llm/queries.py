@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import (byte_bpe, chat, fingerprints, html_text, line_dedup, packing, shingle_join, top_k, toxicity,
-                          transcripts, url_reputation)
+from hirelake.llm import (byte_bpe, chat, fingerprints, html_text, line_dedup, packing, shingle_join, source_mix,
+                          token_alignment, top_k, toxicity, transcripts, url_reputation)
 from hirelake.llm.code import send_code
 from hirelake.session import new_run_folder, shared_folder
 
@@ -143,3 +143,25 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every hundredth vector, the ten others of highest inner product."""
     vectors = read(spark, sf_dir, "embeddings").select("vec_id", "embedding")
     return top_k.top_k(spark, vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document a mix of one and a half times the corpus takes, when
+    sources weigh 3, 1 and 2 in turn and none is taken more than twice."""
+    weigh = source_mix.cyclic_weights(3, 1, 2)
+    mixed = source_mix.mix(read(spark, sf_dir, "documents"), weigh, table_store(spark), share=1.5, epochs=2.0)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's tokens by a byte-level and a piece vocabulary, aligned and counted."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    aligned = token_alignment.align(read(spark, sf_dir, "documents"), tokenizer, model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    scored = token_alignment.score_links(
+        aligned.select("doc_id", "n_a", "n_b", digest, "links"), token_alignment.piece_count(model), table_store(spark))
+    return scored.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
+                         "groups_sha256")
