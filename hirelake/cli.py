@@ -4,10 +4,17 @@
     python -m hirelake.cli load    --landing DIR --warehouse ROOT
     python -m hirelake.cli backup  --warehouse ROOT --backups ROOT
     python -m hirelake.cli restore --table NAME --warehouse ROOT --backups ROOT
+    python -m hirelake.cli recover --source DIR --warehouse ROOT --backups ROOT
+    python -m hirelake.cli calendar --warehouse ROOT --start DATE --end DATE
     python -m hirelake.cli report  --warehouse ROOT --name NAME --out PATH [--skip-invalid-dates]
+    python -m hirelake.cli refresh --landing DIR --warehouse ROOT --out PATH [--start DATE --end DATE]
+    python -m hirelake.cli views   --warehouse ROOT --database NAME
 
 ``sync`` seeds an empty warehouse with the source folder's final tables, then applies
-its staged loads. Every job can be rerun after a failure: loads resume after the last
+its staged loads. ``recover`` rebuilds a lost hire table from its backup and the staged loads
+made since. ``calendar`` fills the stored calendar that reports then use, ``refresh`` loads the
+waiting files and writes the quarterly report, and ``views`` registers both reports in a database
+of the session's catalog. Every job can be rerun after a failure: loads resume after the last
 published load, and backups replace the previous one only once complete.
 """
 
@@ -16,7 +23,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from hirelake.jobs.reports import calendar
+from hirelake import views
+from hirelake.jobs.reports import CALENDAR_END, CALENDAR_START, calendar
 from hirelake.plans import backup, ingest, reports, sync
 from hirelake.session import build_session, run_time
 from hirelake.sources.tables import SourceTables, table_path
@@ -33,10 +41,11 @@ REPORTS = {
 def _warehouse(spark, args) -> Warehouse:
     warehouse = Warehouse(spark, args.warehouse)
     source = getattr(args, "source", None)
-    if warehouse.current_path("hired_employees") is None and source:
-        warehouse.seed({"departments": table_path(source, "hr_departments"),
-                        "jobs": table_path(source, "hr_jobs"),
-                        "hired_employees": table_path(source, "hired_employees")})
+    if warehouse.current_path("departments") is None and source:
+        names = {"departments": "hr_departments", "jobs": "hr_jobs"}
+        if args.command != "recover":
+            names["hired_employees"] = "hired_employees"
+        warehouse.seed({table: table_path(source, name) for table, name in names.items()})
     return warehouse
 
 
@@ -56,6 +65,23 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--table", required=True)
     p.add_argument("--warehouse", required=True)
     p.add_argument("--backups", required=True)
+    p = commands.add_parser("recover", help="rebuild the hire table from its backup and the loads since")
+    p.add_argument("--source", required=True)
+    p.add_argument("--warehouse", required=True)
+    p.add_argument("--backups", required=True)
+    p = commands.add_parser("calendar", help="replace the stored calendar")
+    p.add_argument("--warehouse", required=True)
+    p.add_argument("--start", required=True)
+    p.add_argument("--end", required=True)
+    p = commands.add_parser("refresh", help="load waiting landing files and write the quarterly report")
+    p.add_argument("--landing", required=True)
+    p.add_argument("--warehouse", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--start", default=CALENDAR_START)
+    p.add_argument("--end", default=CALENDAR_END)
+    p = commands.add_parser("views", help="register the reports as SQL views that follow the tables")
+    p.add_argument("--warehouse", required=True)
+    p.add_argument("--database", required=True)
     p = commands.add_parser("report", help="write a report as Parquet")
     p.add_argument("--warehouse", required=True)
     p.add_argument("--name", required=True, choices=sorted(REPORTS))
@@ -83,8 +109,24 @@ def main(argv: list[str] | None = None) -> int:
               f"{report.unknown_jobs} with unknown job")
     elif args.command == "report":
         invalid = "skip" if args.skip_invalid_dates else "fail"
-        REPORTS[args.name](warehouse, calendar(spark), invalid).write.parquet(args.out)
+        REPORTS[args.name](warehouse, views.stored_calendar(warehouse) or calendar(spark), invalid).write.parquet(args.out)
         print(f"wrote {args.name} to {args.out}")
+    elif args.command == "recover":
+        t = SourceTables(spark, args.source)
+        loads = sync.StagedLoads(t.staged_departments, t.staged_jobs, t.staged_hires)
+        backup.recover_hires(backup.BackupStore(Warehouse(spark, args.backups)), warehouse, loads, run_time())
+        print(f"recovered through load {warehouse.published_batch()}")
+    elif args.command == "calendar":
+        views.fill_calendar(warehouse, args.start, args.end)
+        print(f"calendar from {args.start} to {args.end}")
+    elif args.command == "refresh":
+        report = ingest.load_and_report(warehouse, args.landing, run_time(), args.start, args.end)
+        report.write.parquet(args.out)
+        print(f"published through load {warehouse.published_batch()}, wrote hires_by_quarter to {args.out}")
+    elif args.command == "views":
+        warehouse.database = args.database
+        views.register_views(warehouse)
+        print(f"registered {', '.join(views.VIEWS)} in {args.database}")
     return 0
 
 

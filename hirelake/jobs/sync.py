@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.model import DEPARTMENTS, JOBS
-from hirelake.plans import sync
+from hirelake.jobs.reports import CALENDAR_END, CALENDAR_START
+from hirelake.model import DEPARTMENTS, HIRES, JOBS
+from hirelake.plans import history, sync
 from hirelake.plans.sync import StagedLoads
 from hirelake.session import new_run_folder, run_time
+from hirelake.sources.csv_lines import parse_landing_lines
 from hirelake.sources.tables import SourceTables, table_path
 from hirelake.warehouse import Warehouse, seeded_warehouse
 
@@ -80,6 +82,28 @@ def department_rename_history(spark: SparkSession, source_dir: str) -> DataFrame
     return sync.department_rename_history(t.departments, t.staged_departments)
 
 
+def hire_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every hire row over the staged loads."""
+    t = SourceTables(spark, source_dir)
+    return history.hire_versions(t.hires, t.staged_hires)
+
+
+def report_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hires per department and quarter that a staged load changed, before and after it."""
+    t = SourceTables(spark, source_dir)
+    return history.quarter_restatements(history.hire_versions(t.hires, t.staged_hires), t.departments,
+                                        t.staged_departments, CALENDAR_START, CALENDAR_END)
+
+
+def open_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected hires of the staged loads that are still open after the landing loads."""
+    t = SourceTables(spark, source_dir)
+    columns = ["batch_id", *HIRES.columns]
+    landed = parse_landing_lines(t.landing_lines)[HIRES.name].filter(~F.col("malformed"))
+    staged = history.open_rejects(t.staged_hires.select(*columns))
+    return history.open_rejects(landed.select(*columns), before=staged)
+
+
 def reload_same_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply load 1 twice; table sizes must not change, the error log doubles."""
     t = SourceTables(spark, source_dir)

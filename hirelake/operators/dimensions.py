@@ -1,8 +1,8 @@
-"""Joins between the hire fact and its small dimensions.
+"""Joins between the hire fact and its dimensions.
 
-Dimensions are broadcast only after their row count has been checked against a limit;
-beyond it the join falls back to a shuffle join, so a dimension that grows never
-overloads executor memory.
+No side is marked for broadcast. Spark knows the bytes of the files it reads and, with adaptive
+execution, the bytes that each stage has written, and broadcasts a side only while it is within
+``spark.sql.autoBroadcastJoinThreshold``. A dimension that outgrows it is joined by shuffling.
 """
 
 from __future__ import annotations
@@ -10,38 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a dimension may have to be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
 
-# Outcomes of size checks, by the checked plan and the files it reads. Table versions
-# are written once and never changed in place, so a plan over the same files has the
-# same size; a changed input lists different files and is checked again.
-_checked: dict[tuple, bool] = {}
-
-
-def broadcast_checked(df: DataFrame, rows: int | None = None,
-                      limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``limit`` rows.
-
-    ``rows`` may give a known row count (for example a calendar's day count); otherwise
-    the rows are counted, which for a dimension is a small job.
-    """
-    if rows is None:
-        key = (df.semanticHash(), tuple(sorted(df.inputFiles())), limit)
-        if key not in _checked:
-            # Counting stops after limit + 1 rows, so a large table is never fully scanned.
-            _checked[key] = df.limit(limit + 1).count() <= limit
-        small = _checked[key]
-    else:
-        small = rows <= limit
-    return F.broadcast(df) if small else df
-
-
-def keep_known(fact: DataFrame, fact_key: str, dimension: DataFrame, dim_key: str = "id",
-               dimension_rows: int | None = None) -> DataFrame:
+def keep_known(fact: DataFrame, fact_key: str, dimension: DataFrame, dim_key: str = "id") -> DataFrame:
     """Fact rows whose ``fact_key`` exists in the dimension (NULL keys are dropped)."""
     keys = dimension.select(F.col(dim_key).alias(fact_key))
-    return fact.join(broadcast_checked(keys, dimension_rows), fact_key, "left_semi")
+    return fact.join(keys, fact_key, "left_semi")
 
 
 def flag_known(fact: DataFrame, fact_key: str, dimension: DataFrame, flag: str,
@@ -49,7 +22,7 @@ def flag_known(fact: DataFrame, fact_key: str, dimension: DataFrame, flag: str,
     """Adds boolean ``flag``: True when ``fact_key`` exists in the dimension."""
     keys = (dimension.select(F.col(dim_key).alias(fact_key)).distinct()
             .withColumn(flag, F.lit(True)))
-    joined = fact.join(broadcast_checked(keys), fact_key, "left")
+    joined = fact.join(keys, fact_key, "left")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
@@ -57,4 +30,4 @@ def attach_names(rows: DataFrame, fact_key: str, dimension: DataFrame, name_col:
                  alias: str | None = None, how: str = "inner") -> DataFrame:
     """Adds the dimension's ``name_col`` to rows by key; used after aggregation."""
     names = dimension.select(F.col("id").alias(fact_key), F.col(name_col).alias(alias or name_col))
-    return rows.join(broadcast_checked(names), fact_key, how)
+    return rows.join(names, fact_key, how)

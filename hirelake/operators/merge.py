@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.model import TableSpec
-from hirelake.operators.dimensions import broadcast_checked
 
 _PICK = "_hl_pick"
 
@@ -51,7 +50,7 @@ def upsert(target: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Stored rows whose key has no change, unchanged and with repeats, plus exactly one
     row per changed key. Nothing else is deleted; ``changes`` holds one row per key.
 
-    When the changed keys fit the broadcast limit, the stored rows are filtered against
-    a broadcast key set and never shuffled; otherwise both sides shuffle on the key."""
-    kept = target.join(broadcast_checked(changes.select(spec.key)), spec.key, "left_anti")
+    When the changed keys are few enough for Spark to broadcast them, the stored rows are
+    filtered where they lie; otherwise both sides shuffle on the key."""
+    kept = target.join(changes.select(spec.key), spec.key, "left_anti")
     return kept.unionByName(changes.select(*spec.columns))

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import is_missing, record_text
-from hirelake.operators.dimensions import broadcast_checked
 from hirelake.model import TableSpec
 
 
@@ -86,4 +85,4 @@ def key_violations(df: DataFrame, key: str) -> DataFrame:
 def find_orphans(fact: DataFrame, fact_key: str, dimension: DataFrame, dim_key: str = "id") -> DataFrame:
     """Fact rows whose non-NULL ``fact_key`` is absent from the dimension."""
     keys = dimension.select(F.col(dim_key).alias(fact_key))
-    return fact.filter(F.col(fact_key).isNotNull()).join(broadcast_checked(keys), fact_key, "left_anti")
+    return fact.filter(F.col(fact_key).isNotNull()).join(keys, fact_key, "left_anti")

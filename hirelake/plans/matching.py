@@ -23,8 +23,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.dimensions import broadcast_checked
-
 # Accented Latin letters grouped by the base letter they fold to.
 ACCENT_FOLDS = {
     "a": "àáâãäåāăą", "c": "çćč", "d": "ď", "e": "èéêëēėęě", "i": "ìíîïīį", "l": "ľł", "n": "ñńň",
@@ -95,11 +93,11 @@ def match_department_names(incoming: DataFrame, departments: DataFrame,
                                  F.explode(trigrams(F.col("_norm"))).alias("_g"))
     name_grams = named.select("source", "name", F.size(trigrams(F.col("_norm"))).alias("_na"),
                               F.explode(trigrams(F.col("_norm"))).alias("_g"))
-    shared = (name_grams.join(broadcast_checked(stored_grams), "_g")
+    shared = (name_grams.join(stored_grams, "_g")
               .groupBy("source", "name", "department_id", "department", "_na", "_nb")
               .agg(F.count(F.lit(1)).alias("_shared")))
     scored = shared.withColumn("score", F.col("_shared") / (F.col("_na") + F.col("_nb") - F.col("_shared")))
-    exact = (named.join(broadcast_checked(stored), "_norm")
+    exact = (named.join(stored, "_norm")
              .select("source", "name", "department_id", "department", F.lit(1.0).alias("score")))
     candidates = (exact.withColumn("method", F.lit("exact"))
                   .unionByName(scored.select("source", "name", "department_id", "department", "score",

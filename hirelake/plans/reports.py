@@ -1,8 +1,7 @@
 """The hiring reports.
 
-All reports count rows of the hire fact. The fact is filtered by broadcast semi-joins
-against the size-checked department and job dimensions and by a broadcast join to the
-calendar, then aggregated on integer ids; names are attached to the small aggregate,
+All reports count rows of the hire fact. The fact is filtered by semi-joins against the
+department and job dimensions and by a join to the calendar, then aggregated on integer ids; names are attached to the small aggregate,
 never to fact rows. Names that differ only in letter case or trailing spaces form one
 group, shown as the group's code-point-smallest spelling.
 """
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.dates import checked_hire_date, hire_date, hire_date_valid
 from hirelake.functions.text import name_key, name_order
 from hirelake.operators.calendar import Calendar
-from hirelake.operators.dimensions import attach_names, broadcast_checked, flag_known, keep_known
+from hirelake.operators.dimensions import attach_names, flag_known, keep_known
 from hirelake.operators.numbering import number_rows
 
 QUARTERS = ("Q1", "Q2", "Q3", "Q4")
@@ -43,7 +42,7 @@ def counted_hires(hires: DataFrame, departments: DataFrame, jobs: DataFrame | No
     days = calendar.table.select("FullDate", *[c for c in calendar_columns if c != "FullDate"])
     parse = checked_hire_date if invalid_dates == "fail" else hire_date
     return (rows.withColumn("FullDate", parse(F.col("datetime")))
-            .join(broadcast_checked(days, calendar.rows), "FullDate"))
+            .join(days, "FullDate"))
 
 
 def _shown_name(column: str) -> Column:

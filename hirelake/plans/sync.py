@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.model import DEPARTMENTS, HIRES, JOBS, TableSpec
-from hirelake.operators.dimensions import broadcast_checked
 from hirelake.operators.merge import collapse_per_key, upsert
 from hirelake.operators.quality import error_records, missing_any, rejected_rows, valid_rows
 from hirelake.warehouse import Warehouse
@@ -88,8 +87,8 @@ def staged_orphans(valid_hires: DataFrame, departments: DataFrame, valid_departm
         F.col("id").alias("department_id"), F.col("known_from").alias("_dept_from"))
     job = known_from(jobs, valid_jobs).select(
         F.col("id").alias("job_id"), F.col("known_from").alias("_job_from"))
-    joined = (valid_hires.join(broadcast_checked(dept), "department_id", "left")
-              .join(broadcast_checked(job), "job_id", "left"))
+    joined = (valid_hires.join(dept, "department_id", "left")
+              .join(job, "job_id", "left"))
     unknown = ((F.col("_dept_from").isNull() | (F.col("_dept_from") > F.col("batch_id")))
                | (F.col("_job_from").isNull() | (F.col("_job_from") > F.col("batch_id"))))
     return joined.filter(unknown).select("batch_id", "id", "department_id", "job_id")
@@ -180,11 +179,12 @@ def publish_versions(warehouse: Warehouse, errors: DataFrame, paths: dict[str, s
         on_publish("hires")
 
 
-def write_versions(warehouse: Warehouse, plan: SyncPlan, loads: StagedLoads) -> dict[str, str]:
+def write_versions(warehouse: Warehouse, plan: SyncPlan, loads: StagedLoads, new_hires: bool = False) -> dict[str, str]:
     """The path of every table's new version; independent writes run concurrently. A table for
-    which nothing is staged keeps its version."""
+    which nothing is staged keeps its version, except hires that do not come from it (``new_hires``)."""
     def write(name: str, table: DataFrame, staged: DataFrame) -> str:
-        return warehouse.current_path(name) if staged.isEmpty() else warehouse.write_version(name, table)
+        keep = staged.isEmpty() and not (new_hires and name == HIRES.name)
+        return warehouse.current_path(name) if keep else warehouse.write_version(name, table)
 
     with ThreadPoolExecutor(max_workers=3) as pool:
         versions = {name: pool.submit(write, name, table, staged) for name, table, staged in (
@@ -195,30 +195,32 @@ def write_versions(warehouse: Warehouse, plan: SyncPlan, loads: StagedLoads) ->
 
 def sync_loads(warehouse: Warehouse, loads: StagedLoads, ingested_at: _dt.datetime,
                resume: bool = False, refused: tuple[int, str] | None = None,
-               on_publish=None, run_id: str | None = None) -> int:
+               on_publish=None, run_id: str | None = None, hires: DataFrame | None = None) -> int:
     """Apply ``loads`` in batch order and publish the result; returns the last load applied.
 
     Loads before the first failing one are applied and published; the failing load and
     everything after it change nothing, and ``LoadRejected`` is raised. ``refused`` names
     a load the caller already rejected (for example for too many malformed lines). With
     ``resume`` loads already published are skipped, so a stopped run can simply be
-    started again. ``run_id`` keys the error-log rows (see ``Warehouse.append_errors``)."""
+    started again. ``run_id`` keys the error-log rows (see ``Warehouse.append_errors``).
+    ``hires`` stands in for the published hire table, for example rows from a backup."""
     if resume:
-        loads = loads.only(F.col("batch_id") > warehouse.published_batch())
+        loads = loads.only(F.col("batch_id") > warehouse.resume_point())
     batch_ids = loads.batch_ids()
     if not batch_ids:
         if refused:
             raise LoadRejected(f"load {refused[0]}: {refused[1]}")
         return warehouse.published_batch()
     departments, jobs = warehouse.read("departments"), warehouse.read("jobs")
-    hires = warehouse.read("hired_employees")
+    new_hires = hires is not None
+    hires = hires if new_hires else warehouse.read("hired_employees")
     if refused is None:
         # Common case: check the key rules while the new table versions are written.
         # Versions stay unpublished until the check has passed.
         plan = plan_sync(departments, jobs, hires, loads, ingested_at)
         with ThreadPoolExecutor(max_workers=1) as pool:
             check = pool.submit(first_failing_load, departments, jobs, loads)
-            paths = write_versions(warehouse, plan, loads)
+            paths = write_versions(warehouse, plan, loads, new_hires)
             failing = check.result()
         if failing is None:
             publish_versions(warehouse, plan.errors, paths, batch_ids[-1], on_publish, run_id)
@@ -231,7 +233,8 @@ def sync_loads(warehouse: Warehouse, loads: StagedLoads, ingested_at: _dt.dateti
     if applied:
         good = loads.only(F.col("batch_id") < failing[0])
         plan = plan_sync(departments, jobs, hires, good, ingested_at)
-        publish_versions(warehouse, plan.errors, write_versions(warehouse, plan, good), applied[-1], on_publish, run_id)
+        paths = write_versions(warehouse, plan, good, new_hires)
+        publish_versions(warehouse, plan.errors, paths, applied[-1], on_publish, run_id)
     raise LoadRejected(f"load {failing[0]}: {failing[1]}")
 
 
@@ -241,7 +244,7 @@ def sync_loads_in_order(warehouse: Warehouse, loads: StagedLoads, ingested_at: _
     visible on its own, e.g. when loads arrive as a stream)."""
     last = warehouse.published_batch()
     for batch_id in loads.batch_ids():
-        if resume and batch_id <= warehouse.published_batch():
+        if resume and batch_id <= warehouse.resume_point():
             continue
         last = sync_loads(warehouse, loads.only(F.col("batch_id") == batch_id), ingested_at)
     return last

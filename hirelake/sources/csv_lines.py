@@ -10,9 +10,9 @@ built-in expressions, so everything stays in generated JVM code:
   a text field exceeds the length limit, or the key of a hire line is empty.
 - Empty fields become NULL; text is otherwise kept exactly.
 
-Landing files are read as text with an explicit line separator, one folder per load and
-file (``<landing>/batch_id=<n>/file=<name>/``, the layout Spark writes for partitioned
-text), so every line keeps its load number and file name.
+Landing files are read as text with an explicit line separator. A file's load and table follow
+from its path, ``<landing>/<load>/<name>.csv``; the file may also be a folder of parts, as Spark
+writes it, and its folders may be named ``batch_id=<load>/file=<name>.csv``.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # through the parser as an escape character and a letter, as does the escape itself.
 ESCAPE = "\ue000"
 
+# Load number and file name in the path of a landing file or of one of its parts.
+LANDING_PATH = r"/(?:batch_id=)?(\d+)/(?:file=)?([^/]+\.csv)(?:/[^/]*)?$"
+
 LANDING_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
     T.StructField("batch_id", T.IntegerType()),
@@ -91,10 +94,13 @@ def parse_landing_lines(lines: DataFrame) -> dict[str, DataFrame]:
 
 
 def read_landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every line of the landing files as ``(file_name, batch_id, line)``."""
-    text = (spark.read.schema(LANDING_SCHEMA).option("lineSep", "\n")
-            .option("basePath", landing_dir).text(landing_dir))
-    return landing_lines_of(text)
+    """Every line of the landing files as ``(file_name, batch_id, line)``. Files whose path names
+    no load or no CSV file are left alone."""
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(landing_dir)
+    path = F.col("_metadata.file_path")
+    return landing_lines_of(text.select(
+        "value", F.regexp_extract(path, LANDING_PATH, 1).try_cast("int").alias("batch_id"),
+        F.regexp_extract(path, LANDING_PATH, 2).alias("file")).filter(F.col("batch_id").isNotNull()))
 
 
 def landing_lines_of(text: DataFrame) -> DataFrame:

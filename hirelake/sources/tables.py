@@ -18,6 +18,14 @@ def _with_batch(spec_schema: T.StructType, extra: list[T.StructField]) -> T.Stru
     return T.StructType(extra + list(spec_schema.fields))
 
 
+# Raw lines of CSV files.
+LINES_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("batch_id", T.IntegerType()),
+    T.StructField("line", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "hr_departments": DEPARTMENTS.schema,
     "hr_jobs": JOBS.schema,
@@ -29,12 +37,8 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("batch_id", T.IntegerType()),
         T.StructField("loaded_at", T.TimestampNTZType()),
     ]),
-    "landing_lines": T.StructType([
-        T.StructField("line_id", T.LongType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("batch_id", T.IntegerType()),
-        T.StructField("line", T.StringType()),
-    ]),
+    "landing_lines": LINES_SCHEMA,
+    "delivery_lines": LINES_SCHEMA,
 }
 
 

@@ -13,7 +13,11 @@ Layout under the warehouse root::
     load_errors/run_id=<run>/batch_id=<load>/  error log, one folder per run and load
 
 Each commit record carries the number of the last staged load it contains, so a load
-that is run again resumes after the last published load.
+that is run again resumes after the last published load. A table restored from an older
+backup goes back to that backup's load number, and the loads since then apply again.
+
+A warehouse can show its tables in a database of the session's catalog: every commit then
+moves them to the new versions, so SQL views over them follow (see ``hirelake.views``).
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirelake.model import LOAD_ERRORS_SCHEMA, SPECS
+from hirelake.model import HIRES, LOAD_ERRORS_SCHEMA, SPECS
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -39,9 +43,10 @@ COMMIT_SCHEMA = T.StructType([
 class Warehouse:
     """Final tables of one warehouse root, read and published through a commit log."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database
         self._log: list | None = None
 
     # -- commit log -----------------------------------------------------------------
@@ -61,14 +66,30 @@ class Warehouse:
                 self._log = []
         return self._log
 
-    def commit(self, paths: dict[str, str], batch_id: int) -> None:
-        """Publish table versions: one commit record per table, appended together."""
+    def commit(self, paths: dict[str, str], batch_id: int | dict[str, int]) -> None:
+        """Publish table versions: one commit record per table, appended together. The load
+        number is one for all tables or one for each."""
+        loads = batch_id if isinstance(batch_id, dict) else dict.fromkeys(paths, batch_id)
         seq = max((row.seq for row in self._commits()), default=0) + 1
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        rows = [(seq, name, path, int(batch_id), now) for name, path in paths.items()]
+        rows = [(seq, name, path, int(loads[name]), now) for name, path in paths.items()]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._commit_dir)
         # One writer per warehouse: extend the known log instead of reading it again.
         self._log = self._commits() + [Row(**dict(zip(COMMIT_SCHEMA.names, row))) for row in rows]
+        if self.database:
+            self.show(list(paths))
+
+    def show(self, tables: list[str] | None = None) -> None:
+        """Point the tables of the catalog's database to the published versions."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/catalog'")
+        for table in tables or sorted({row.table_name for row in self._commits()}):
+            name, path = f"`{self.database}`.`{table}`", self.current_path(table)
+            if self.spark.catalog.tableExists(name):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(name)
+            else:
+                columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.read(table).schema)
+                self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{path}'")
 
     def current_path(self, table: str) -> str | None:
         latest = None
@@ -84,8 +105,11 @@ class Warehouse:
 
     def published_batch(self, table: str = "hired_employees") -> int:
         """Last staged load contained in the published version of ``table`` (-1 if none)."""
-        batches = [row.batch_id for row in self._commits() if row.table_name == table]
-        return max(batches, default=-1)
+        return next((row.batch_id for row in reversed(self._commits()) if row.table_name == table), -1)
+
+    def resume_point(self) -> int:
+        """The last load that all final tables contain; applying later ones again is harmless."""
+        return min(self.published_batch(table) for table in SPECS)
 
     # -- tables -----------------------------------------------------------------------
 
@@ -93,12 +117,13 @@ class Warehouse:
         path = self.current_path(table)
         if path is None:
             raise KeyError(f"table {table!r} has no published version in {self.root}")
-        return self.spark.read.schema(SPECS[table].schema).parquet(path)
+        reader = self.spark.read.schema(SPECS[table].schema) if table in SPECS else self.spark.read
+        return reader.parquet(path)
 
     def write_version(self, table: str, df: DataFrame) -> str:
         """Write a complete new version of ``table``; it stays unpublished until committed."""
         path = f"{self.root}/tables/{table}/{uuid.uuid4().hex}"
-        df.select(*SPECS[table].columns).write.parquet(path)
+        (df.select(*SPECS[table].columns) if table in SPECS else df).write.parquet(path)
         return path
 
     def seed(self, tables: dict[str, str], batch_id: int = 0) -> None:
@@ -134,6 +159,17 @@ class Warehouse:
         return logged.select(*[F.col(f.name).cast(f.dataType) for f in LOAD_ERRORS_SCHEMA.fields]).select(*columns)
 
 
+def final_rows(warehouse: Warehouse) -> DataFrame:
+    """The rows of all final tables in one, named by ``table_name``; ``name`` is the department,
+    job title or employee name, and columns that a table lacks are NULL."""
+    parts = []
+    for spec in SPECS.values():
+        source = {"id": "id", "name": spec.columns[1]} | {c: c for c in HIRES.columns[2:] if c in spec.columns}
+        parts.append(warehouse.read(spec.name).select(F.lit(spec.backup_name).alias("table_name"), *[
+            (F.col(source[c]) if c in source else F.lit(None)).cast(HIRES.dtype(c)).alias(c) for c in HIRES.columns]))
+    return parts[0].union(parts[1]).union(parts[2])
+
+
 def seeded_warehouse(spark: SparkSession, root: str, departments: str, jobs: str,
                      hires: str) -> Warehouse:
     """A warehouse whose first versions are the given Parquet paths (no copy is made)."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from hirelake.model import DEPARTMENTS
-from hirelake.operators.dimensions import broadcast_checked
+from hirelake.operators.dimensions import attach_names
 from hirelake.warehouse import Warehouse
 
 
@@ -26,8 +26,20 @@ def test_latest_commit_wins_and_survives_a_new_reader(spark):
     assert reader.published_batch() == -1
 
 
-def test_broadcast_only_within_the_limit(spark):
-    small = spark.createDataFrame([(i,) for i in range(10)], "id bigint")
-    assert broadcast_checked(small, limit=5) is small
-    assert broadcast_checked(small, limit=100) is not small
-    assert broadcast_checked(small, rows=10**9) is small
+def test_dimension_is_broadcast_only_while_it_is_small(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(50_000).selectExpr("id", "sha2(CAST(id AS STRING), 256) AS department").write.parquet(f"{root}/d")
+    fact = spark.range(50_000).selectExpr("id % 7 AS department_id")
+    joined = attach_names(fact, "department_id", spark.read.parquet(f"{root}/d"), "department")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    plans = {}
+    try:
+        for size in ("100m", "10k"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+            again = joined.select("*")
+            assert again.count() == 50_000
+            plans[size] = again._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plans["100m"]
+    assert "SortMergeJoin" in plans["10k"]
