@@ -5,17 +5,14 @@ to the stored departments despite letter case, accents, punctuation and small sp
 differences:
 
 1. Names are normalised: lower case, Latin accents folded to their base letters,
-   ``&`` read as "and", anything but letters and digits turned into single spaces, and
-   common department words in Spanish, French and German replaced by their English
-   equivalents (``GLOSSARY``).
-2. Equal normalised names match with score 1 ("exact").
-3. Otherwise candidates share character trigrams of the padded normalised name. The
-   stored side is a dimension, broadcast after a size check, so every incoming trigram
-   meets at most that many candidates; the Jaccard similarity of the trigram sets
-   scores each pair and the best-scoring department wins ("trigram").
-
-Words outside the glossary are not translated. A match below ``threshold`` is reported
-with ``matched`` false so a person can review it.
+   ``&`` read as "and", and anything but letters and digits turned into single spaces.
+2. Equal normalised names match, directly or once common department words in Spanish, French
+   and German are replaced by their English equivalents (``GLOSSARY``): method "exact".
+3. Names left over match if one letter was left out, added or mistaken: method "typo". Both sides
+   are indexed by their spellings with one letter left out, so a name meets only those stored
+   names that share such a spelling, never all that have common letters.
+
+Words outside the glossary are not translated, and names of up to three letters need be equal.
 """
 
 from __future__ import annotations
@@ -25,7 +22,7 @@ from pyspark.sql import functions as F
 
 # Accented Latin letters grouped by the base letter they fold to.
 ACCENT_FOLDS = {
-    "a": "àáâãäåāăą", "c": "çćč", "d": "ď", "e": "èéêëēėęě", "i": "ìíîïīį", "l": "ľł", "n": "ñńň",
+    "a": "àáâãäåāăą", "c": "çćč", "d": "ď", "e": "èéêëēėęě", "i": "ìíîïīįı", "l": "ľł", "n": "ñńň",
     "o": "òóôõöøōő", "r": "ŕř", "s": "śšş", "t": "ť", "u": "ùúûüūůűų", "y": "ýÿ", "z": "źżž",
 }
 ACCENTED = "".join(ACCENT_FOLDS.values())
@@ -63,54 +60,72 @@ GLOSSARY = {
 }
 
 
+# Shortest name in which a wrong letter is still a typo.
+LEAST_LETTERS = 4
+
+
 def normalised_name(name: Column) -> Column:
-    folded = F.translate(F.lower(name), ACCENTED, FOLDED)
-    words = F.split(F.trim(F.regexp_replace(F.regexp_replace(folded, "&", " and "), r"[^\p{L}\p{N}]+", " ")), " ")
+    """The name's words in lower case without accents and signs."""
+    # Capitals of these letters do not lead back to them.
+    lower = F.replace(F.replace(F.lower(name), F.lit("ß"), F.lit("ss")), F.lit("ς"), F.lit("σ"))
+    folded = F.translate(F.regexp_replace(lower, r"\p{M}", ""), ACCENTED, FOLDED)
+    return F.trim(F.regexp_replace(F.regexp_replace(folded, "&", " and "), r"[^\p{L}\p{N}]+", " "))
+
+
+def in_english(normalised: Column) -> Column:
+    """A normalised name with its glossary words replaced."""
     glossary = F.create_map(*[F.lit(x) for pair in GLOSSARY.items() for x in pair])
-    english = F.transform(words, lambda w: F.coalesce(F.element_at(glossary, w), w))
-    return F.trim(F.array_join(english, " "))
-
-
-def trigrams(normalised: Column) -> Column:
-    """The set of character trigrams of `` name `` (padded with one space each side)."""
-    padded = F.concat(F.lit(" "), normalised, F.lit(" "))
-    starts = F.sequence(F.lit(1), F.greatest(F.length(padded) - 2, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.substring(padded, i, 3)))
-
-
-def match_department_names(incoming: DataFrame, departments: DataFrame,
-                           threshold: float = 0.5) -> DataFrame:
-    """Best stored department for every distinct incoming ``(source, name)``."""
-    names = (incoming.filter(F.col("name").isNotNull()).select("source", "name").distinct()
-             .withColumn("_norm", normalised_name(F.col("name"))))
-    stored = (departments.filter(F.col("department").isNotNull())
-              .select(F.col("id").alias("department_id"), "department")
-              .withColumn("_norm", normalised_name(F.col("department"))))
-    # Names without a letter or digit have nothing to match by.
-    stored, named = stored.filter("_norm <> ''"), names.filter("_norm <> ''")
-    stored_grams = stored.select("department_id", "department",
-                                 F.size(trigrams(F.col("_norm"))).alias("_nb"),
-                                 F.explode(trigrams(F.col("_norm"))).alias("_g"))
-    name_grams = named.select("source", "name", F.size(trigrams(F.col("_norm"))).alias("_na"),
-                              F.explode(trigrams(F.col("_norm"))).alias("_g"))
-    shared = (name_grams.join(stored_grams, "_g")
-              .groupBy("source", "name", "department_id", "department", "_na", "_nb")
-              .agg(F.count(F.lit(1)).alias("_shared")))
-    scored = shared.withColumn("score", F.col("_shared") / (F.col("_na") + F.col("_nb") - F.col("_shared")))
-    exact = (named.join(stored, "_norm")
-             .select("source", "name", "department_id", "department", F.lit(1.0).alias("score")))
-    candidates = (exact.withColumn("method", F.lit("exact"))
-                  .unionByName(scored.select("source", "name", "department_id", "department", "score",
-                                             F.lit("trigram").alias("method"))))
-    best = candidates.groupBy("source", "name").agg(
-        F.max_by(F.struct("department_id", "department", "method"),
-                 F.struct(F.col("score"), (F.col("method") == "exact"), -F.col("department_id"))).alias("_b"),
-        F.max("score").alias("score"))
-    unmatched = names.join(best.select("source", "name"), ["source", "name"], "left_anti").select(
-        "source", "name", F.lit(None).cast("bigint").alias("department_id"),
-        F.lit(None).cast("string").alias("department"), F.lit(0.0).alias("score"), F.lit("none").alias("method"))
-    found = best.select("source", "name", "_b.department_id", "_b.department", "score", "_b.method")
-    return (found.unionByName(unmatched)
-            .withColumn("matched", F.col("score") >= threshold)
-            .select("source", F.col("name").alias("incoming_name"), "department_id", "department",
-                    F.col("score").cast("double"), "method", "matched"))
+    words = F.transform(F.split(normalised, " "), lambda w: F.coalesce(F.element_at(glossary, w), w))
+    return F.array_join(words, " ")
+
+
+def spellings(normalised: Column) -> Column:
+    """Hashes of the name and of the name with each letter left out."""
+    places = F.sequence(F.lit(1), F.greatest(F.length(normalised), F.lit(1)))
+    shorter = F.transform(places, lambda i: F.xxhash64(
+        F.concat(F.substring(normalised, F.lit(1), i - 1), F.substring(normalised, i + 1, F.length(normalised)))))
+    return F.array_distinct(F.array_append(shorter, F.xxhash64(normalised)))
+
+
+def match_department_names(incoming: DataFrame, departments: DataFrame) -> DataFrame:
+    """The stored department that every distinct incoming ``(source, name)`` means.
+
+    Equal matches come before translated ones and those before typos; among equals the smallest
+    id wins. Names without a match have method "none"; NULL names are left out."""
+    named = (incoming.filter(F.col("name").isNotNull()).select("source", "name").distinct()
+             .withColumn("norm", normalised_name(F.col("name"))))
+    # Spellings that several departments share are one, under the smallest id.
+    stored = (departments.select("id", "department", normalised_name(F.col("department")).alias("norm"))
+              .filter("norm <> ''").groupBy("norm").agg(F.min(F.struct("id", "department")).alias("found")))
+
+    def found(candidates: DataFrame, method: str, score: Column) -> DataFrame:
+        return candidates.select("source", "name", "norm", "found", score.alias("score"), F.lit(method).alias("method"))
+
+    equal = found(named.join(stored, "norm"), "exact", F.lit(1.0))
+    english = stored.groupBy(in_english(F.col("norm")).alias("english")).agg(F.min("found").alias("found"))
+    translated = found(_without(named, equal).withColumn("english", in_english(F.col("norm"))).join(english, "english"),
+                       "exact", F.lit(1.0))
+    exact = equal.unionByName(translated)
+
+    long = F.length("norm") >= LEAST_LETTERS
+    left = _without(named, exact).filter(long).withColumn("spelling", F.explode(spellings(F.col("norm"))))
+    index = stored.filter(long).select(F.col("norm").alias("stored_norm"), "found", F.explode(spellings(F.col("norm"))).alias("spelling"))
+    wrong = F.levenshtein("norm", "stored_norm", 2)
+    similar = (left.join(index, "spelling").withColumn("wrong", wrong).filter(F.col("wrong").between(0, 2))
+               .groupBy("source", "name", "norm").agg(F.min(F.struct("wrong", "found")).alias("best")))
+    typos = found(similar.withColumn("found", F.col("best.found")), "typo",
+                  1 - F.col("best.wrong") / F.length("norm"))
+    matched = exact.unionByName(typos)
+    return (named.join(matched.drop("norm"), ["source", "name"], "left")
+            .select("source", F.col("name").alias("incoming_name"), F.col("found.id").alias("department_id"),
+                    "found.department", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"),
+                    F.coalesce("method", F.lit("none")).alias("method"), F.col("found").isNotNull().alias("matched")))
+
+
+def _without(names: DataFrame, matched: DataFrame) -> DataFrame:
+    return names.join(matched.select("source", "name"), ["source", "name"], "left_anti")
+
+
+def accuracy(pairs: DataFrame) -> DataFrame:
+    """The share of right matches of each kind of labelled pairs (``kind``, ``correct``)."""
+    return pairs.groupBy("kind").agg(F.count(F.lit(1)).alias("pairs"), F.avg(F.col("correct").cast("int")).alias("right"))

@@ -38,3 +38,12 @@ def test_names_in_other_scripts_match_only_their_equals(spark):
     got = {r.incoming_name: (r.department_id, r.matched) for r in match_department_names(incoming, departments).collect()}
     assert got["法務部"] == (2, True)
     assert not got["Продажи"][1] and got["---"] == (None, False)
+
+
+def test_one_wrong_letter_matches_and_more_do_not(spark):
+    departments = spark.createDataFrame([(5, "Logistics"), (2, "logistics "), (3, "IT"), (4, "Straße " * 50)],
+                                        "id bigint, department string")
+    names = {"Logistcs": 2, "Logisticss": 2, "Logistixs": 2, "Logisitcs": 2, "Lgistcs North": None, "Logistics Manager": None,
+             "HT": None, "it": 3, "STRASSE " * 50: 4, "": None}
+    incoming = spark.createDataFrame([("f", name) for name in names], "source string, name string")
+    assert {r.incoming_name: r.department_id for r in match_department_names(incoming, departments).collect()} == names
