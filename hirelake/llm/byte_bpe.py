@@ -21,7 +21,7 @@ import itertools
 import json
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -98,24 +98,62 @@ class _Pieces(dict):
         super().__init__()
         self._tokenizer, self._prefix, self._capacity = tokenizer, prefix, capacity
         self._signs: dict[str, bytes] = {}
+        self._again: set[str] = set()
+        self._bytes = 0
+        self._line_break, = tokenizer.encode("\n", add_special_tokens=False).ids
+
+    def clear(self) -> None:
+        super().clear()
+        self._signs.clear()
+        self._again.clear()
+        self._bytes = 0
+
+    @staticmethod
+    def _size(words: Collection[str]) -> int:
+        """About the bytes that words take with their ids and places in the table."""
+        return sum(map(len, words)) * 3 + 250 * len(words)
 
     def learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self]
-        if len(self) + len(new) > self._capacity:
+        if self._bytes > self._capacity:
+            # Most words never come again; those that did are kept.
+            kept = {w: self[w] for w in self._again}
             self.clear()
-            new = list(words)
+            if self._size(kept) < self._capacity // 2:
+                self.update(kept)
+                self._bytes = self._size(kept)
+        self._again |= words & self.keys()
+        new = [w for w in words if w not in self]
+        self._bytes += self._size(new)
         self.update(dict.fromkeys(new))
         # The pattern also cuts between a letter or digit and the signs that end a word.
         stems = [w.rstrip(SIGNS) for w in new]
         whole = [w for w, stem in zip(new, stems) if w and not w[0].isspace() and not stem[-1:].isalnum()]
         parts = {stem for stem in stems if stem[-1:].isalnum() and not stem[0].isspace()}
         parts = [*(p for p in parts if self.get(p) is None), *whole]
-        encoded = self._tokenizer.encode_batch_fast([self._prefix + p for p in parts], add_special_tokens=False)
-        self.update((p, array("I", e.ids).tobytes()) for p, e in zip(parts, encoded))
+        self.update(zip(parts, self._encoded(parts)))
         for word, stem in zip(new, stems):
             if len(stem) < len(word) and (ids := self.get(stem)) and self[word] is None:
                 self[word] = ids + self._ends_in(word[len(stem):])
 
+    def _encoded(self, parts: list[str]) -> Iterator[bytes]:
+        """The ids of each part. Many are encoded as one text, a line each: nothing joins over a
+        line break unless white space stands before it."""
+        closed = [p for p in parts if not p[-1].isspace()]
+        lines = ["\n".join(self._prefix + p for p in closed[i:i + 1000]) for i in range(0, len(closed), 1000)]
+        ids = (array("I", e.ids) for e in self._tokenizer.encode_batch_fast(lines, add_special_tokens=False))
+        found = dict(zip(closed, itertools.chain.from_iterable(map(self._split, ids))))
+        for part in parts:
+            yield found[part] if part in found else array(
+                "I", self._tokenizer.encode(self._prefix + part, add_special_tokens=False).ids).tobytes()
+
+    def _split(self, ids: array) -> Iterator[bytes]:
+        numbers = np.frombuffer(ids, "<u4")
+        stops = np.append(np.flatnonzero(numbers == self._line_break), len(numbers)).tolist()
+        raw, start = ids.tobytes(), 0
+        for stop in stops:
+            yield raw[4 * start:4 * stop]
+            start = stop + 1
+
     def _ends_in(self, signs: str) -> bytes:
         if signs not in self._signs:
             self._signs[signs] = array("I", self._tokenizer.encode(signs, add_special_tokens=False).ids).tobytes()
@@ -123,16 +161,17 @@ class _Pieces(dict):
 
 
 class Encoder:
-    """Encodes texts to ids, given as little-endian unsigned 32-bit bytes."""
+    """Encodes texts to ids, given as little-endian unsigned 32-bit bytes. What it learns about
+    words takes about ``capacity`` bytes, and as much again for the words of one slice of text."""
 
-    def __init__(self, tokenizer_json: str, capacity: int = 800_000):
+    def __init__(self, tokenizer_json: str, capacity: int = 64_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True  # special strings are ordinary text
-        self._first = _Pieces(self._tokenizer, "", capacity)
-        self._later = _Pieces(self._tokenizer, " ", capacity)
+        self._first = _Pieces(self._tokenizer, "", capacity // 4)
+        self._later = _Pieces(self._tokenizer, " ", capacity // 4 * 3)
         self._line_break = self._whole("\n")
 
     def _whole(self, text: str) -> bytes:
@@ -147,6 +186,11 @@ class Encoder:
             for text, words in zip(some, lines):
                 yield self._by_words(text, words)
 
+    def forget(self) -> None:
+        """Free the words learnt."""
+        self._first.clear()
+        self._later.clear()
+
     def _by_words(self, text: str, lines: list[list[str]]) -> bytes:
         if not text:
             return b""
@@ -214,7 +258,7 @@ def character_offsets(text: str, ids: bytes, table: list[bytes]) -> np.ndarray:
 
 @functools.lru_cache(maxsize=2)
 def encoder(tokenizer_json: str) -> Encoder:
-    """The encoder of a Python worker, kept from task to task with the words it knows."""
+    """The encoder of a Python worker, kept from task to task without the words it learnt."""
     return Encoder(tokenizer_json)
 
 
@@ -253,7 +297,10 @@ def encode(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str =
         fields.append(T.StructField(offsets, T.ArrayType(T.IntegerType())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in itertools.chain(batches, [None]):
+            if batch is None:  # the task ends; its worker may wait long for another
+                encoder(tokenizer_json).forget()
+                return
             texts = batch.column(len(rest)).to_pylist()
             encoded = list(encoder(tokenizer_json).encode(texts))
             columns = [*batch.columns[:-1], pa.array(encoded, pa.binary())]

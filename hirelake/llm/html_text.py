@@ -2,11 +2,12 @@
 
 The page becomes a tree. Each paragraph passes points for its length and its commas to its
 parent and half of them to its grandparent; the share of a container's text that lies in
-links discounts its points. The container with the most points is in the article: the article
-is the article or main element around it, if any, together with all siblings that have
-paragraphs and are not mostly links. Navigation, forms, scripts,
-adverts, notices and reader comments are dropped by element, role and class name before. A
-class name alone drops no element with most of the page's text: it discounts its points.
+links discounts its points. The container with the most points, those in article or main elements
+first, is in the article: the article
+is the article or main element around it or, if the page has none, the container with all
+siblings that have text and are not mostly links. Navigation, forms, scripts, adverts, notices
+and reader comments are dropped before by element, role and class name, however much text they
+hold. A class name drops no element around the article, nor the page's only text.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ AROUND = frozenset(
     "sidebar social sponsor sponsored subscribe toolbar widget".split())
 # Elements that such names say nothing about: they name what else the page has.
 NEVER_BY_NAME = frozenset("html body main article".split())
-# Share of its points that an element of such a name keeps if it holds most of the page's text.
-NAMED_SHARE = 0.25
+# Words beside them that tell how a page is laid out, such as in "with-sidebar" or "comments-open".
+LAYOUT = frozenset("closed disabled enabled has no open with without".split())
 # Roles of such parts.
 AROUND_ROLES = frozenset(
     "alert banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
@@ -56,12 +57,13 @@ BASE_POINTS, CHARS_PER_POINT, MOST_LENGTH_POINTS = 1.0, 100, 3.0
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "points", "around", "named", "length")
+    __slots__ = ("tag", "parent", "children", "points", "around", "named", "length", "linked", "inside")
 
     def __init__(self, tag: str, parent: "Node | None", around: bool = False, named: bool = False):
         self.tag, self.parent, self.around, self.named = tag, parent, around, named
         self.children: list[Node | str] = []
-        self.points, self.length = 0.0, 0
+        self.points, self.length, self.linked = 0.0, 0, 0
+        self.inside = parent is not None and parent.inside  # an article or main element
 
 
 class TreeBuilder(HTMLParser):
@@ -70,14 +72,25 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.here = Node("#root", None)
+        self.named: list[Node] = []
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self._end({"p"}, BLOCKS - {"p"})
         if tag in ENDS_OPEN:
             self._end(ENDS_OPEN[tag], SCOPES)
+        named = _is_named(attrs)
         node = Node(tag, self.here, tag in DROPPED or tag not in ("html", "body") and _is_around(attrs),
-                    tag not in NEVER_BY_NAME and _is_named(attrs))
+                    named and tag not in NEVER_BY_NAME)
+        if node.named:
+            self.named.append(node)
+        if tag in ("article", "main") and not named:
+            node.inside = True
+            # What lies around an article is no part beside it.
+            holder = self.here
+            while holder is not None:
+                holder.named = False
+                holder = holder.parent
         self.here.children.append(node)
         if tag not in VOID:
             self.here = node
@@ -112,16 +125,17 @@ def _is_around(attrs: list[tuple[str, str | None]]) -> bool:
 
 
 def _is_named(attrs: list[tuple[str, str | None]]) -> bool:
-    return any(name in ("class", "id") and value and not AROUND.isdisjoint(re.split(r"[^a-z]+", value.lower()))
-               for name, value in attrs)
+    names = [re.split(r"[^a-z]+", name) for key, value in attrs if key in ("class", "id") and value
+             for name in value.lower().split()]
+    return any(not AROUND.isdisjoint(words) and LAYOUT.isdisjoint(words) for words in names)
 
 
-def _drop_named(root: Node) -> list[Node]:
-    """Drop the elements named like parts around an article, but for those that hold most of the
-    text outside links; these are returned."""
+def _measure(root: Node) -> None:
+    """Count the characters of every element, and those of them in links."""
     found, stack = [], [root]
     while stack:
         node = stack.pop()
+        node.length = node.linked = 0
         if not node.around:
             found.append(node)
             for child in node.children:
@@ -131,13 +145,15 @@ def _drop_named(root: Node) -> list[Node]:
                     node.length += len(child.strip())
     for node in reversed(found):
         if node.tag == "a":
-            node.length = 0
+            node.linked = node.length
         if node.parent is not None:
             node.parent.length += node.length
-    named = [node for node in found if node.named]
-    for node in named:
-        node.around = 2 * node.length <= root.length
-    return [node for node in named if not node.around]
+            node.parent.linked += node.linked
+
+
+def _link_share(node: Node) -> float:
+    """Characters in links over all characters."""
+    return node.linked / node.length if node.length else 0.0
 
 
 def main_text(html: str | None) -> str:
@@ -147,55 +163,42 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(UNFINISHED_TAG.sub("", html))
     builder.close()
-    named = _drop_named(builder.root)
+    named = [node for node in builder.named if node.named and not node.around]
+    for node in named:
+        node.around = True
+    _measure(builder.root)
+    if not builder.root.length:
+        for node in named:
+            node.around = False
+        _measure(builder.root)
     containers = _score(builder.root)
     if not containers:
         return "\n".join(_blocks([builder.root]))
-    links = {id(node): _link_share(node) for node in containers}
-    rated = [(node.points * (1 - links[id(node)]), -i, node) for i, node in enumerate(containers)]
-    best = top = max(rated)[2]
-    holders, node, inside = set(), best, False
-    while node is not None:
-        holders.add(id(node))
-        if node.tag in ("article", "main") and not inside:
-            top, inside = node, True
+    best = max((node.inside, node.points * (1 - _link_share(node)), -i, node) for i, node in enumerate(containers))[3]
+    node = best
+    while node is not None and node.tag not in ("article", "main"):
         node = node.parent
-    for node in named:
-        node.around = id(node) not in holders
-    if top.parent is None:
-        return "\n".join(_blocks([top]))
-    return "\n".join(_blocks([child for child in top.parent.children if child is top or isinstance(child, Node) and _belongs(child)]))
-
-
-def _belongs(sibling: Node) -> bool:
-    """Whether an element has a paragraph and is not mostly links."""
-    stack = [sibling]
-    while stack:
-        node = stack.pop()
-        if not node.around:
-            if node.tag in SCORED and _own_text(node).strip():
-                return _link_share(sibling) < 0.5
-            stack.extend(child for child in node.children if isinstance(child, Node))
-    return False
+    if node is not None or best.parent is None:
+        return "\n".join(_blocks([node or best]))
+    return "\n".join(_blocks([child for child in best.parent.children
+                              if child is best or isinstance(child, Node) and child.length and _link_share(child) < 0.5]))
 
 
 def _score(root: Node) -> list[Node]:
     """Give every container its points; containers with points in page order."""
     scored: dict[int, Node] = {}
-    stack = [(root, 1.0)]
+    stack = [root]
     while stack:
-        node, weight = stack.pop()
+        node = stack.pop()
         if node.around:
             continue
-        if node.named:
-            weight *= NAMED_SHARE
         if node.tag in SCORED and (text := _own_text(node).strip()):
             points = BASE_POINTS + text.count(",") + min(len(text) / CHARS_PER_POINT, MOST_LENGTH_POINTS)
             for share, holder in ((1.0, node.parent), (0.5, node.parent.parent)):
                 if holder is not None:
-                    holder.points += share * weight * points
+                    holder.points += share * points
                     scored[id(holder)] = holder
-        stack.extend((child, weight) for child in reversed(node.children) if isinstance(child, Node))
+        stack.extend(child for child in reversed(node.children) if isinstance(child, Node))
     return list(scored.values())
 
 
@@ -211,21 +214,6 @@ def _own_text(node: Node) -> str:
     return "".join(parts)
 
 
-def _link_share(node: Node) -> float:
-    """Characters in links over all characters."""
-    total = linked = 0
-    stack: list[tuple[Node | str, bool]] = [(node, False)]
-    while stack:
-        item, link = stack.pop()
-        if isinstance(item, str):
-            size = len(item.strip())
-            total += size
-            linked += size * link
-        elif not item.around:
-            stack.extend((child, link or item.tag == "a") for child in item.children)
-    return linked / total if total else 0.0
-
-
 def _blocks(nodes: list[Node]) -> Iterator[str]:
     """The text of each block, white space turned into single spaces."""
     parts: list[str] = []

@@ -12,6 +12,7 @@ Runs are packed where the documents lie: no shuffle, and a task holds one run at
 
 from __future__ import annotations
 
+from array import array
 from collections import deque
 from collections.abc import Iterator
 
@@ -21,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from hirelake.llm.byte_bpe import byte_table, encoder
+from hirelake.llm.byte_bpe import byte_table, rank_encoder
 
 # Penalties in ids of padding.
 SENTENCE_PENALTY = 1.0
@@ -112,15 +113,15 @@ def pack(docs: DataFrame, tokenizer_json: str, width: int = 1024, end_id: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends_sentence = sentence_ends(byte_table(tokenizer_json))
+        encode = rank_encoder(tokenizer_json).encode_ordinary
         sequence = TaskContext.get().partitionId() * TASK_SEQUENCES
         names: list[int | None] = []
         texts: list[bytes] = []
         size = 0
         for batch in batches:
-            keys = batch.column(0).to_pylist()
-            for key, ids in zip(keys, encoder(tokenizer_json).encode(batch.column(1).to_pylist())):
+            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 names.append(key)
-                texts.append(ids + separator)
+                texts.append(array("I", encode(text.as_py() or "")).tobytes() + separator)
                 size += len(texts[-1]) // 4
                 if size >= RUN_IDS:
                     packed, sequence = _pack_run(names, texts, ends_sentence, width, sequence)

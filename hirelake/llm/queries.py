@@ -99,15 +99,17 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document encoded by the multilingual ranks and decoded again, as digests."""
+    """Every document encoded by the multilingual ranks and decoded again, as digests of its ids,
+    of the characters they start at, and of the decoded bytes."""
     with open(tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb") as file:
         tokenizer = byte_bpe.tokenizer_from_ranks(file.read())
-    encoded = byte_bpe.encode(read(spark, sf_dir, "documents").select("doc_id", "text"), tokenizer)
+    encoded = byte_bpe.encode(read(spark, sf_dir, "documents").select("doc_id", "text"), tokenizer, offsets="offsets")
     return byte_bpe.decode(encoded, tokenizer).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.xxhash64("offsets").alias("offsets_hash"))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -120,7 +122,7 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 URL_RULES = [
     url_reputation.Rule("allow", "org", "/"),
     url_reputation.Rule("block", "example.org", "/es/"),
-    url_reputation.Rule("allow", "example.org", "/en/1"),
+    url_reputation.Rule("block", "example.org", "/en/1"),
     url_reputation.Rule("allow", "com", "/fr/"),
     url_reputation.Rule("block", "com", "/de/"),
 ]

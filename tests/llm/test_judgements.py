@@ -3,6 +3,9 @@ and chats are made up for the tests."""
 
 from __future__ import annotations
 
+import html
+import re
+
 from hirelake.llm import chat, html_text, queries, toxicity, transcripts, url_reputation
 from tests.llm.conftest import words
 
@@ -60,6 +63,48 @@ def test_short_sections_stay():
         assert html_text.main_text(page) == "\n".join([long] * 20 + [short])
 
 
+def test_comments_and_notices_stay_out_and_plain_text_in():
+    text = "<p>A paragraph.</p>" * 3
+    comments = "<div class='comments'>{}</div>".format("<div class='comment'><p>Nice, really nice, thanks for it.</p></div>" * 20)
+    wordpress = "<ol class='comment-list'><li><article class='comment-body'><p>Nice, thanks, really.</p></article></li></ol>" * 9
+    want = "\n".join(["A paragraph."] * 3)
+    for page in (f"<article>{text}</article>{comments}", f"<article>{text}{comments}</article>", f"<div>{text}</div>{comments}",
+                 f"<div class='widget'><article>{text}</article></div>{wordpress}",
+                 f"<article>{text}</article><div><p>Subscribe to our newsletter, it is free, weekly, and short.</p></div>"):
+        assert html_text.main_text(f"<body>{page}</body>") == want
+    plain = f"<body><div>{text}</div><div>The end of it.</div><div><a href='/'>Next page</a></div></body>"
+    assert html_text.main_text(plain) == f"{want}\nThe end of it."
+    assert html_text.main_text(f"<div class='comments'>{text}</div>") == want  # the page's only text
+
+
+def test_pages_equal_their_article_elements(spark, data_root):
+    """Every given page has one article element, whose blocks are its text."""
+    pages = queries.page_texts(spark, f"{data_root}/sf0.001").join(
+        spark.read.parquet(f"{data_root}/sf0.001/pages.parquet").select("page_id", "html"), "page_id").collect()
+    for page in pages:
+        article = re.search(r"<article[^>]*>(.*)</article>", page.html or "", re.S)
+        if article:
+            inner = re.sub(r"(?s)<(script|style|aside|nav|form)\b.*?</\1>|<!--.*?-->", "", article[1])
+            words = html.unescape(re.sub(r"<[^>]*>", " ", inner)).split()
+            assert "".join(page.text.split()) == "".join(words), page.page_id
+
+
+def test_registered_url_rules(spark, tmp_path):
+    """Rules compared with a plain reading of them; the last fitting one in order of length wins."""
+    rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+    hosts = ["org", "a.org", "example.org", "www.example.org", "myexample.org", "b.com", "com", "a.net"]
+    urls = [f"https://{host}{path}" for host in hosts for path in ("", "/", "/es/1", "/en/12", "/en/2", "/fr/x", "/de/", "/de")]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = {r.page_id: r for r in queries.url_verdicts(spark, str(tmp_path)).collect()}
+    for i, url in enumerate(urls):
+        host, slash, path = url.removeprefix("https://").partition("/")
+        fitting = [(len(h + p), h + p, v) for h, p, v in rules if f".{host}".endswith(f".{h}") and (slash + path).startswith(p)]
+        _, name, verdict = max(fitting, default=(0, None, found[i].verdict))
+        assert (found[i].rule, found[i].verdict) == (name, verdict), url
+
+
 def test_url_verdicts(spark):
     rules = [url_reputation.Rule("allow", "org"), url_reputation.Rule("block", "a.org", "/x/")]
     urls = ["http://A.org/x/1?q#f", "https://b.a.org/y", "http://aorg/", None, "no scheme", "http://bad.com#/x"]
