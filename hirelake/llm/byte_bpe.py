@@ -40,6 +40,9 @@ SIGNS = ".,;:!?()[]{}\"*#%&$|"
 # Characters of text that are split into words at a time; bounds a task's memory.
 SLICE_CHARS = 1_000_000
 
+# Rows that are decoded at a time.
+DECODED_ROWS = 500
+
 
 def byte_characters() -> list[str]:
     """The printable character that stands for each byte in a byte-level vocabulary.
@@ -297,19 +300,19 @@ def encode(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str =
         fields.append(T.StructField(offsets, T.ArrayType(T.IntegerType())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in itertools.chain(batches, [None]):
-            if batch is None:  # the task ends; its worker may wait long for another
-                encoder(tokenizer_json).forget()
-                return
-            texts = batch.column(len(rest)).to_pylist()
-            encoded = list(encoder(tokenizer_json).encode(texts))
-            columns = [*batch.columns[:-1], pa.array(encoded, pa.binary())]
-            if offsets:
-                table = byte_table(tokenizer_json)
-                columns.append(pa.array(
-                    [character_offsets(t or "", i, table)[:, 0] for t, i in zip(texts, encoded)],
-                    pa.list_(pa.int32())))
-            yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in fields])
+        known = encoder(tokenizer_json)
+        for batch in batches:
+            done = 0
+            for texts in slices(batch.column(len(rest)).to_pylist()):
+                encoded = list(known.encode(texts))
+                columns = [*(c.slice(done, len(texts)) for c in batch.columns[:-1]), pa.array(encoded, pa.binary())]
+                if offsets:
+                    table = byte_table(tokenizer_json)
+                    starts = [character_offsets(t, i, table)[:, 0].astype(np.int32) for t, i in zip(texts, encoded)]
+                    columns.append(pa.array(starts, pa.list_(pa.int32())))
+                yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in fields])
+                done += len(texts)
+        known.forget()  # the worker may wait long for another task
 
     return docs.select(*rest, F.col(text).cast("string")).mapInArrow(run, T.StructType(fields))
 
@@ -325,7 +328,9 @@ def decode(docs: DataFrame, tokenizer_json: str, ids: str = "ids", decoded: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = byte_table(tokenizer_json)
         for batch in batches:
-            raw = [decode_bytes(i or b"", table) for i in batch.column(rest.index(ids)).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(raw, pa.binary())], names=schema.names)
+            for start in range(0, len(batch), DECODED_ROWS):
+                some = batch.slice(start, DECODED_ROWS)
+                raw = pa.array((decode_bytes(i.as_py() or b"", table) for i in some.column(rest.index(ids))), pa.binary())
+                yield pa.RecordBatch.from_arrays([*some.columns, raw], names=schema.names)
 
     return docs.select(*rest).mapInArrow(run, schema)

@@ -103,13 +103,14 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     of the characters they start at, and of the decoded bytes."""
     with open(tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb") as file:
         tokenizer = byte_bpe.tokenizer_from_ranks(file.read())
-    encoded = byte_bpe.encode(read(spark, sf_dir, "documents").select("doc_id", "text"), tokenizer, offsets="offsets")
+    encoded = byte_bpe.encode(read(spark, sf_dir, "documents").select("doc_id", "text"), tokenizer, offsets="offsets").withColumn(
+        "offsets", F.xxhash64("offsets"))
     return byte_bpe.decode(encoded, tokenizer).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        F.xxhash64("offsets").alias("offsets_hash"))
+        F.col("offsets").alias("offsets_hash"))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
