@@ -133,20 +133,26 @@ def differing_bits(left: bytes, right: bytes) -> int:
     return int((left != right).sum())
 
 
-def least_shared(size: int) -> int:
-    """How many of its joined blocks a set shares with every similar set."""
+def spare_blocks(size: int) -> int:
+    """How many more blocks of a set are joined than may differ from those of a similar set."""
     return 1 + size // SHINGLES_PER_EXTRA_BLOCK
 
 
+def least_shared(size: int) -> int:
+    """How many of its joined blocks a set shares with every similar set: as many as the smallest
+    of these, of three quarters of its size, has to spare."""
+    return spare_blocks(-(-3 * size // 4))
+
+
 def joined_blocks(found: np.ndarray, common: np.ndarray) -> np.ndarray:
     """The blocks by which a set meets similar ones: in each of its bands, the first of its
-    blocks in the order by how common they are, ``least_shared`` more than may differ."""
+    blocks in the order by how common they are, ``spare_blocks`` more than may differ."""
     differing = (len(found) + len(found) * 4 // 3) // 7
     kept = []
     for band in bands(len(found)):
         keys = blocks(found, band)
         order = np.lexsort((keys, common[keys >> np.uint64(64 - COMMON_BITS)]))
-        kept.append(keys[order[:differing + least_shared(len(found))]])
+        kept.append(keys[order[:differing + spare_blocks(len(found))]])
     return np.concatenate(kept)
 
 

@@ -98,3 +98,14 @@ def test_nearest_vectors(spark):
 def test_one_document_of_each_group_stays(spark, corpus):
     kept = {r.doc_id for r in stages.without_near_duplicates(spark, corpus.where("doc_id IS NOT NULL"), "").collect()}
     assert 0 in kept and not {1, 2, 7} & kept and {3, 4, 5, 6} <= kept
+
+
+def test_similar_sets_of_unequal_size_share_enough_blocks():
+    """A set holding three quarters of another's shingles is similar to it, and no more."""
+    common = np.zeros(1 << shingle_join.COMMON_BITS, np.int64)
+    for seed in range(200):
+        pick = np.random.default_rng(seed)
+        large = np.unique(pick.integers(0, 1 << 63, (128, 400, 1024)[seed % 3], np.uint64) * np.uint64(2))
+        small = np.sort(pick.permutation(large)[:-(-3 * len(large) // 4)])
+        shared = len(np.intersect1d(*(shingle_join.joined_blocks(found, common) for found in (large, small))))
+        assert shared >= max(shingle_join.least_shared(len(large)), shingle_join.least_shared(len(small)))
