@@ -22,6 +22,7 @@ others are verified on the whole sets.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -38,8 +39,10 @@ WORDS = 5
 SHARE = 75
 # One more block is joined for so many shingles.
 SHINGLES_PER_EXTRA_BLOCK = 16
-# Rounds in which each set is compared with one other set.
-ROUNDS = 3
+# Rounds in which each set is compared with one other set of its blocks, before all pairs that are
+# still open are. There are so many at least, and more while a round links one in so many sets: a
+# set that is linked to one of a large group need not be compared with all of it.
+ROUNDS, SETS_PER_LINK = 3, 1000
 # Sets below this size have so many blocks that two shingles hardly share one.
 SMALL_SET, SMALL_SET_BITS = 64, 20
 # Cells in which tasks look for frequent blocks, and times the mean from which one is frequent.
@@ -352,7 +355,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, checkpoint: Callable[[
     sets = checkpoint(corpus.sets(id_filter(members.select(F.col("set_id").alias("id")).distinct())))
 
     placed, compared, links = members.withColumn("component", F.col("set_id")), None, None
-    for number in range(ROUNDS):
+    for number in itertools.count():
         hubs = _open_blocks(placed, F.min_by(F.struct("set_id", "component"), F.xxhash64("set_id", F.lit(number))).alias("hub"))
         pairs = (placed.join(hubs, "id").where("component <> hub.component").groupBy("set_id", "hub.set_id").agg(F.sum("weight"))
                  .toDF("b", "a", "n").groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b"))
@@ -360,6 +363,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, checkpoint: Callable[[
         verified = checkpoint(_verified(pairs, sets, checkpoint))
         compared, links = (pairs, verified) if links is None else (compared.union(pairs), links.union(verified))
         placed = checkpoint(_placed(members, components(links, checkpoint)))
+        if number + 1 >= ROUNDS and verified.count() <= sets.count() // SETS_PER_LINK:
+            break
 
     # What these comparisons leave open: pairs that share a block but no component.
     placed = placed.join(_open_blocks(placed).select("id"), "id")
