@@ -24,11 +24,12 @@ import argparse
 import sys
 
 from hirelake import views
+from hirelake.jobs import masking
 from hirelake.jobs.reports import CALENDAR_END, CALENDAR_START, calendar
-from hirelake.plans import backup, ingest, reports, sync
+from hirelake.plans import backup, corrections, ingest, reports, sync
 from hirelake.session import build_session, run_time
 from hirelake.sources.tables import SourceTables, table_path
-from hirelake.warehouse import Warehouse
+from hirelake.warehouse import MERGED_IDS, Warehouse
 
 REPORTS = {
     "hires_by_quarter": lambda w, cal, invalid: reports.hires_by_quarter(
@@ -69,6 +70,16 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--source", required=True)
     p.add_argument("--warehouse", required=True)
     p.add_argument("--backups", required=True)
+    p = commands.add_parser("withdraw", help="take back one staged load and keep all others")
+    p.add_argument("--source", required=True)
+    p.add_argument("--warehouse", required=True)
+    p.add_argument("--load", required=True, type=int)
+    p = commands.add_parser("merge", help="merge departments and jobs of the same name")
+    p.add_argument("--warehouse", required=True)
+    p = commands.add_parser("mask", help="copy the source tables with ids and names of hires replaced "
+                                         f"(by the secret in the setting {masking.SECRET_SETTING})")
+    p.add_argument("--source", required=True)
+    p.add_argument("--out", required=True)
     p = commands.add_parser("calendar", help="replace the stored calendar")
     p.add_argument("--warehouse", required=True)
     p.add_argument("--start", required=True)
@@ -91,6 +102,10 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = build_session()
+    if args.command == "mask":
+        masking.write_masked_copy(spark, args.source, args.out, masking.session_secret(spark))
+        print(f"wrote the masked tables to {args.out}")
+        return 0
     warehouse = _warehouse(spark, args)
     if args.command == "sync":
         t = SourceTables(spark, args.source)
@@ -116,6 +131,14 @@ def main(argv: list[str] | None = None) -> int:
         loads = sync.StagedLoads(t.staged_departments, t.staged_jobs, t.staged_hires)
         backup.recover_hires(backup.BackupStore(Warehouse(spark, args.backups)), warehouse, loads, run_time())
         print(f"recovered through load {warehouse.published_batch()}")
+    elif args.command == "withdraw":
+        t = SourceTables(spark, args.source)
+        loads = sync.StagedLoads(t.staged_departments, t.staged_jobs, t.staged_hires)
+        corrections.withdraw_load(warehouse, loads, args.load)
+        print(f"withdrawn: {', '.join(map(str, warehouse.withdrawn_loads()))}")
+    elif args.command == "merge":
+        corrections.merge_duplicate_dimensions(warehouse)
+        print(f"merged ids: {warehouse.read(MERGED_IDS).count()}")
     elif args.command == "calendar":
         views.fill_calendar(warehouse, args.start, args.end)
         print(f"calendar from {args.start} to {args.end}")

@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 
 from hirelake.jobs.reports import CALENDAR_END, CALENDAR_START
 from hirelake.model import DEPARTMENTS, HIRES, JOBS
-from hirelake.plans import history, sync
+from hirelake.plans import corrections, history, sync
 from hirelake.plans.sync import StagedLoads
 from hirelake.session import new_run_folder, run_time
 from hirelake.sources.csv_lines import parse_landing_lines
 from hirelake.sources.tables import SourceTables, table_path
-from hirelake.warehouse import Warehouse, seeded_warehouse
+from hirelake.warehouse import Warehouse, final_rows, seeded_warehouse
 
 # The load that the reload job applies twice.
 RELOAD_BATCH = 1
 
+# The load that the withdrawal job takes back.
+WITHDRAWN_BATCH = 3
+
 
 def source_warehouse(spark: SparkSession, source_dir: str, label: str) -> Warehouse:
     """A new warehouse seeded with the final tables of ``source_dir``."""
@@ -104,6 +107,27 @@ def open_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.open_rejects(landed.select(*columns), before=staged)
 
 
+def hire_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every hire after the staged and landing loads, with the load, file and line it came from."""
+    t = SourceTables(spark, source_dir)
+    lines = parse_landing_lines(t.landing_lines)[HIRES.name].filter(~F.col("malformed"))
+    return history.hire_sources(t.hires, t.staged_hires, lines)
+
+
+def withdraw_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The final tables after all staged loads, with one of them taken back."""
+    warehouse = synced_warehouse(spark, source_dir, "withdraw")
+    corrections.withdraw_load(warehouse, staged_loads(SourceTables(spark, source_dir)), WITHDRAWN_BATCH)
+    return final_rows(warehouse)
+
+
+def merge_duplicate_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The final tables after departments and jobs of the same name were merged."""
+    warehouse = source_warehouse(spark, source_dir, "merge")
+    corrections.merge_duplicate_dimensions(warehouse)
+    return final_rows(warehouse)
+
+
 def reload_same_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply load 1 twice; table sizes must not change, the error log doubles."""
     t = SourceTables(spark, source_dir)

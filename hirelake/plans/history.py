@@ -43,6 +43,25 @@ def hire_versions(stored: DataFrame, staged: DataFrame) -> DataFrame:
     return kept.unionByName(new)
 
 
+def hire_sources(stored: DataFrame, staged: DataFrame, lines: DataFrame) -> DataFrame:
+    """The hire table after all loads, each row with the load, file and line of its values.
+
+    ``lines`` holds the well-formed hire lines of applied landing loads (``file_name``, ``line_id``,
+    ``batch_id`` and the hire columns). ``batch_id`` is 0 for rows that no load has delivered, and
+    file and line are NULL for rows that came as tables. Of equal lines the first one is named."""
+    values = ["batch_id", *HIRES.value_columns]
+    delivered = (staged.select("id", *values, F.lit(None).cast("bigint").alias("line_id"), F.lit(None).cast("string").alias("file_name"))
+                 .unionByName(lines.select("id", *values, "line_id", "file_name")))
+    # The greatest tuple is the row that loads keep; the smallest line has the greatest negative.
+    picked = (valid_rows(delivered, HIRES).groupBy("id")
+              .agg(F.max(F.struct(*values, (-F.col("line_id")).alias("line"), "file_name")).alias("last")))
+    source = [F.col("last.batch_id").cast("int").alias("batch_id"), "last.file_name", (-F.col("last.line")).alias("line_id")]
+    untouched = stored.join(picked.select("id"), "id", "left_anti").select(
+        *HIRES.columns, F.lit(0).alias("batch_id"), F.lit(None).cast("string").alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_id"))
+    return untouched.unionByName(picked.select("id", *[f"last.{c}" for c in HIRES.value_columns], *source))
+
+
 def state_after(versions: DataFrame, load: int) -> DataFrame:
     """The hire table as it was after ``load``."""
     stood = (F.col("valid_from_batch") <= load) & (F.col("valid_to_batch").isNull() | (F.col("valid_to_batch") >= load))

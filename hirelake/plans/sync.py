@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from hirelake.model import DEPARTMENTS, HIRES, JOBS, TableSpec
 from hirelake.operators.merge import collapse_per_key, upsert
 from hirelake.operators.quality import error_records, missing_any, rejected_rows, valid_rows
-from hirelake.warehouse import Warehouse
+from hirelake.warehouse import MERGED_IDS, Warehouse
 
 
 class LoadRejected(Exception):
@@ -63,6 +63,29 @@ class StagedLoads:
         return sorted(row.batch_id for row in ids)
 
 
+def replaced(rows: DataFrame, column: str, merged: DataFrame, spec: TableSpec) -> DataFrame:
+    """``rows`` with the merged ids of ``spec`` in ``column`` replaced by the ids that remained."""
+    ids = merged.filter(F.col("table_name") == spec.name).select(F.col("id").alias(column), "kept_id")
+    return (rows.join(ids, column, "left").withColumn(column, F.coalesce("kept_id", column)).select(*rows.columns))
+
+
+def with_merged_ids(loads: StagedLoads, merged: DataFrame) -> StagedLoads:
+    """Staged loads that name merged departments and jobs by the ids that remained. A staged name
+    of a merged id is thereby a new name for the one that remained."""
+    hires = replaced(replaced(loads.hires, "department_id", merged, DEPARTMENTS), "job_id", merged, JOBS)
+    return StagedLoads(replaced(loads.departments, "id", merged, DEPARTMENTS),
+                       replaced(loads.jobs, "id", merged, JOBS), hires)
+
+
+def known_loads(warehouse: Warehouse, loads: StagedLoads) -> StagedLoads:
+    """``loads`` as corrections of the warehouse leave them: without the loads that were taken back,
+    and with merged departments and jobs named by the ids that remained."""
+    withdrawn = warehouse.withdrawn_loads()
+    if withdrawn:
+        loads = loads.only(~F.col("batch_id").isin(withdrawn))
+    return with_merged_ids(loads, warehouse.read(MERGED_IDS)) if warehouse.current_path(MERGED_IDS) else loads
+
+
 def new_key_conflicts(current: DataFrame, staged_valid: DataFrame, spec: TableSpec) -> DataFrame:
     """Ids new to the table whose first load holds two or more different rows."""
     distinct = staged_valid.select("batch_id", *spec.columns).distinct()
@@ -204,6 +227,7 @@ def sync_loads(warehouse: Warehouse, loads: StagedLoads, ingested_at: _dt.dateti
     ``resume`` loads already published are skipped, so a stopped run can simply be
     started again. ``run_id`` keys the error-log rows (see ``Warehouse.append_errors``).
     ``hires`` stands in for the published hire table, for example rows from a backup."""
+    loads = known_loads(warehouse, loads)
     if resume:
         loads = loads.only(F.col("batch_id") > warehouse.resume_point())
     batch_ids = loads.batch_ids()

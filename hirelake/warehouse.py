@@ -31,6 +31,11 @@ from pyspark.sql import types as T
 
 from hirelake.model import HIRES, LOAD_ERRORS_SCHEMA, SPECS
 
+# Names in the commit log beside those of final tables: loads taken back (by load number), and
+# the table of merged department and job ids.
+WITHDRAWN = "withdrawn_load"
+MERGED_IDS = "merged_ids"
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("table_name", T.StringType()),
@@ -83,6 +88,8 @@ class Warehouse:
         """Point the tables of the catalog's database to the published versions."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/catalog'")
         for table in tables or sorted({row.table_name for row in self._commits()}):
+            if table == WITHDRAWN:
+                continue
             name, path = f"`{self.database}`.`{table}`", self.current_path(table)
             if self.spark.catalog.tableExists(name):
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
@@ -103,6 +110,22 @@ class Warehouse:
         earlier = [row for row in self._commits() if row.table_name == table and row.batch_id < batch_id]
         return earlier[-1].path if earlier else None
 
+    def withdrawn_loads(self) -> list[int]:
+        """Loads that were taken back and must not be applied again."""
+        return sorted({row.batch_id for row in self._commits() if row.table_name == WITHDRAWN})
+
+    def version_without(self, table: str, load: int) -> Row | None:
+        """The commit record of the last version of ``table`` that contains neither ``load`` nor a
+        load that was taken back after it."""
+        taken = [row for row in self._commits() if row.table_name == WITHDRAWN]
+        clean = [row for row in self._commits() if row.table_name == table and row.batch_id < load
+                 and not any(t.seq > row.seq and t.batch_id <= row.batch_id for t in taken)]
+        return clean[-1] if clean else None
+
+    def merged_since(self, seq: int) -> bool:
+        """Whether departments or jobs were merged after commit ``seq``."""
+        return any(row.table_name == MERGED_IDS and row.seq > seq for row in self._commits())
+
     def published_batch(self, table: str = "hired_employees") -> int:
         """Last staged load contained in the published version of ``table`` (-1 if none)."""
         return next((row.batch_id for row in reversed(self._commits()) if row.table_name == table), -1)
@@ -117,6 +140,10 @@ class Warehouse:
         path = self.current_path(table)
         if path is None:
             raise KeyError(f"table {table!r} has no published version in {self.root}")
+        return self.read_path(table, path)
+
+    def read_path(self, table: str, path: str) -> DataFrame:
+        """A version of ``table``, published or not."""
         reader = self.spark.read.schema(SPECS[table].schema) if table in SPECS else self.spark.read
         return reader.parquet(path)
 
