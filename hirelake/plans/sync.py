@@ -151,14 +151,20 @@ def first_failing_load(departments: DataFrame, jobs: DataFrame, loads: StagedLoa
     return None if first is None else (first.batch_id, first.reason)
 
 
-def plan_sync(departments: DataFrame, jobs: DataFrame, hires: DataFrame, loads: StagedLoads,
+def plan_sync(warehouse: Warehouse, departments: DataFrame, jobs: DataFrame, hires: DataFrame, loads: StagedLoads,
               ingested_at: _dt.datetime) -> SyncPlan:
-    """Final tables and error-log rows after applying ``loads`` in batch order."""
-    new_tables = {}
-    for spec, table, staged in ((JOBS, jobs, loads.jobs), (DEPARTMENTS, departments, loads.departments),
-                                (HIRES, hires, loads.hires)):
+    """Final tables and error-log rows after applying ``loads`` in batch order.
+
+    The changes of each table, one row per id, are written first: the upsert needs them twice, and
+    Spark then knows their size when it chooses how to join them with the stored rows."""
+    def changed(spec: TableSpec, table: DataFrame, staged: DataFrame) -> DataFrame:
         latest = collapse_per_key(valid_rows(staged, spec), spec, ("batch_id",))
-        new_tables[spec.name] = upsert(table, latest, spec)
+        return upsert(table, warehouse.write_changes(spec.name, latest), spec)
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        tables = {spec.name: pool.submit(changed, spec, table, staged) for spec, table, staged in (
+            (JOBS, jobs, loads.jobs), (DEPARTMENTS, departments, loads.departments), (HIRES, hires, loads.hires))}
+        new_tables = {name: table.result() for name, table in tables.items()}
     return SyncPlan(new_tables["departments"], new_tables["jobs"], new_tables["hired_employees"],
                     load_errors(loads, ingested_at))
 
@@ -241,9 +247,9 @@ def sync_loads(warehouse: Warehouse, loads: StagedLoads, ingested_at: _dt.dateti
     if refused is None:
         # Common case: check the key rules while the new table versions are written.
         # Versions stay unpublished until the check has passed.
-        plan = plan_sync(departments, jobs, hires, loads, ingested_at)
         with ThreadPoolExecutor(max_workers=1) as pool:
             check = pool.submit(first_failing_load, departments, jobs, loads)
+            plan = plan_sync(warehouse, departments, jobs, hires, loads, ingested_at)
             paths = write_versions(warehouse, plan, loads, new_hires)
             failing = check.result()
         if failing is None:
@@ -256,7 +262,7 @@ def sync_loads(warehouse: Warehouse, loads: StagedLoads, ingested_at: _dt.dateti
     applied = [b for b in batch_ids if b < failing[0]]
     if applied:
         good = loads.only(F.col("batch_id") < failing[0])
-        plan = plan_sync(departments, jobs, hires, good, ingested_at)
+        plan = plan_sync(warehouse, departments, jobs, hires, good, ingested_at)
         paths = write_versions(warehouse, plan, good, new_hires)
         publish_versions(warehouse, plan.errors, paths, applied[-1], on_publish, run_id)
     raise LoadRejected(f"load {failing[0]}: {failing[1]}")

@@ -9,6 +9,7 @@ previous version stays readable until the new one is published.
 Layout under the warehouse root::
 
     tables/<table>/<version>/part-*.parquet   complete table versions
+    changes/<table>/<run>/part-*.parquet       the rows that a sync put into a table
     commits/part-*.json                        append-only commit log
     load_errors/run_id=<run>/batch_id=<load>/  error log, one folder per run and load
 
@@ -153,6 +154,12 @@ class Warehouse:
         (df.select(*SPECS[table].columns) if table in SPECS else df).write.parquet(path)
         return path
 
+    def write_changes(self, table: str, changes: DataFrame) -> DataFrame:
+        """Write what loads change in ``table``, one row per key, and return it as written."""
+        path = f"{self.root}/changes/{table}/{uuid.uuid4().hex}"
+        changes.select(*SPECS[table].columns).write.parquet(path)
+        return self.read_path(table, path)
+
     def seed(self, tables: dict[str, str], batch_id: int = 0) -> None:
         """Publish existing Parquet folders or files as the first versions of tables."""
         self.commit(tables, batch_id)

@@ -60,3 +60,17 @@ def test_plain_files_calendar_refresh_views_and_recovery(spark, data_root, capsy
     lost = os.path.join(root, "lost")
     assert cli.main(["recover", "--source", source, "--warehouse", lost, "--backups", backups]) == 0
     assert Warehouse(spark, lost).read("hired_employees").count() == before + 1
+
+
+def test_corrections_and_masked_copy(spark, data_root, capsys):
+    source = os.path.join(data_root, "sf0.001")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    warehouse, masked = os.path.join(root, "wh"), os.path.join(root, "masked")
+    assert cli.main(["mask", "--source", source, "--out", masked]) == 0
+    assert cli.main(["sync", "--source", masked, "--warehouse", warehouse]) == 0
+    assert cli.main(["withdraw", "--source", masked, "--warehouse", warehouse, "--load", "3"]) == 0
+    assert "withdrawn: 3" in capsys.readouterr().out
+    assert cli.main(["merge", "--warehouse", warehouse]) == 0
+    found = Warehouse(spark, warehouse)
+    assert f"merged ids: {found.read('merged_ids').count()}" in capsys.readouterr().out
+    assert found.published_batch() == 12 and found.withdrawn_loads() == [3]
