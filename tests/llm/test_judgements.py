@@ -4,7 +4,13 @@ and chats are made up for the tests."""
 from __future__ import annotations
 
 import html
+import itertools
+import math
+import random
 import re
+from collections import Counter
+
+import numpy as np
 
 from hirelake.llm import chat, html_text, queries, toxicity, transcripts, url_reputation
 from tests.llm.conftest import words
@@ -35,6 +41,39 @@ def test_every_sequence_scores(spark, checkpoint):
     assert [r.evidence for r in found] == [want]
 
 
+def test_models_equal_a_plain_calculation(spark, checkpoint):
+    """Both Kneser-Ney models, counted with dictionaries from texts made up for the test."""
+    pick = random.Random(3)
+    rows = [(" ".join(pick.choice(("spam", "spa", "ham", "hamster", "größe", "am")) for _ in range(pick.randint(0, 6))), i % 3 % 2)
+            for i in range(40)]
+    counts = Counter()
+    for text, toxic in rows:
+        for word in set(text.split()):
+            padded = "\0" * 5 + word + " "
+            counts.update((padded[i:i + 6], toxic) for i in range(len(word) + 1))
+    grams = {gram for gram, _ in counts}
+    units = {}
+    for gram in grams:
+        peers = [g for g in grams if g[:5] == gram[:5]]
+        endings = [g[2:] for g in grams if g[2:5] == gram[2:5]]
+        every = sum(counts[g, k] for g in peers for k in (0, 1))
+        shared = (counts[gram, 0] + counts[gram, 1] - toxicity.DISCOUNT
+                  + toxicity.DISCOUNT * len(peers) * endings.count(gram[2:]) / len(endings)) / every
+        likely, left = [], []
+        for k in (0, 1):
+            n, kinds = sum(counts[g, k] for g in peers), sum(counts[g, k] > 0 for g in peers)
+            left.append((toxicity.SHARED_WEIGHT + toxicity.DISCOUNT * kinds) / (n + toxicity.SHARED_WEIGHT))
+            likely.append(max(counts[gram, k] - toxicity.DISCOUNT, 0) / (n + toxicity.SHARED_WEIGHT) + left[k] * shared)
+        units[gram] = (math.log(likely[1] / likely[0]), math.log(left[1] / left[0]))
+    model = {r.context: r for r in toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"), checkpoint).collect()}
+    assert sum(len(r.seen) for r in model.values()) == len(units)
+    for gram, (seen, unseen) in units.items():
+        points = np.array([[ord(c) for c in gram]])
+        row = model[toxicity._hashed(points[:, :-1])[0]]
+        assert abs(row.seen[toxicity._hashed(points)[0]] / toxicity.UNIT - seen) < 1e-5
+        assert abs(row.unseen / toxicity.UNIT - unseen) < 1e-5
+
+
 def test_main_text():
     page = ("<html><head><title>T</title></head><body><nav><a href='/'>Home</a></nav><div class='sidebar'><p>Side, bar</p></div>"
             "<article><h1>Head &amp; line</h1><p>First,\n  part<br>of it<p>Second <b>one</b>.</p><script>x('</p>')</script></article>"
@@ -141,3 +180,28 @@ def test_transcripts_are_split_into_turns(spark):
     texts = spark.createDataFrame([("User: hi\nAssistant: hello\nthere",), (None,)], "text string")
     turns = chat.render(transcripts.split_turns(texts)).collect()
     assert [r.rendered for r in turns][:2] == ["<|user|>\nhi\n<|end|>\n", "<|assistant|>\nhello\nthere\n<|end|>\n"] and len(turns) == 3
+
+
+def test_transcript_states_are_the_likeliest():
+    """The path found for a few lines against all possible paths."""
+    random_state = np.random.default_rng(5)
+    goes_on, role = np.arange(6) % 2 == 1, np.arange(6) // 2
+    possible = ~goes_on[None, :] | (role[:, None] == role[None, :])
+    for lines in (1, 2, 3, 4, 4, 4):
+        with np.errstate(divide="ignore"):
+            start, step = np.log(random_state.random(6) * ~goes_on), np.log(random_state.random((6, 6)) * possible)
+        look = np.log(random_state.random((6, transcripts.LOOKS)))
+        markers, looks = random_state.integers(0, 4, lines), random_state.integers(0, transcripts.LOOKS, lines)
+
+        def score(path: tuple[int, ...]) -> float:
+            seen = sum(transcripts._SEEN_MARKER[s, m] + look[s, x] for s, m, x in zip(path, markers, looks))
+            return start[path[0]] + sum(step[a, b] for a, b in zip(path, path[1:])) + seen
+
+        best = max(itertools.product(range(6), repeat=lines), key=score)
+        assert tuple(transcripts._decode(markers, looks, (start, step, look))) == best
+
+
+def test_repeated_turns_count_once(spark):
+    rows = [(1, 0, "user", "Hi"), (1, 0, "user", "Hi"), (1, 1, "assistant", "Hi"), (1, 1, "assistant", None), (None, None, None, None)]
+    found = queries.chat_transcripts(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {r.conv_id: r.text.count("Hi") for r in found} == {1: 2, None: 0}

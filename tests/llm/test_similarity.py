@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -74,6 +75,21 @@ def test_fingerprints_tell_edited_copies_from_other_texts(spark, corpus):
     assert fingerprints.compare_edited(spark, docs.limit(0)).count() == 0
 
 
+def test_edited_copies_take_their_end_from_the_next_document(spark, corpus):
+    docs = corpus.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+    texts = [r.text or "" for r in docs.orderBy("doc_id").collect()]
+    want = {}
+    for i, text in enumerate(texts):
+        following, cut = texts[(i + 1) % len(texts)], len(text) // 4
+        edited = text[:len(text) - cut] + following[:cut]
+        a, b, c = map(fingerprints.fingerprint, (text, edited, following))
+        want[i] = (len(text), hashlib.sha256(edited.encode()).hexdigest(), fingerprints.likeness(a, b), fingerprints.likeness(a, c))
+    for parts in (1, 4):
+        found = fingerprints.compare_edited(spark, docs.repartition(parts)).collect()
+        assert {r.doc_id: (r.n_chars, r.edited_sha256, r.near_edited, r.near_next) for r in found} == want
+        assert len(found) == len(want)
+
+
 def test_fingerprints_of_near_copies_of_any_length():
     text = " ".join(words(5, 200))
     for size in range(40, 300):
