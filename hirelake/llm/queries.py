@@ -65,22 +65,24 @@ TRANSCRIPT_TURNS = 1000
 
 def chat_transcripts(conversations: DataFrame) -> DataFrame:
     """Conversations as plain text: ``conv_id``, ``part``, ``text`` and ``spoken_by``, the role of
-    each line. An empty line ends a turn; one turn in eight has no speaker marker."""
+    each line. An empty line ends a turn; one turn in eight has no speaker marker. Rows that repeat
+    a turn's number, role and text count once."""
     text = F.coalesce("text", F.lit(""))
     marker = F.when(F.pmod(F.xxhash64("conv_id", "turn"), F.lit(8)) == 0, "").otherwise(
         F.coalesce(F.concat(F.initcap("role"), F.lit(": ")), F.lit("")))
     said = F.struct("turn", F.concat(marker, text, F.lit("\n")).alias("text"), "role")
-    turns = F.array_sort(F.collect_list(said))
+    turns = F.array_sort(F.collect_set(said))
     lines = F.transform("turns", lambda turn: F.array_repeat(turn["role"], F.size(F.split(turn["text"], "\n", -1))))
     part = F.floor(F.coalesce("turn", F.lit(0)) / TRANSCRIPT_TURNS).alias("part")
-    return (conversations.distinct().groupBy("conv_id", part).agg(turns.alias("turns"))
+    return (conversations.groupBy("conv_id", part).agg(turns.alias("turns"))
             .select("conv_id", "part", F.array_join("turns.text", "\n").alias("text"), F.flatten(lines).alias("spoken_by")))
 
 
 def formatted_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every turn found in the transcripts of all conversations, rendered canonically, with the
     number of its lines and of those whose speaker was recovered."""
-    turns = transcripts.split_turns(chat_transcripts(read(spark, sf_dir, "conversations")))
+    stored = table_store(spark)(chat_transcripts(read(spark, sf_dir, "conversations")))  # read several times
+    turns = transcripts.split_turns(stored)
     spoken_by = F.slice("spoken_by", F.col("first_line") + 1, F.col("n_lines"))
     right = F.size(F.filter(spoken_by, lambda role: role == F.col("role")))
     return chat.render(turns.withColumn("right_lines", right).drop("spoken_by", "first_line"))
