@@ -252,10 +252,10 @@ def department_job_share(hires: DataFrame, departments: DataFrame, jobs: DataFra
 
 
 def first_last_hire(hires: DataFrame, departments: DataFrame) -> DataFrame:
-    """First and latest hire date and distinct employees per department id."""
-    rows = (keep_known(hires, "department_id", departments)
-            .filter(F.col("datetime").isNotNull())
-            .withColumn("_date", checked_hire_date(F.col("datetime"))))
+    """First and latest hire date and distinct employees per department id. As in the counts by
+    month, a datetime without a valid date fails the job, whatever department the hire names."""
+    dated = hires.withColumn("_date", checked_hire_date(F.col("datetime"))).filter("_date IS NOT NULL")
+    rows = keep_known(dated, "department_id", departments)
     return rows.groupBy("department_id").agg(
         F.min("_date").alias("first_hire"), F.max("_date").alias("last_hire"),
         F.countDistinct("id").cast("bigint").alias("employees"))

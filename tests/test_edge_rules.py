@@ -95,3 +95,14 @@ def test_quarterly_report_is_queryable_as_a_view(spark, data_root):
     report = report_jobs.hires_by_quarter(spark, source)
     viewed = spark.sql("SELECT * FROM hires_by_quarter")
     assert sorted(map(tuple, viewed.collect()), key=repr) == sorted(map(tuple, report.collect()), key=repr)
+
+
+def test_impossible_dates_fail_reports_whatever_the_department(spark):
+    departments = spark.createDataFrame([(1, "Sales")], "id long, department string")
+    calendar = Calendar(spark, "2021-01-01", "2021-12-31")
+    hires = [(1, "a", "2021-03-01", 1, 1), (2, "b", None, 1, 1)]
+    wrong = spark.createDataFrame([*hires, (3, "c", "2021-02-30", 77, 1)], HIRES.schema)
+    for report in (lambda rows: reports.first_last_hire(rows, departments), lambda rows: reports.hires_by_month(rows, departments, calendar)):
+        assert report(spark.createDataFrame(hires, HIRES.schema)).count() == 1
+        with pytest.raises(Exception, match="not a valid date"):
+            report(wrong).collect()
