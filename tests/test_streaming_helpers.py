@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -80,7 +81,8 @@ def test_late_rows_count_in_whole_hours_of_any_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def test_landing_file_in_several_parts_loads_whole(spark):
+def load_landing_parts(spark, **limits) -> Warehouse:
+    """Stream a hire file that lies in three parts onto small tables."""
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     folder = f"{root}/landing/batch_id=1/file=hired_employees-000001.csv"
     for i in range(3):
@@ -94,5 +96,16 @@ def test_landing_file_in_several_parts_loads_whole(spark):
     warehouse = Warehouse(spark, f"{root}/warehouse")
     warehouse.seed(paths)
     lines = spark.createDataFrame([(1, 3)], "batch_id int, expected bigint")
-    stream_landing_files(spark, warehouse, f"{root}/landing", lines, f"{root}/checkpoint", "parts").awaitTermination()
-    assert sorted(r.id for r in Warehouse(spark, warehouse.root).read("hired_employees").collect()) == [1, 2, 3, 9]
+    stream_landing_files(spark, warehouse, f"{root}/landing", lines, f"{root}/checkpoint", "parts", **limits).awaitTermination()
+    return Warehouse(spark, warehouse.root)
+
+
+def test_landing_file_in_several_parts_loads_whole(spark):
+    warehouse = load_landing_parts(spark)
+    assert sorted(r.id for r in warehouse.read("hired_employees").collect()) == [1, 2, 3, 9]
+
+
+def test_small_landing_files_load_in_one_micro_batch(spark):
+    warehouse = load_landing_parts(spark, max_bytes_per_trigger=1 << 20)
+    assert sorted(r.id for r in warehouse.read("hired_employees").collect()) == [1, 2, 3, 9]
+    assert os.listdir(f"{warehouse.root}/quarantine/parts") == ["epoch=000000000"]
