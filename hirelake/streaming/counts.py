@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,15 +28,17 @@ RESULT = "result"
 
 
 def merge_updates(current: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``current`` whose key has no update, plus all updates (keys NULL-safe)."""
+    """Rows of ``current`` whose key has no update, plus all updates (keys NULL-safe).
+
+    ``updates`` holds one row per key. Both sides meet in one aggregation, so a micro-batch is
+    computed once and nothing of it is collected for a broadcast."""
     if current is None:
         return updates
-    condition: Column | None = None
-    for k in keys:
-        test = current[k].eqNullSafe(updates[k])
-        condition = test if condition is None else (condition & test)
-    kept = current.join(updates.select(*keys), condition, "left_anti")
-    return kept.unionByName(updates)
+    values = F.struct(*[c for c in updates.columns if c not in keys])
+    rows = (current.select(*keys, values.alias("_values"), F.lit(0).alias("_new"))
+            .unionByName(updates.select(*keys, values.alias("_values"), F.lit(1).alias("_new"))))
+    merged = rows.groupBy(*keys).agg(F.max_by("_values", "_new").alias("_values"))
+    return merged.select(*[F.col(c if c in keys else f"_values.{c}") for c in updates.columns])
 
 
 def _merge_into(results: Warehouse, keys: list[str]):

@@ -23,6 +23,13 @@ def test_merge_updates_replaces_groups_null_safe(spark):
     assert merge_updates(None, updates, ["a", "b"]).count() == 2
 
 
+def test_merge_updates_broadcasts_and_repeats_nothing(spark):
+    rows = spark.createDataFrame([(1, 5)], "a int, n int")
+    merged = merge_updates(rows, spark.range(7).selectExpr("CAST(id AS INT) AS a", "1 AS n"), ["a"])
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (0, 7") == 1 and "Join" not in plan
+
+
 def test_ready_loads_wait_for_every_earlier_load(spark):
     expected = spark.createDataFrame([(1, 3), (2, 0), (3, 2), (4, 1)], "batch_id int, expected bigint")
     arrived = spark.createDataFrame([(1, 3), (3, 2), (4, 0)], "batch_id int, arrived bigint")
