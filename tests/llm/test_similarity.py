@@ -125,3 +125,11 @@ def test_similar_sets_of_unequal_size_share_enough_blocks():
         small = np.sort(pick.permutation(large)[:-(-3 * len(large) // 4)])
         shared = len(np.intersect1d(*(shingle_join.joined_blocks(found, common) for found in (large, small))))
         assert shared >= max(shingle_join.least_shared(len(large)), shingle_join.least_shared(len(small)))
+
+
+def test_sets_join_by_a_third_of_their_shingles_at_most():
+    """What is shuffled for a document stays small, whatever its size."""
+    common = np.zeros(1 << shingle_join.COMMON_BITS, np.int64)
+    for size in (64, 100, 250, 400, 1000):
+        found = np.unique(np.random.default_rng(size).integers(0, 1 << 63, size, np.uint64) * np.uint64(2))
+        assert 3 * len(shingle_join.joined_blocks(found, common)) <= len(found) + 6
