@@ -11,7 +11,7 @@ import pytest
 from hirelake.model import HIRES
 from hirelake.sources.tables import SCHEMAS
 from hirelake.streaming.counts import _merge_into, merge_updates, read_result, stream_hourly_intake
-from hirelake.streaming.loads import ready_loads, stream_landing_files
+from hirelake.streaming.loads import ready_loads, stream_landing_files, stream_staged_loads
 from hirelake.warehouse import Warehouse
 
 
@@ -88,12 +88,8 @@ def test_late_rows_count_in_whole_hours_of_any_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def load_landing_parts(spark, **limits) -> Warehouse:
-    """Stream a hire file that lies in three parts onto small tables."""
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    folder = f"{root}/landing/batch_id=1/file=hired_employees-000001.csv"
-    for i in range(3):
-        spark.createDataFrame([(f"{i + 1},Ann,2021-01-01T00:00:00Z,1,1",)], "value string").write.mode("append").text(folder)
+def small_warehouse(spark, root: str) -> Warehouse:
+    """A warehouse with one row in each table."""
     paths = {}
     for name, row, schema in (("departments", (1, "Sales"), "id bigint, department string"),
                               ("jobs", (1, "Clerk"), "id bigint, job string"),
@@ -102,6 +98,16 @@ def load_landing_parts(spark, **limits) -> Warehouse:
         spark.createDataFrame([row], schema).write.parquet(paths[name])
     warehouse = Warehouse(spark, f"{root}/warehouse")
     warehouse.seed(paths)
+    return warehouse
+
+
+def load_landing_parts(spark, **limits) -> Warehouse:
+    """Stream a hire file that lies in three parts onto small tables."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = f"{root}/landing/batch_id=1/file=hired_employees-000001.csv"
+    for i in range(3):
+        spark.createDataFrame([(f"{i + 1},Ann,2021-01-01T00:00:00Z,1,1",)], "value string").write.mode("append").text(folder)
+    warehouse = small_warehouse(spark, root)
     lines = spark.createDataFrame([(1, 3)], "batch_id int, expected bigint")
     stream_landing_files(spark, warehouse, f"{root}/landing", lines, f"{root}/checkpoint", "parts", **limits).awaitTermination()
     return Warehouse(spark, warehouse.root)
@@ -116,3 +122,21 @@ def test_small_landing_files_load_in_one_micro_batch(spark):
     warehouse = load_landing_parts(spark, max_bytes_per_trigger=1 << 20)
     assert sorted(r.id for r in warehouse.read("hired_employees").collect()) == [1, 2, 3, 9]
     assert os.listdir(f"{warehouse.root}/quarantine/parts") == ["epoch=000000000"]
+
+
+def test_waiting_staged_loads_are_applied_in_one_micro_batch(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    warehouse = small_warehouse(spark, root)
+    for load in (1, 2, 3):
+        values = {"batch_id": load, "id": 1 + load // 3, "name": f"Ann {load}", "datetime": "2021-01-01T00:00:00Z",
+                  "department_id": 1, "job_id": 1, "loaded_at": dt.datetime(2021, 1, load)}
+        row = tuple(values.get(name) for name in SCHEMAS["staged_hires"].names)
+        spark.createDataFrame([row], SCHEMAS["staged_hires"]).write.mode("append").parquet(f"{root}/staged")
+    expected = spark.createDataFrame([(load, 1) for load in (1, 2, 3)], "batch_id int, expected bigint")
+    dimensions = [spark.createDataFrame([], SCHEMAS[name]) for name in ("staged_departments", "staged_jobs")]
+    epochs = []
+    stream_staged_loads(spark, warehouse, f"{root}/staged", expected, *dimensions, f"{root}/checkpoint", "waiting",
+                        on_epoch=epochs.append, max_bytes_per_trigger=1 << 20).awaitTermination()
+    hires = Warehouse(spark, warehouse.root).read("hired_employees")
+    assert sorted((r.id, r.name) for r in hires.collect()) == [(1, "Ann 2"), (2, "Ann 3"), (9, "Bo")]
+    assert epochs == [0]
