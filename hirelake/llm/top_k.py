@@ -2,6 +2,8 @@
 
 Queries and candidates are packed into blocks, and every query block meets every candidate
 block in some task, which scores the pair by one matrix product. Scores are never stored.
+Both sides are shuffled to meet: the copies of the queries grow with the candidates, so they
+must not be gathered on the driver to be broadcast.
 A first pass counts each query's scores in wide bins; adding up the counts of all blocks
 shows in which bin the k-th score lies. A second pass splits that bin again. The last pass
 keeps what reaches the bin, at most k candidates of each block, and ranks it.
@@ -22,6 +24,10 @@ SCALE = 1024
 BINS = 512
 PASSES = 2
 QUERY_ROWS, CANDIDATE_ROWS = 4096, 4096
+# Candidates for which the queries are copied once more, and queries for which the candidates are.
+GROUP_ROWS, PART_ROWS = 4 * CANDIDATE_ROWS, 8 * QUERY_ROWS
+# Types of a block's numbers, the narrowest first, and what their size must stay below.
+NUMBERS = {"<i2": 2 ** 15, "<i4": 2 ** 31, "<f8": math.inf}
 
 BLOCK = T.StructType([
     T.StructField("dim", T.IntegerType()),
@@ -46,6 +52,16 @@ def _floor(x: Column) -> Column:
     return F.when(F.abs(scaled) < 2.0 ** 52, F.floor(scaled).cast("double")).otherwise(scaled)
 
 
+def _packed(matrix: np.ndarray) -> bytes:
+    largest = np.abs(matrix).max(initial=0)
+    return matrix.astype(next((kind for kind, end in NUMBERS.items() if largest < end), "<f8")).tobytes()
+
+
+def _unpacked(matrix: bytes, rows: int, dim: int) -> np.ndarray:
+    kind = next(kind for kind in NUMBERS if len(matrix) == rows * dim * np.dtype(kind).itemsize)
+    return np.frombuffer(matrix, kind).reshape(rows, dim).astype(float)
+
+
 def _blocks(rows: int, schema: T.StructType):
     """Packs (id, vector[, low, width]) rows of equal length into blocks of at most ``rows``."""
 
@@ -62,7 +78,7 @@ def _blocks(rows: int, schema: T.StructType):
                 for i in range(0, len(those), rows):
                     part = those[i:i + rows]
                     matrix = values[starts[part][:, None] + np.arange(dim)]
-                    cells = [int(dim), ids[part].astype("<i8").tobytes(), matrix.astype("<f8").tobytes()]
+                    cells = [int(dim), ids[part].astype("<i8").tobytes(), _packed(matrix)]
                     if bounds:
                         cells.append(np.stack([b[part] for b in bounds]).astype("<f8").tobytes())
                     yield pa.RecordBatch.from_pylist(
@@ -89,8 +105,7 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for row in batch.to_pylist():
             q, c = np.frombuffer(row["ids"], "<i8"), np.frombuffer(row["c_ids"], "<i8")
             bounds = np.frombuffer(row["bounds"], "<f8").reshape(2, -1)
-            scores = _scores(np.frombuffer(row["matrix"], "<f8").reshape(len(q), row["dim"]),
-                             np.frombuffer(row["c_matrix"], "<f8").reshape(len(c), row["dim"]))
+            scores = _scores(_unpacked(row["matrix"], len(q), row["dim"]), _unpacked(row["c_matrix"], len(c), row["dim"]))
             yield q, bounds, c, scores, q[:, None] != c[None, :]
 
 
@@ -105,8 +120,10 @@ def _count_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         found = []
         for i in range(len(q)):
             bins = np.floor((scores[i][counted[i]] - low[i]) / width[i])
-            found.append(np.unique(np.minimum(bins[bins >= 0], BINS), return_counts=True))
-        yield _rows(COUNTS, q, [(places.astype(np.int32), n.astype(np.int64)) for places, n in found])
+            n = np.bincount(np.minimum(bins[bins >= 0], BINS).astype(np.int64))
+            places = np.flatnonzero(n)
+            found.append((places.astype(np.int32), n[places]))
+        yield _rows(COUNTS, q, found)
 
 
 def _select(k: int):
@@ -139,25 +156,27 @@ def top_k(spark: SparkSession, queries: DataFrame, candidates: DataFrame, k: int
     ranked as often as they occur. Queries without a candidate have no rows."""
     asked = whole_vectors(queries, key, vector).groupBy("id").agg(F.min("vector").alias("vector"))
     stored = whole_vectors(candidates, key, vector)
-    largest = stored.agg(F.max(F.array_max(F.transform("vector", F.abs)))).first()[0] or 0.0
+    largest, n_stored = stored.agg(F.max(F.array_max(F.transform("vector", F.abs))), F.count("*")).first()
+    largest = largest or 0.0
     n_queries = asked.count()
     query_blocks = max(1, math.ceil(n_queries / QUERY_ROWS))
-    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, math.ceil(n_queries / PART_ROWS))
+    groups = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_stored / GROUP_ROWS)))
 
-    # Every group of candidates meets every query block under one join key.
+    # Every group of candidates meets every part of the queries under one join key.
     c = (stored.mapInArrow(_blocks(CANDIDATE_ROWS, BLOCK), BLOCK)
          .select("dim", F.col("ids").alias("c_ids"), F.col("matrix").alias("c_matrix"),
                  F.pmod(F.xxhash64("ids"), F.lit(groups)).cast("int").alias("group"),
-                 F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("part")))
+                 F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")))
 
     reach = F.aggregate("vector", F.lit(0.0), lambda a, x: a + F.abs(x)) * largest + 1
     bounded = asked.select("id", "vector", (-reach).alias("low"), (2 * reach / BINS).alias("width"))
 
     def met(bounded: DataFrame) -> DataFrame:
         blocks = (bounded.repartition(query_blocks, "id").mapInArrow(_blocks(QUERY_ROWS, QUERY_BLOCK), QUERY_BLOCK)
-                  .withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(query_blocks)).cast("int"))
+                  .withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int"))
                   .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
-        return blocks.join(c, ["dim", "part", "group"])
+        return c.join(blocks.hint("merge"), ["dim", "part", "group"])
 
     for _ in range(PASSES):
         counts = met(bounded).mapInArrow(_count_scores, COUNTS).groupBy("id", "bin").agg(F.sum("n").alias("n"))

@@ -10,6 +10,7 @@ import numpy as np
 
 from hirelake.llm import fingerprints, line_dedup, shingle_join, stages, top_k
 from tests.llm.conftest import words
+from tests.test_plans import plan_text
 
 
 def _groups(rows: list) -> dict:
@@ -111,6 +112,23 @@ def test_nearest_vectors(spark):
     assert {tuple(r) for r in top_k.top_k(spark, frame.where("vec_id % 100 = 0"), frame).collect()} == want
 
 
+def test_vectors_meet_by_shuffle(spark):
+    """The copies of the queries are many times the queries; a broadcast would gather them on the driver."""
+    frame = spark.createDataFrame([(i, [float(i)] * 4) for i in range(20)], "vec_id long, embedding array<float>")
+    plan = plan_text(top_k.top_k(spark, frame.where("vec_id % 10 = 0"), frame))
+    assert "SortMergeJoin [dim" in plan and "BroadcastHashJoin [dim" not in plan
+
+
+def test_vectors_of_any_size_are_scored_exactly(spark):
+    """Numbers of two, four and eight bytes, up to the ends of their ranges."""
+    whole = {i: [x, 1 - x, 3] for i, x in enumerate((5, -32767, 32768, -32769, 2 ** 31 - 1, -(2 ** 31), 2 ** 40))}
+    frame = spark.createDataFrame([(i, [x / 1024 for x in v]) for i, v in whole.items()], "vec_id long, embedding array<double>")
+    for some in ((0, 1), (0, 1, 2, 3), (0, 1, 2, 3, 4), tuple(whole)):
+        scores = {(q, c): max(-(2 ** 63), min(2 ** 63 - 1, sum(a * b for a, b in zip(whole[q], whole[c])))) for q in some for c in some if q != c}
+        rows = frame.where(frame.vec_id.isin(*some))
+        assert {(r.query_id, r.vec_id): r.score for r in top_k.top_k(spark, rows, rows).collect()} == scores
+
+
 def test_one_document_of_each_group_stays(spark, corpus):
     kept = {r.doc_id for r in stages.without_near_duplicates(spark, corpus.where("doc_id IS NOT NULL"), "").collect()}
     assert 0 in kept and not {1, 2, 7} & kept and {3, 4, 5, 6} <= kept
