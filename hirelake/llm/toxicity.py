@@ -6,7 +6,9 @@ away goes to a model that both share: the counts of the two classes together, wh
 back off to the number of contexts that a shorter sequence continues. So an expression that
 is rare in a class scores as in the shared model and says little. Each document counts a
 word once. The models are a table of all sequences seen and of their contexts, which give what
-the classes leave to unseen ones; it is joined with the sequences of the distinct words to score.
+the classes leave to unseen ones. It is joined with the distinct sequences of all documents first.
+Their values, kept in a table of fixed size, bound what each word can add; the few words that may
+count are then scored exactly.
 
 A document's evidence is the difference of the two log-likelihoods, normalised by length.
 Only words that are clearly likelier in toxic documents add to it: insults are few among
@@ -42,6 +44,12 @@ UNIT = 1 << 20
 PER_WORDS = 100
 # Distinct words that a task counts or remembers at a time.
 WORDS_AT_ONCE = 300_000
+# Distinct sequences that a task remembers.
+GRAMS_AT_ONCE = 3_000_000
+# Cells of the table that bounds the values of sequences, and the steps it rounds them up to.
+BOUND_BITS, BOUND_STEP = 23, UNIT >> 9
+# Characters of texts whose words a task splits into sequences at a time.
+TEXT_AT_ONCE = 250_000
 # Characters of distinct words whose sequences a task looks up at a time.
 CHARS_AT_ONCE = 1_000_000
 # Cells of the histogram that the logistic curve is fitted to.
@@ -138,7 +146,12 @@ def _models(grams: DataFrame) -> DataFrame:
 
 def fit(labelled: DataFrame, checkpoint) -> DataFrame:
     """The models' table from ``text`` and ``toxic`` (1 or 0)."""
-    grams = (labelled.select("text", "toxic").mapInArrow(_count, GRAMS).groupBy(*GRAMS.names[:4])
+    return fit_counts(labelled.select("text", "toxic").mapInArrow(_count, GRAMS), checkpoint)
+
+
+def fit_counts(counted: DataFrame, checkpoint) -> DataFrame:
+    """The models' table from counts of sequences, which may have several rows each."""
+    grams = (counted.groupBy(*GRAMS.names[:4])
              .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).persist(StorageLevel.DISK_ONLY))
     model = checkpoint(_models(grams))
     grams.unpersist()
@@ -151,15 +164,30 @@ def _ids(words: list[str]) -> np.ndarray:
     return hashed_words(np.frombuffer(ended.encode("utf-8", "replace"), np.uint8))[1].view(np.int64)
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
+    """The words of a task's texts, some at a time and seldom repeated."""
     known: set[str] = set()
     for batch in batches:
-        for some in slices(batch.column(0).to_pylist()):
+        for some in slices(batch.column(0).to_pylist(), TEXT_AT_ONCE):
             new = {word.strip(_PUNCTUATION) for text in some for word in set(words_of(text))} - known
             if len(known) > WORDS_AT_ONCE:
                 known.clear()
             known |= new
-            yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.string())], names=["word"])
+            if new:
+                yield list(new)
+
+
+def _distinct_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sequences of a task's texts with their contexts."""
+    known = np.zeros(0, np.int64)
+    for words in _distinct_words(batches):
+        windows, _ = _windows(words)
+        grams, first = np.unique(_hashed(windows), return_index=True)
+        if len(known):
+            new = known[np.minimum(np.searchsorted(known, grams), len(known) - 1)] != grams
+            grams, first = grams[new], first[new]
+        known = np.sort(np.concatenate([known, grams]), kind="stable") if len(known) < GRAMS_AT_ONCE else grams
+        yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(_hashed(windows[first, :-1]))], names=["gram", "context"])
 
 
 def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,13 +202,41 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(grams[order[first]]), pa.array(_hashed(windows[order[first], :-1])), having], names=["gram", "context", "words"])
 
 
+def _value() -> Column:
+    """What a sequence adds to the evidence of a word."""
+    return F.coalesce(F.try_element_at("seen", F.col("gram")), "unseen", F.lit(0))
+
+
+def value_bounds(docs: DataFrame, model: DataFrame) -> np.ndarray:
+    """For every cell the highest value of the sequences of ``docs`` in it, in steps."""
+    cell = F.col("gram").bitwiseAND((1 << BOUND_BITS) - 1).cast("int").alias("cell")
+    found = (docs.select("text").mapInArrow(_distinct_sequences, "gram BIGINT, context BIGINT").join(model, "context", "left")
+             .select(cell, F.ceil(_value() / BOUND_STEP).cast("smallint").alias("value"))
+             .groupBy("cell").agg(F.max("value").alias("value"))).toArrow()
+    bounds = np.zeros(1 << BOUND_BITS, np.int16)
+    bounds[found.column(0).to_numpy()] = found.column(1).to_numpy()
+    return bounds
+
+
+def likely_words(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """Each ``word`` of ``docs`` that may count: all that do, and few others."""
+    bounds = docs.sparkSession.sparkContext.broadcast(value_bounds(docs, model))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _distinct_words(batches):
+            windows, word = _windows(words)
+            most = np.bincount(word, bounds.value[_hashed(windows) & ((1 << BOUND_BITS) - 1)], len(words))
+            kept = np.flatnonzero(most * BOUND_STEP > LEAST_EVIDENCE * UNIT)
+            yield pa.RecordBatch.from_arrays([pa.array([words[i] for i in kept.tolist()], pa.string())], names=["word"])
+
+    return docs.select("text").mapInArrow(run, "word STRING").distinct()
+
+
 def word_evidence(docs: DataFrame, model: DataFrame) -> DataFrame:
     """``id`` and ``evidence``, in units, of the words of ``docs`` that count."""
-    sequences = (docs.select("text").mapInArrow(_distinct_words, "word STRING").distinct()
-                 .mapInArrow(_sequences, "gram BIGINT, context BIGINT, words ARRAY<BIGINT>"))
+    sequences = likely_words(docs, model).mapInArrow(_sequences, "gram BIGINT, context BIGINT, words ARRAY<BIGINT>")
     evidence = F.sum("value") - int(LEAST_EVIDENCE * UNIT)
-    value = F.coalesce(F.try_element_at("seen", F.col("gram")), "unseen", F.lit(0))
-    return (sequences.join(model, "context", "left").select(F.explode("words").alias("id"), value.alias("value"))
+    return (sequences.join(model, "context", "left").select(F.explode("words").alias("id"), _value().alias("value"))
             .groupBy("id").agg(evidence.alias("evidence")).where("evidence > 0"))
 
 
@@ -236,6 +292,49 @@ def _curve(histogram: list, width: float) -> tuple[float, float]:
     return float(slope), float(height)
 
 
+def count_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Counts of sequences in the documents that have a label; ``labels`` has each id once.
+
+    Texts stay where they are read: filters of fixed size tell the label of an id. The ids for which
+    they are wrong are found without the texts; only documents that may be among these are shuffled."""
+    context = docs.sparkSession.sparkContext
+    docs, is_toxic = docs.where("doc_id IS NOT NULL"), F.col("toxic") == 1
+    known = context.broadcast([id_filter(labels.where(which).select(F.col("doc_id").cast("long").alias("id")))
+                               for which in (~is_toxic, is_toxic)])
+
+    def told(ids: np.ndarray) -> np.ndarray:
+        """1 for ordinary, 2 for toxic, 0 for neither and 3 for both."""
+        ordinary, toxic = (passes(bitmap, ids) for bitmap in known.value)
+        return ordinary + 2 * toxic
+
+    def wrong(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            yield batch.select(["doc_id"]).filter(pa.array(told(ids) != batch.column(1).to_numpy()))
+
+    right = F.when(F.col("toxic").isNull(), 0).when(is_toxic, 2).otherwise(1).alias("told")
+    unsure = context.broadcast(id_filter(docs.select("doc_id").join(labels, "doc_id", "left").select("doc_id", right)
+                                         .mapInArrow(wrong, "doc_id BIGINT").select(F.col("doc_id").alias("id"))))
+
+    def sure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            label = told(ids)
+            kept = pa.array((label > 0) & ~passes(unsure.value, ids))
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array((label == 2).astype(np.int32))], names=["text", "toxic"]).filter(kept)
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(unsure.value, batch.column(0).to_numpy())))
+
+    docs = docs.select("doc_id", "text")
+    counted = docs.mapInArrow(lambda batches: _count(sure(batches)), GRAMS)
+    if unsure.value.any():
+        counted = counted.union(docs.mapInArrow(others, "doc_id BIGINT, text STRING").join(labels, "doc_id")
+                                .select("text", "toxic").mapInArrow(_count, GRAMS))
+    return counted
+
+
 def score(spark: SparkSession, docs: DataFrame, labels: DataFrame, checkpoint, limit: float = 0.3) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (probability of being toxic) and ``predicted``.
 
@@ -246,7 +345,7 @@ def score(spark: SparkSession, docs: DataFrame, labels: DataFrame, checkpoint, l
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     labels = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = fit(docs.join(labels.where(fold < 2), "doc_id"), checkpoint)
+    model = fit_counts(count_labelled(docs.where(fold < 2), labels.where(fold < 2)), checkpoint)
     found = checkpoint(document_evidence(docs, model, checkpoint))
     width = 0.02
     histogram = (found.join(labels.where(fold == 3), "doc_id")

@@ -12,7 +12,7 @@ from collections import Counter
 
 import numpy as np
 
-from hirelake.llm import chat, html_text, queries, toxicity, transcripts, url_reputation
+from hirelake.llm import chat, html_text, queries, shingle_join, toxicity, transcripts, url_reputation
 from tests.llm.conftest import words
 
 
@@ -41,6 +41,29 @@ def test_every_sequence_scores(spark, checkpoint):
     assert [r.evidence for r in found] == [want]
 
 
+def test_only_words_that_may_count_are_scored_exactly(spark, checkpoint):
+    rows = [(" ".join(words(i % 50, 40) + ["xyzzy"] * (i % 5 == 0)), int(i % 5 == 0)) for i in range(500)]
+    docs = spark.createDataFrame(rows, "text string, toxic int")
+    likely = {r.word for r in toxicity.likely_words(docs, toxicity.fit(docs, checkpoint)).collect()}
+    every = {word for text, _ in rows for word in text.split()}
+    assert "xyzzy" in likely and likely <= every and len(likely) < len(every) / 2
+
+
+def test_labels_of_ids_that_filters_confuse(spark):
+    """Ids that share a place in the filters, with another label or none."""
+    far = 1 << shingle_join.FILTER_BITS
+    labels = [(1, 1), (1 + far, 0), (2, 0), (3, 1), (4, 1), (4 + 2 * far, 1), (5, 0), (9, 1)]
+    ids = [1, 1 + far, 2, 2 + far, 3, 3, 4, 4 + 2 * far, 5 + far, 6, None]
+    docs = spark.createDataFrame([(i, f"word{n} common") for n, i in enumerate(ids)], "doc_id long, text string")
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+
+    def sums(counted):
+        return {tuple(r) for r in counted.groupBy("gram").sum("toxic", "ordinary").collect()}
+
+    plain = docs.join(labels, "doc_id").select("text", "toxic").mapInArrow(toxicity._count, toxicity.GRAMS)
+    assert sums(toxicity.count_labelled(docs, labels)) == sums(plain)
+
+
 def test_models_equal_a_plain_calculation(spark, checkpoint):
     """Both Kneser-Ney models, counted with dictionaries from texts made up for the test."""
     pick = random.Random(3)
