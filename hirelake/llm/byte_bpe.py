@@ -25,6 +25,7 @@ from collections.abc import Collection, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -218,6 +219,17 @@ def slices(texts: Iterable[str | None], chars: int = SLICE_CHARS) -> Iterator[li
         yield some
 
 
+def column_slices(column: pa.Array, size: int) -> Iterator[list[str]]:
+    """The texts of a column in runs of at most about ``size`` bytes, so that few exist as Python
+    strings at a time; NULL becomes empty."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start, done = 0, 0
+    while start < len(column):
+        stop = max(start + 1, int(np.searchsorted(ends, done + size, "right")))
+        yield [text or "" for text in column.slice(start, stop - start).to_pylist()]
+        start, done = stop, ends[stop - 1]
+
+
 def token_bytes(tokenizer_json: str) -> list[bytes]:
     """The bytes of each id: the byte table reversed over the vocabulary."""
     byte_of = {c: b for b, c in enumerate(byte_characters())}

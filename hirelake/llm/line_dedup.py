@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.byte_bpe import slices
+from hirelake.llm.byte_bpe import column_slices
 from hirelake.llm.shingle_join import hashed_words, id_filter, mixed, passes
 
 # Cells in which word counts are kept; words that share one are ordered as equally rare.
@@ -35,8 +35,8 @@ CELL_BITS = 19
 REACH = 4096
 # Rows that a task compares at a time.
 ROWS_AT_ONCE = 200_000
-# Characters whose words a task hashes at a time.
-CHARS_AT_ONCE = 1_000_000
+# Bytes of texts whose words a task hashes at a time.
+BYTES_AT_ONCE = 250_000
 # Words in which lines differ at most, in all likelihood, by the number of bits in which their
 # sketches differ: words that fall on one bit cancel out.
 LIKELY_DIFFERENCE = np.append(-80 * np.log1p(-np.arange(64) / 64) + (np.arange(64) > 0), np.full(65, np.inf))
@@ -62,7 +62,7 @@ def word_commonness(docs: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << CELL_BITS, np.int64)
         for batch in batches:
-            for texts in slices(batch.column(0).to_pylist(), CHARS_AT_ONCE):
+            for texts in column_slices(batch.column(0), BYTES_AT_ONCE):
                 counts += np.bincount(_cell(_words(texts)[0] >> np.uint64(32)), minlength=len(counts))
         cells = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(counts[cells])], names=["cell", "n"])
@@ -148,7 +148,7 @@ def _from_sets(docs: DataFrame, common, make: Callable[[Sets], pa.RecordBatch],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, done = batch.column(0).to_numpy(), 0
-            for texts in slices(batch.column(1).to_pylist(), CHARS_AT_ONCE):
+            for texts in column_slices(batch.column(1), BYTES_AT_ONCE):
                 yield make(Sets(texts, keys[done:done + len(texts)], common.value))
                 done += len(texts)
 
@@ -185,6 +185,18 @@ def _compare(rows: list[np.ndarray], i: np.ndarray, j: np.ndarray) -> tuple[np.n
     return fits, close
 
 
+def _found(kind: int, doc: np.ndarray, line: np.ndarray, *other: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``PAIRS``; without the other line's document and number these are NULL."""
+    other = [pa.array(column) for column in other] or [pa.nulls(len(doc), pa.int64()), pa.nulls(len(doc), pa.int32())]
+    return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(line), *other, pa.array(np.full(len(doc), kind, np.int32))],
+                                      names=["doc_id", "line_no", "other_doc", "other_line", "kind"])
+
+
+def _found_pairs(doc: np.ndarray, line: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    later, earlier = (np.concatenate([np.zeros(0, np.int64), *side]) for side in zip(*pairs)) if pairs else np.zeros((2, 0), np.int64)
+    return _found(CANDIDATE, doc[later], line[later], doc[earlier], line[earlier])
+
+
 def _candidates(prefixes: DataFrame, reach: int) -> DataFrame:
     """Lines with an earlier line that may match (``CANDIDATE``), lines that did not look at all
     earlier ones (``MORE``) and lines whose set occurs earlier (``COPY``)."""
@@ -200,30 +212,27 @@ def _candidates(prefixes: DataFrame, reach: int) -> DataFrame:
             if before is not None:
                 new = len(before[0])
                 rows = [np.concatenate(both) for both in zip(before, rows)]
+            yield _found(COPY, copy_doc, copy_line)
             token = rows[0] >> 32
+            doc, line = rows[3], rows[4]
             first = np.searchsorted(token, token)
             active = np.arange(new, len(token))
-            none = np.zeros(0, np.int64)
-            later, earlier, more = [none], [none], [none]
+            pairs, held, more = [], 0, []
             for step in range(reach):
                 active = active[first[active] + step < active]
                 if not len(active):
                     break
                 fits, close = _compare(rows, active, first[active] + step)
-                later.append(active[fits])
-                earlier.append(first[active[fits]] + step)
+                pairs.append((active[fits], first[active[fits]] + step))
+                held += len(pairs[-1][0])
+                if held >= ROWS_AT_ONCE:
+                    yield _found_pairs(doc, line, pairs)
+                    pairs, held = [], 0
                 more.append(active[close])
                 active = active[~close]
-            later, earlier, more = np.concatenate(later), np.concatenate(earlier), np.concatenate([*more, active])
-            doc, line = rows[3], rows[4]
-            sizes = [len(later), len(more), len(copy_doc)]
-            empty = sum(sizes[1:])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([doc[later], doc[more], copy_doc])),
-                 pa.array(np.concatenate([line[later], line[more], copy_line])),
-                 pa.concat_arrays([pa.array(doc[earlier]), pa.nulls(empty, pa.int64())]),
-                 pa.concat_arrays([pa.array(line[earlier]), pa.nulls(empty, pa.int32())]),
-                 pa.array(np.repeat(np.arange(3, dtype=np.int32), sizes))], names=["doc_id", "line_no", "other_doc", "other_line", "kind"])
+            yield _found_pairs(doc, line, pairs)
+            more = np.concatenate([*more, active])
+            yield _found(MORE, doc[more], line[more])
             if len(token):  # the last word may go on; its first lines are looked at again
                 before = [column[first[-1]:first[-1] + reach] for column in rows]
 

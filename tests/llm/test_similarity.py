@@ -5,8 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
 from hirelake.llm import fingerprints, line_dedup, shingle_join, stages, top_k
 from tests.llm.conftest import words
@@ -151,3 +154,17 @@ def test_sets_join_by_a_third_of_their_shingles_at_most():
     for size in (64, 100, 250, 400, 1000):
         found = np.unique(np.random.default_rng(size).integers(0, 1 << 63, size, np.uint64) * np.uint64(2))
         assert 3 * len(shingle_join.joined_blocks(found, common)) <= len(found) + 6
+
+
+def test_line_sets_take_few_texts_of_a_batch_at_a_time():
+    # Made-up documents of 4,000 characters, 20 MB in all.
+    texts = ["\n".join(" ".join(words(i * 50 + k, 14)) for k in range(50)) for i in range(40)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(5000)), "text": [texts[i % 40] for i in range(5000)]})
+    docs = SimpleNamespace(mapInArrow=lambda run, schema: run([batch]))
+    common = SimpleNamespace(value=np.zeros(1 << line_dedup.CELL_BITS, np.uint8))
+    tracemalloc.start()
+    rows = sum(found.num_rows for found in line_dedup._from_sets(docs, common, line_dedup.Sets.prefixes, ""))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows > 5000 * 50
+    assert peak < batch.nbytes
