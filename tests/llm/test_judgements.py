@@ -8,9 +8,11 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from hirelake.llm import chat, html_text, queries, shingle_join, toxicity, transcripts, url_reputation
 from tests.llm.conftest import words
@@ -49,6 +51,17 @@ def test_only_words_that_may_count_are_scored_exactly(spark, checkpoint):
     assert "xyzzy" in likely and likely <= every and len(likely) < len(every) / 2
 
 
+def test_words_take_few_texts_of_a_batch_at_a_time():
+    texts = [" ".join(words(i, 700)) for i in range(40)]
+    batch = pa.RecordBatch.from_pydict({"text": [texts[i % 40] for i in range(5000)], "toxic": [i % 2 for i in range(5000)]})
+    for take in (toxicity._count, toxicity._distinct_words):
+        tracemalloc.start()
+        assert sum(len(found) for found in take([batch])) > 10_000
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < batch.nbytes
+
+
 def test_labels_of_ids_that_filters_confuse(spark):
     """Ids that share a place in the filters, with another label or none."""
     far = 1 << shingle_join.FILTER_BITS
